@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedhouse.functions.tracking import ts_literal
+from feedhouse.operators import keys as surrogate
+from feedhouse.operators import update
 from feedhouse.operators.merge import upsert
-from feedhouse.plans import models, region_report
+from feedhouse.plans import batches, models, quality, region_report
 from feedhouse.runtime import new_run_folder
 from feedhouse.sinks.warehouse import Warehouse
-from feedhouse.sources.tables import raw_seeds, read_table
+from feedhouse.sources.tables import RAW_TABLES, raw_seeds, read_table, table_path
 
 # Moment used by the point-in-time jobs unless one is given: the start of the
 # change-batch window, when part of the tracked history was already closed.
@@ -160,3 +163,111 @@ def reload_into(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     schema = wh.schema(name)
     wh.publish(name, rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
     return wh.read(name)
+
+
+# -- customer change batches ------------------------------------------------------------
+def _customers_and_batches(spark: SparkSession, root: str) -> list[DataFrame]:
+    return _raw(spark, root, "raw_customers", "customer_batches")
+
+
+def merge_upsert_batch(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """Type 1 upsert of one change batch (the latest by default) into the current customers."""
+    return batches.merge_batch(*_customers_and_batches(spark, root), "UPSERT", batch_id)
+
+
+def merge_full_batch(spark: SparkSession, root: str, batch_id: int | None = None, as_of=None) -> DataFrame:
+    """FULL-mode merge of one change batch into the tracked customer table."""
+    return batches.merge_batch(*_customers_and_batches(spark, root), "FULL", batch_id, as_of)
+
+
+def merge_incremental_batch(spark: SparkSession, root: str, batch_id: int | None = None, as_of=None) -> DataFrame:
+    """INCREMENTAL-mode merge of one change batch into the tracked customer table."""
+    return batches.merge_batch(*_customers_and_batches(spark, root), "INCREMENTAL", batch_id, as_of)
+
+
+def merge_bulk_batch(spark: SparkSession, root: str, batch_id: int | None = None, as_of=None) -> DataFrame:
+    """BULK-mode merge of one change batch into the tracked customer table."""
+    return batches.merge_batch(*_customers_and_batches(spark, root), "BULK", batch_id, as_of)
+
+
+def merge_append_batch(spark: SparkSession, root: str, batch_id: int | None = None, as_of=None) -> DataFrame:
+    """APPEND-mode load of one change batch: every batch row becomes a current row."""
+    return batches.merge_batch(*_customers_and_batches(spark, root), "APPEND", batch_id, as_of)
+
+
+def merge_scd2(spark: SparkSession, root: str, batch_id: int | None = None, as_of=None) -> DataFrame:
+    """True Type 2 merge of one change batch into the tracked customer table."""
+    return batches.merge_batch(*_customers_and_batches(spark, root), "TYPE2", batch_id, as_of)
+
+
+def scd2_replay_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every change batch in order through the Type 2 merge and publish the history."""
+    wh = new_warehouse(spark, root, "customer-history")
+    wh.publish("customer_history", batches.replay_batches(*_customers_and_batches(spark, root)))
+    return wh.read("customer_history")
+
+
+def change_summary_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per change batch, how its rows fared during the Type 2 replay."""
+    return batches.batch_change_summary(*_customers_and_batches(spark, root))
+
+
+def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the Type 2 customer dimension: every replayed version with nation attributes."""
+    wh = new_warehouse(spark, root, "dim-customer-history")
+    wh.publish("customer_history", batches.replay_batches(*_customers_and_batches(spark, root)))
+    rows = models.dim_customer_history(wh.read("customer_history"), read_table(spark, root, "raw_nations"))
+    wh.publish("dim_customer_history", rows)
+    return wh.read("dim_customer_history")
+
+
+def customer_snapshot_as_of(spark: SparkSession, root: str, at: dt.datetime | str = DEFAULT_AT) -> DataFrame:
+    """The customer rows valid at ``at``."""
+    return batches.customer_snapshot_as_of(read_table(spark, root, "raw_customers"), at)
+
+
+def orders_with_customer_as_loaded(spark: SparkSession, root: str) -> DataFrame:
+    """Each current order with the customer version valid when the order was loaded."""
+    return batches.orders_with_customer_as_loaded(*_raw(spark, root, "raw_orders", "raw_customers"))
+
+
+def assign_surrogate_keys(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
+    """Number every change-batch row from ``start`` in batch, time, key and value order."""
+    rows = read_table(spark, root, "customer_batches")
+    order = [F.col(c).asc_nulls_first() for c in rows.columns]
+    return surrogate.assign_surrogate_keys(rows, order, start=start)
+
+
+def update_where(spark: SparkSession, root: str, feed_ids: Sequence[int] = (13, 14), as_of=None) -> DataFrame:
+    """Deactivate chosen feeds in the feed control table and publish it as a new snapshot."""
+    wh = Warehouse(spark, new_run_folder(spark, "feed-headers"),
+                   seeds={"feed_headers": table_path(root, "feed_headers")})
+    headers = wh.read("feed_headers")
+    if as_of is None:
+        as_of = headers.agg(F.max("updated_at")).first()[0]
+    changed = update.update_where(
+        headers, F.col("feed_id").isin(list(feed_ids)),
+        {"is_active": F.lit(False), "updated_at": ts_literal(as_of)},
+    )
+    wh.publish("feed_headers", changed)
+    return wh.read("feed_headers")
+
+
+# -- checks and rankings ------------------------------------------------------------
+def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name) for name in RAW_TABLES}
+
+
+def top_suppliers_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k suppliers with the greatest revenue over current line items."""
+    return quality.top_suppliers_by_revenue(*_raw(spark, root, "raw_lineitems", "raw_suppliers"), k=k)
+
+
+def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw-layer relation, child rows that point to no current parent."""
+    return quality.orphan_keys(_raw_tables(spark, root))
+
+
+def raw_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Key health of every tracked raw table."""
+    return quality.raw_key_profile(_raw_tables(spark, root))
