@@ -17,9 +17,11 @@ from feedhouse.functions.tracking import ts_literal
 from feedhouse.operators import keys as surrogate
 from feedhouse.operators import update
 from feedhouse.operators.merge import upsert
-from feedhouse.plans import batches, models, quality, region_report
+from feedhouse.plans import batches, files, ingest, models, quality, region_report
 from feedhouse.runtime import new_run_folder
 from feedhouse.sinks.warehouse import Warehouse
+from feedhouse.sources.feeds import Feed, feed_by_id, load_feeds
+from feedhouse.sources.landed import parse_feed
 from feedhouse.sources.tables import RAW_TABLES, raw_seeds, read_table, table_path
 
 # Moment used by the point-in-time jobs unless one is given: the start of the
@@ -271,3 +273,116 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 def raw_key_profile(spark: SparkSession, root: str) -> DataFrame:
     """Key health of every tracked raw table."""
     return quality.raw_key_profile(_raw_tables(spark, root))
+
+
+# -- landed files and loads ------------------------------------------------------------
+def _control(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return tuple(_raw(spark, root, "feed_headers", "feed_columns", "landed_files"))
+
+
+def _feed(spark: SparkSession, root: str, feed_id: int) -> tuple[Feed, DataFrame]:
+    headers, columns, landed = _control(spark, root)
+    return feed_by_id(headers, columns, feed_id), landed
+
+
+def default_as_of(landed: DataFrame) -> dt.datetime:
+    """Load time used unless one is given: when the newest listed file landed."""
+    return landed.agg(F.max("landed_at")).first()[0]
+
+
+def parse_landed_file(spark: SparkSession, root: str, feed_id: int = 1) -> DataFrame:
+    """Parse one feed's landed files into typed rows; quarantine rejects and count per file."""
+    feed, landed = _feed(spark, root, feed_id)
+    wh = new_warehouse(spark, root, f"parse-feed{feed_id}")
+    parsed = parse_feed(landed, feed)
+    wh.publish(f"quarantine_feed{feed_id}", parsed.rejected)
+    wh.publish(f"file_counts_feed{feed_id}", parsed.file_counts)
+    return parsed.accepted.select("path", *[c.name for c in feed.columns])
+
+
+def _load(spark: SparkSession, root: str, feed_id: int, as_of, label: str) -> DataFrame:
+    feed, landed = _feed(spark, root, feed_id)
+    as_of = default_as_of(landed) if as_of is None else as_of
+    wh = new_warehouse(spark, root, label)
+    ingest.run_feed(spark, wh, landed, feed, as_of)
+    return wh.read(feed.table) if wh.exists(feed.table) else spark.createDataFrame([], ingest.mapping_schema(feed))
+
+
+def load_full(spark: SparkSession, root: str, feed_id: int = 1, as_of=None) -> DataFrame:
+    """FULL load of one feed (customers by default); returns the destination afterwards."""
+    return _load(spark, root, feed_id, as_of, "load-full")
+
+
+def load_incremental(spark: SparkSession, root: str, feed_id: int = 2, as_of=None) -> DataFrame:
+    """INCREMENTAL load of one feed (orders by default); returns the destination afterwards."""
+    return _load(spark, root, feed_id, as_of, "load-incremental")
+
+
+def load_bulk(spark: SparkSession, root: str, feed_id: int = 3, as_of=None) -> DataFrame:
+    """BULK load of one feed (line items by default); returns the destination afterwards."""
+    return _load(spark, root, feed_id, as_of, "load-bulk")
+
+
+def load_append(spark: SparkSession, root: str, feed_id: int = 16, as_of=None) -> DataFrame:
+    """APPEND load of one feed (orders by date by default); returns the destination afterwards."""
+    return _load(spark, root, feed_id, as_of, "load-append")
+
+
+def ingest_active_feeds(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Run every active feed by its mode and return the audit rows of the run."""
+    headers, columns, landed = _control(spark, root)
+    as_of = default_as_of(landed) if as_of is None else as_of
+    wh = new_warehouse(spark, root, "ingest")
+    return ingest.ingest_feeds(spark, wh, landed, load_feeds(headers, columns), as_of)
+
+
+def refresh_models(wh: Warehouse) -> dict[str, str]:
+    """Rebuild every dimension and fact from the warehouse's raw tables; returns each model's status."""
+    raw = {t: wh.read(t) for t in RAW_TABLES}
+    steps = {
+        "dim_customer": lambda: upsert_into(wh, "dim_customer", models.dim_customer(
+            raw["raw_customers"], raw["raw_nations"]), models.DIM_CUSTOMER_KEYS),
+        "dim_location": lambda: upsert_into(wh, "dim_location", models.dim_location(
+            raw["raw_nations"], raw["raw_regions"]), models.DIM_LOCATION_KEYS),
+        "dim_part": lambda: upsert_into(wh, "dim_part", models.dim_part(
+            raw["raw_parts"], raw["raw_partsupps"]), models.DIM_PART_KEYS),
+        "dim_supplier": lambda: upsert_into(wh, "dim_supplier", models.dim_supplier(
+            raw["raw_suppliers"]), models.DIM_SUPPLIER_KEYS),
+        "fact_lineitem": lambda: upsert_into(wh, "fact_lineitem", models.fact_lineitem(
+            raw["raw_lineitems"]), models.FACT_LINEITEM_KEYS),
+        "fact_customer_orders_enriched": lambda: load_enriched_orders(
+            wh, [raw["raw_orders"], raw["raw_customers"], raw["raw_nations"], raw["raw_regions"]]),
+        "fact_customer_total_orders": lambda: reload_into(wh, "fact_customer_total_orders",
+                                                          models.fact_customer_total_orders(
+                                                              raw["raw_customers"], raw["raw_orders"])),
+    }
+    status = {}
+    for name, step in steps.items():
+        try:
+            step()
+            status[name] = "SUCCESS"
+        except Exception as e:  # a failed model does not stop the report
+            status[name] = f"FAILED: {e}"[:500]
+    return status
+
+
+def warehouse_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Ingest all active feeds, rebuild every model, and publish the regional report."""
+    headers, columns, landed = _control(spark, root)
+    as_of = default_as_of(landed) if as_of is None else as_of
+    wh = new_warehouse(spark, root, "refresh")
+    ingest.ingest_feeds(spark, wh, landed, load_feeds(headers, columns), as_of)
+    refresh_models(wh)
+    return publish_region_report(wh, [wh.read(t) for t in ("raw_regions", "raw_nations", "raw_customers",
+                                                           "raw_orders", "raw_lineitems")])
+
+
+def landed_file_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records read, accepted and rejected per landed file and active feed."""
+    headers, columns, landed = _control(spark, root)
+    return files.landed_file_counts(landed, load_feeds(headers, columns))
+
+
+def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files whose bytes repeat an earlier file under another path."""
+    return files.redelivered_files(read_table(spark, root, "landed_files"))
