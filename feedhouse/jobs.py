@@ -20,6 +20,8 @@ from feedhouse.operators.merge import upsert
 from feedhouse.plans import batches, files, ingest, models, quality, region_report
 from feedhouse.runtime import new_run_folder
 from feedhouse.sinks.warehouse import Warehouse
+from feedhouse.streaming import batch_units, file_units
+from feedhouse.streaming.sources import stream_table
 from feedhouse.sources.feeds import Feed, feed_by_id, load_feeds
 from feedhouse.sources.landed import parse_feed
 from feedhouse.sources.tables import RAW_TABLES, raw_seeds, read_table, table_path
@@ -386,3 +388,28 @@ def landed_file_counts(spark: SparkSession, root: str) -> DataFrame:
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed files whose bytes repeat an earlier file under another path."""
     return files.redelivered_files(read_table(spark, root, "landed_files"))
+
+
+# -- streams ---------------------------------------------------------------------
+def stream_ingest(spark: SparkSession, root: str, feed_id: int = 1) -> DataFrame:
+    """Stream landed files into one feed's destination, one file per unit, exactly once."""
+    headers, columns, _ = _control(spark, root)
+    feed = feed_by_id(headers, columns, feed_id)
+    wh = new_warehouse(spark, root, f"stream-feed{feed_id}")
+    landed = stream_table(spark, table_path(root, "landed_files"))
+    query = file_units.start_file_stream(spark, wh, landed, feed, f"{wh.root}/_checkpoints/files")
+    query.awaitTermination()
+    return wh.read(feed.table) if wh.exists(feed.table) else spark.createDataFrame([], ingest.mapping_schema(feed))
+
+
+def stream_append_order_status(spark: SparkSession, root: str, feed_id: int = 9) -> DataFrame:
+    """Stream the order-status APPEND feed: each landed file appended whole or not at all."""
+    return stream_ingest(spark, root, feed_id)
+
+
+def stream_scd2_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Stream change batches into the customer history through the Type 2 merge."""
+    wh = new_warehouse(spark, root, "stream-history")
+    wh.publish("customer_history", read_table(spark, root, "raw_customers"), tag="initial")
+    changes = stream_table(spark, table_path(root, "customer_batches"))
+    return batch_units.run_until_drained(spark, wh, changes, "customer_history", f"{wh.root}/_checkpoints/batches")

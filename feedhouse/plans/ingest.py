@@ -136,6 +136,8 @@ def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
     mode = feed.load_mode
     if mode not in LOAD_MODES:
         raise LoadFailed(f"unknown load type {mode}")
+    if feed.mapping_error:
+        raise LoadFailed(feed.mapping_error)
     if not feed.columns:
         raise LoadFailed("the feed has no active column mapping")
     tag = tag or run_tag(as_of, feed.feed_id)
@@ -203,6 +205,24 @@ def audit_rows(wh: Warehouse, tags: set[str]) -> DataFrame:
     return wh.spark.read.schema(AUDIT_SCHEMA).parquet(*paths)
 
 
+def apply_once(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
+               unit: str | None = None) -> str:
+    """Load and log one feed (or one unit of it) unless its tag shows it was already applied.
+
+    Returns the unit's tag. A unit published before a stop but not yet logged
+    is logged from its staged rows without loading again.
+    """
+    tag = run_tag(as_of, feed.feed_id, unit)
+    if tag in wh.tags(AUDIT_TABLE):
+        return tag
+    if wh.exists(feed.table) and tag in wh.tags(feed.table):
+        staged = spark.read.parquet(f"{wh.root}/_staging/{feed.table}/{tag}/accepted").count()
+        append_audit(wh, feed, as_of, as_of, staged, wh.read(feed.table).count(), "SUCCESS", None, tag)
+        return tag
+    run_feed(spark, wh, landed, feed, as_of, unit)
+    return tag
+
+
 def ingest_feeds(spark: SparkSession, wh: Warehouse, landed: DataFrame, feeds: list[Feed], as_of: dt.datetime
                  ) -> DataFrame:
     """Run every active feed by its mode, one after another; return this run's audit rows.
@@ -218,14 +238,5 @@ def ingest_feeds(spark: SparkSession, wh: Warehouse, landed: DataFrame, feeds: l
         if feed.load_mode not in LOAD_MODES:
             log.warning("feed %s has unknown load type %s; skipped", feed.feed_id, feed.load_mode)
             continue
-        tag = run_tag(as_of, feed.feed_id)
-        tags.add(tag)
-        if tag in wh.tags(AUDIT_TABLE):
-            continue
-        if wh.exists(feed.table) and tag in wh.tags(feed.table):
-            # Published before a stop but not yet logged: log it now from its staging.
-            staged = spark.read.parquet(f"{wh.root}/_staging/{feed.table}/{tag}/accepted").count()
-            append_audit(wh, feed, as_of, as_of, staged, wh.read(feed.table).count(), "SUCCESS", None, tag)
-            continue
-        run_feed(spark, wh, landed, feed, as_of)
+        tags.add(apply_once(spark, wh, landed, feed, as_of))
     return audit_rows(wh, tags)

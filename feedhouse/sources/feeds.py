@@ -74,6 +74,7 @@ class Feed:
     keys: tuple[str, ...]
     active: bool
     columns: tuple[MappedColumn, ...] = field(default=())
+    mapping_error: str | None = None
 
     @property
     def prefix(self) -> str:
@@ -102,14 +103,34 @@ def load_feeds(headers: DataFrame, columns: DataFrame) -> list[Feed]:
         mapping.setdefault(r.feed_id, []).append((r.column_order, r.column_name, r.column_type))
     feeds = []
     for h in normalised_headers(headers).orderBy("feed_id").collect():
-        cols = tuple(MappedColumn(n.strip().lower(), t) for _, n, t in sorted(mapping.get(h.feed_id, [])))
+        cols, error = _mapped_columns(mapping.get(h.feed_id, []))
         feeds.append(
             Feed(h.feed_id, h.feed_name, h.source_path or "", h.destination or "", h.stage_name or "",
-                 h.file_format or "", h.load_mode, tuple(h.key_list), bool(h.runs), cols)
+                 h.file_format or "", h.load_mode, tuple(h.key_list), bool(h.runs), cols, error)
         )
     return feeds
 
 
+def _mapped_columns(rows: list[tuple[int, str, str]]) -> tuple[tuple[MappedColumn, ...], str | None]:
+    """Active mapping rows in column order; an unusable row invalidates the whole mapping.
+
+    Fields bind by position, so a row without position, name or a known type
+    cannot be skipped without shifting every later field.
+    """
+    if any(o is None or n is None or t is None for o, n, t in rows):
+        return (), "an active mapping row lacks its position, name or type"
+    positions = [o for o, _, _ in rows]
+    if len(set(positions)) != len(positions):
+        return (), "two active mapping rows share a position"
+    cols = tuple(MappedColumn(n.strip().lower(), t) for _, n, t in sorted(rows))
+    for c in cols:
+        try:
+            c.field_type
+        except ValueError as e:
+            return (), str(e)
+    return cols, None
+
+
 def feed_by_id(headers: DataFrame, columns: DataFrame, feed_id: int) -> Feed:
     for f in load_feeds(headers.where(F.col("feed_id") == feed_id), columns.where(F.col("feed_id") == feed_id)):
         return f
