@@ -24,7 +24,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,7 @@ from feedhouse.operators.merge import merge_tracked
 from feedhouse.operators.sizing import DEFAULT_BROADCAST_ROWS
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.feeds import LOAD_MODES, Feed
-from feedhouse.sources.landed import parse_feed
+from feedhouse.sources.landed import parse_feed, split_checked
 
 log = logging.getLogger(__name__)
 
@@ -120,14 +120,35 @@ def conform(rows: DataFrame, target: DataFrame, extra: tuple[str, ...] = ()) ->
     return rows.select(*cols, *extra)
 
 
+@dataclass(frozen=True)
+class Staged:
+    accepted: DataFrame
+    quarantine: DataFrame
+    records: int
+    accepted_count: int
+
+
+def staging_folder(wh: Warehouse, feed: Feed, tag: str) -> str:
+    return f"{wh.root}/_staging/{feed.table}/{tag}"
+
+
 def stage(spark: SparkSession, wh: Warehouse, feed: Feed, landed: DataFrame, tag: str, check_count: bool
-          ) -> tuple[DataFrame, DataFrame]:
-    """Write this run's accepted rows and quarantined records apart from other runs; read them back."""
+          ) -> Staged:
+    """Parse once and write this run's checked records apart from other runs.
+
+    Accepted rows and quarantined records (path, raw text, reason) are both
+    read back from that one write; their counts are observed while writing.
+    """
     parsed = parse_feed(landed, feed, check_count=check_count)
-    folder = f"{wh.root}/_staging/{feed.table}/{tag}"
-    parsed.accepted.write.mode("overwrite").parquet(f"{folder}/accepted")
-    parsed.rejected.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/accepted"), spark.read.parquet(f"{folder}/quarantine")
+    folder = staging_folder(wh, feed, tag)
+    seen = Observation("staged")
+    checked = parsed.checked.observe(
+        seen, F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("_ok"), 1)).alias("accepted"))
+    checked.write.mode("overwrite").parquet(folder)
+    metrics = seen.get
+    back = spark.read.schema(parsed.checked.schema).parquet(folder)
+    accepted, quarantine = split_checked(back, [c.name for c in feed.columns])
+    return Staged(accepted, quarantine, int(metrics["records"]), int(metrics["accepted"]))
 
 
 def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
@@ -142,15 +163,16 @@ def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
         raise LoadFailed("the feed has no active column mapping")
     tag = tag or run_tag(as_of, feed.feed_id)
     target = prepare_destination(wh, feed)
-    accepted, quarantine = stage(spark, wh, feed, landed, tag, check_count=mode != "APPEND")
-    n_accepted = accepted.count()
+    staged = stage(spark, wh, feed, landed, tag, check_count=mode != "APPEND")
+    accepted, n_accepted = staged.accepted, staged.accepted_count
     stamp = ts_literal(as_of)
     if mode == "APPEND":
-        n_read = n_accepted + quarantine.count()
+        n_read = staged.records
         if n_read > n_accepted:
             raise LoadFailed("a value does not fit its column type", n_read)
-        wh.append(feed.table, stamp_new(conform(accepted, target), stamp), tag=tag)
-        return n_read, wh.read(feed.table).count()
+        before = target.count()
+        added = wh.append(feed.table, stamp_new(conform(accepted, target), stamp), tag=tag)
+        return n_read, before + added
     if n_accepted == 0 and mode in ("INCREMENTAL", "BULK"):
         raise LoadFailed("no record was accepted")
     keys = resolve_keys(feed, target)
@@ -160,8 +182,7 @@ def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
     survivors = one_row_per_key(source, keys, survivor_order(["landed_at"], rest, greatest=["path"]))
     merged = merge_tracked(target, survivors.drop("landed_at", "path"), keys, mode, stamp,
                            small=n_accepted <= broadcast_rows)
-    wh.publish(feed.table, merged, tag=tag)
-    return n_accepted, wh.read(feed.table).count()
+    return n_accepted, wh.publish(feed.table, merged, tag=tag)
 
 
 def append_audit(wh: Warehouse, feed: Feed, started: dt.datetime, ended: dt.datetime, source_count: int,
@@ -176,6 +197,7 @@ def append_audit(wh: Warehouse, feed: Feed, started: dt.datetime, ended: dt.date
     row = (log_id, feed.feed_id, feed.source, feed.destination, feed.stage, feed.file_format, feed.load_mode,
            started, ended, source_count, destination_count, status, error)
     wh.append(AUDIT_TABLE, spark.createDataFrame([row], AUDIT_SCHEMA), tag=tag)
+    wh.compact(AUDIT_TABLE)
     return log_id
 
 
@@ -216,7 +238,7 @@ def apply_once(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed
     if tag in wh.tags(AUDIT_TABLE):
         return tag
     if wh.exists(feed.table) and tag in wh.tags(feed.table):
-        staged = spark.read.parquet(f"{wh.root}/_staging/{feed.table}/{tag}/accepted").count()
+        staged = spark.read.parquet(staging_folder(wh, feed, tag)).where("_ok").count()
         append_audit(wh, feed, as_of, as_of, staged, wh.read(feed.table).count(), "SUCCESS", None, tag)
         return tag
     run_feed(spark, wh, landed, feed, as_of, unit)

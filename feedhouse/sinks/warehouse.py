@@ -20,7 +20,8 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SNAPSHOT = re.compile(r"^(full|append)-(\d{8})(?:-(.+))?$")
@@ -116,20 +117,33 @@ class Warehouse:
         suffix = f"-{tag}" if tag else ""
         return f"{self.location(name)}/{kind}-{seq:08d}{suffix}"
 
-    def publish(self, name: str, df: DataFrame, tag: str | None = None) -> str:
-        """Write ``df`` as the table's new full snapshot; visible only once committed."""
-        path = self._next_path(name, "full", tag)
-        df.write.mode("errorifexists").parquet(path)
-        return path
+    @staticmethod
+    def _write(df: DataFrame, path: str) -> int:
+        """Write ``df`` to ``path`` and return the rows written, observed during the write."""
+        seen = Observation("written")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return int(seen.get["rows"])
 
-    def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:
-        """Add the rows of ``df`` as an append snapshot, cast to the table's schema."""
+    def publish(self, name: str, df: DataFrame, tag: str | None = None) -> int:
+        """Write ``df`` as the table's new full snapshot; returns its row count.
+
+        The snapshot becomes visible only once its write has committed.
+        """
+        return self._write(df, self._next_path(name, "full", tag))
+
+    def append(self, name: str, df: DataFrame, tag: str | None = None) -> int:
+        """Add the rows of ``df`` as an append snapshot, cast to the table's schema; returns rows added."""
         if self.exists(name):
             target = self.schema(name)
             df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
-        path = self._next_path(name, "append", tag)
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        return self._write(df, self._next_path(name, "append", tag))
+
+    def compact(self, name: str, max_parts: int = 64) -> bool:
+        """Rewrite a table read from many append snapshots as one full snapshot."""
+        if len(self._live(name)) <= max_parts:
+            return False
+        self.publish(name, self.read(name), tag="compacted")
+        return True
 
     def create_if_absent(self, name: str, schema: T.StructType) -> bool:
         """Create an empty table with the declared schema; False if it already exists."""

@@ -139,8 +139,9 @@ def fields(record: Column, dialect: CsvDialect) -> tuple[Column, Column]:
 
 @dataclass(frozen=True)
 class Parsed:
-    """Accepted typed rows, rejected records, and per-file counts of one feed's files."""
+    """One feed's parsed records, split into accepted and rejected, and per-file counts."""
 
+    checked: DataFrame
     accepted: DataFrame
     rejected: DataFrame
     file_counts: DataFrame
@@ -179,8 +180,8 @@ def parse_feed(landed: DataFrame, feed: Feed, check_count: bool = True) -> Parse
     recs = records(files, feed.dialect)
     bound = bind(recs, feed.dialect, feed.columns, check_count)
     names = [c.name for c in feed.columns]
-    accepted = bound.where("_ok").select(*FILE_COLUMNS, *names)
-    rejected = bound.where("NOT _ok").select(*FILE_COLUMNS, "record_no", "record", F.col("_reason").alias("reason"))
+    checked = bound.select(*FILE_COLUMNS, "record_no", *names, "record", F.col("_reason").alias("reason"), "_ok")
+    accepted, rejected = split_checked(checked, names)
     per_file = bound.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("_ok"), 1)).alias("accepted")
     )
@@ -198,4 +199,11 @@ def parse_feed(landed: DataFrame, feed: Feed, check_count: bool = True) -> Parse
             "file_rejected",
         )
     )
-    return Parsed(accepted, rejected, counts)
+    return Parsed(checked, accepted, rejected, counts)
+
+
+def split_checked(checked: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Accepted typed rows and rejected records (with path, raw text and reason) of checked records."""
+    accepted = checked.where("_ok").select(*FILE_COLUMNS, *names)
+    rejected = checked.where("NOT _ok").select(*FILE_COLUMNS, "record_no", "record", "reason")
+    return accepted, rejected

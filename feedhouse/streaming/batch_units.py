@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse.functions.tracking import ts_literal
 from feedhouse.operators.merge import merge_scd2
+from feedhouse.operators.sizing import DEFAULT_BROADCAST_ROWS
 from feedhouse.plans.batches import CUSTOMER_KEYS, batch_source
 from feedhouse.sinks.warehouse import Warehouse
 
@@ -39,12 +40,18 @@ def apply_ready(wh: Warehouse, history: str, drained: bool) -> list[int]:
         return []
     pending = wh.read(PENDING)
     done = applied_batches(wh, history)
-    seen = sorted(r.batch_id for r in pending.select("batch_id").distinct().collect())
+    # One row per pending batch: its as_of and its size, which bounds the merge source.
+    stats = {r.batch_id: (r.as_of, r.rows) for r in pending.groupBy("batch_id").agg(
+        F.max("extracted_at").alias("as_of"), F.count(F.lit(1)).alias("rows")).collect()}
+    seen = sorted(stats)
+    if not seen:
+        return []
     ready = [b for b in seen if b not in done and (drained or b < seen[-1])]
     for b in ready:
-        rows = pending.where(F.col("batch_id") == b)
-        as_of = rows.agg(F.max("extracted_at")).first()[0]
-        merged = merge_scd2(wh.read(history), batch_source(rows, b), CUSTOMER_KEYS, ts_literal(as_of))
+        as_of, rows = stats[b]
+        source = batch_source(pending, b)
+        merged = merge_scd2(wh.read(history), source, CUSTOMER_KEYS, ts_literal(as_of),
+                            small=rows <= DEFAULT_BROADCAST_ROWS)
         wh.publish(history, merged, tag=_unit_tag(b))
     if ready:
         # Keep only rows of batches not yet applied, so the pending table stays small.
