@@ -93,16 +93,20 @@ def upsert(
 ) -> DataFrame:
     """Type 1 upsert: matched target rows take every source value, the rest are inserted.
 
-    Nothing is deleted. Two source rows matching one target row raise
-    :class:`MergeConflict`, as a standard SQL ``MERGE`` does.
+    Nothing is deleted. Exact repeated source rows count as one when they
+    match a target row, so a second run over the same input changes nothing;
+    unmatched source rows are all inserted, repeats included. Different source
+    rows matching one target row raise :class:`MergeConflict`, as a standard
+    SQL ``MERGE`` does.
     """
     source = source.select(*target.columns)
     small = _is_small(source, small, broadcast_rows)
-    src = maybe_broadcast(_aliased_source(source), small)
-    dup = source.groupBy(*keys).count().where("count > 1").drop("count")
+    distinct = source.dropDuplicates()
+    dup = distinct.groupBy(*keys).count().where("count > 1").drop("count")
     hit_dup = target.select(*keys).join(maybe_broadcast(dup, small), list(keys), "left_semi")
     if not hit_dup.isEmpty():
         raise MergeConflict("several source rows match one target row")
+    src = maybe_broadcast(_aliased_source(distinct), small)
     joined = target.join(src, _join_cond(target, src, keys), "left")
     hit = joined["_src_hit"].isNotNull()
     updated = joined.select([F.when(hit, joined[_src(c)]).otherwise(joined[c]).alias(c) for c in target.columns])
