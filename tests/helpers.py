@@ -27,6 +27,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, bytes | bytearray):
         return bytes(v)
+    if isinstance(v, list | tuple):
+        return tuple(_norm(x) for x in v)
     return v
 
 
