@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from feedhouse.functions.compare import differs
 from feedhouse.functions.tracking import TRACKING_COLUMNS
 from feedhouse.operators.dedup import all_keys_present, one_row_per_key
+from feedhouse.runtime import shared_scratch
 
 
 def unit_times(changes: DataFrame, unit: str, time: str) -> DataFrame:
@@ -76,6 +77,10 @@ def _classified(initial: DataFrame, changes: DataFrame, keys: Sequence[str], val
     ).withColumn("_adds", F.col("_new_key") | F.col("_changed"))
     following = by_key.rowsBetween(1, Window.unboundedFollowing)
     keyed = keyed.withColumn("_next_close", F.first(F.when(F.col("_adds"), F.col("_as_of")), True).over(following))
+    # Several branches read the classified survivors; write them once to the shared
+    # checkpoint folder so the change table is deduplicated and sorted only once.
+    shared_scratch(keyed.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     return keyed, nullkey, init_flags
 
 

@@ -185,15 +185,20 @@ def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
     return n_accepted, wh.publish(feed.table, merged, tag=tag)
 
 
+def next_log_id(wh: Warehouse) -> int:
+    """One above the largest log id issued so far, creating the log when it is new."""
+    if wh.exists(AUDIT_TABLE):
+        return next_id(wh.read(AUDIT_TABLE), "log_id")
+    wh.create_if_absent(AUDIT_TABLE, AUDIT_SCHEMA)
+    return 1
+
+
 def append_audit(wh: Warehouse, feed: Feed, started: dt.datetime, ended: dt.datetime, source_count: int,
-                 destination_count: int, status: str, error: str | None, tag: str) -> int:
-    """Append one audit row with the next log id and return that id."""
+                 destination_count: int, status: str, error: str | None, tag: str,
+                 log_id: int | None = None) -> int:
+    """Append one audit row and return its id: ``log_id``, or the next free id when not given."""
     spark = wh.spark
-    if wh.exists(AUDIT_TABLE):
-        log_id = next_id(wh.read(AUDIT_TABLE), "log_id")
-    else:
-        wh.create_if_absent(AUDIT_TABLE, AUDIT_SCHEMA)
-        log_id = 1
+    log_id = next_log_id(wh) if log_id is None else log_id
     row = (log_id, feed.feed_id, feed.source, feed.destination, feed.stage, feed.file_format, feed.load_mode,
            started, ended, source_count, destination_count, status, error)
     wh.append(AUDIT_TABLE, spark.createDataFrame([row], AUDIT_SCHEMA), tag=tag)
@@ -202,7 +207,7 @@ def append_audit(wh: Warehouse, feed: Feed, started: dt.datetime, ended: dt.date
 
 
 def run_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
-             unit: str | None = None) -> LoadOutcome:
+             unit: str | None = None, log_id: int | None = None) -> LoadOutcome:
     """Load one feed and log the attempt; failures are logged, never raised."""
     tag = run_tag(as_of, feed.feed_id, unit)
     started = dt.datetime.now()
@@ -215,7 +220,7 @@ def run_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
         log.warning("feed %s failed: %s", feed.feed_id, e)
         source_count, destination_count, status, error = 0, 0, "FAILED", str(e)[:1000]
     ended = dt.datetime.now()
-    log_id = append_audit(wh, feed, started, ended, source_count, destination_count, status, error, tag)
+    log_id = append_audit(wh, feed, started, ended, source_count, destination_count, status, error, tag, log_id)
     return LoadOutcome(feed.feed_id, status, source_count, destination_count, error, log_id)
 
 
@@ -228,21 +233,22 @@ def audit_rows(wh: Warehouse, tags: set[str]) -> DataFrame:
 
 
 def apply_once(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
-               unit: str | None = None) -> str:
+               unit: str | None = None, log_id: int | None = None) -> tuple[str, bool]:
     """Load and log one feed (or one unit of it) unless its tag shows it was already applied.
 
-    Returns the unit's tag. A unit published before a stop but not yet logged
-    is logged from its staged rows without loading again.
+    Returns the unit's tag and whether an audit row was appended. A unit
+    published before a stop but not yet logged is logged from its staged rows
+    without loading again.
     """
     tag = run_tag(as_of, feed.feed_id, unit)
     if tag in wh.tags(AUDIT_TABLE):
-        return tag
+        return tag, False
     if wh.exists(feed.table) and tag in wh.tags(feed.table):
         staged = spark.read.parquet(staging_folder(wh, feed, tag)).where("_ok").count()
-        append_audit(wh, feed, as_of, as_of, staged, wh.read(feed.table).count(), "SUCCESS", None, tag)
-        return tag
-    run_feed(spark, wh, landed, feed, as_of, unit)
-    return tag
+        append_audit(wh, feed, as_of, as_of, staged, wh.read(feed.table).count(), "SUCCESS", None, tag, log_id)
+        return tag, True
+    run_feed(spark, wh, landed, feed, as_of, unit, log_id)
+    return tag, True
 
 
 def ingest_feeds(spark: SparkSession, wh: Warehouse, landed: DataFrame, feeds: list[Feed], as_of: dt.datetime
@@ -254,11 +260,14 @@ def ingest_feeds(spark: SparkSession, wh: Warehouse, landed: DataFrame, feeds: l
     holds this run's snapshot is skipped, so a rerun after a stop resumes.
     """
     tags = set()
+    log_id = next_log_id(wh)
     for feed in feeds:
         if not feed.active:
             continue
         if feed.load_mode not in LOAD_MODES:
             log.warning("feed %s has unknown load type %s; skipped", feed.feed_id, feed.load_mode)
             continue
-        tags.add(apply_once(spark, wh, landed, feed, as_of))
+        tag, logged = apply_once(spark, wh, landed, feed, as_of, log_id=log_id)
+        tags.add(tag)
+        log_id += int(logged)
     return audit_rows(wh, tags)

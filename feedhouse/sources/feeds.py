@@ -91,7 +91,8 @@ class Feed:
 
     @property
     def source(self) -> str:
-        return f"{self.stage}/{self.source_path}"
+        """Where the feed's files are read from, as logged: the stage location."""
+        return self.prefix
 
 
 def load_feeds(headers: DataFrame, columns: DataFrame) -> list[Feed]:

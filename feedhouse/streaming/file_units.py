@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedhouse.plans.ingest import apply_once
+from feedhouse.plans.ingest import apply_once, next_log_id
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.feeds import Feed
 from feedhouse.sources.landed import feed_files
@@ -32,9 +32,12 @@ def apply_files(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed: Feed
     """Apply every file of a micro-batch that the feed picks up, one at a time, in landing order."""
     files = feed_files(batch, feed).select("path", "landed_at").distinct().orderBy("landed_at", "path").collect()
     tags = []
+    log_id = next_log_id(wh)
     for f in files:
         unit = batch.where(F.col("path") == f.path)
-        tags.append(apply_once(spark, wh, unit, feed, f.landed_at, unit_name(f.path)))
+        tag, logged = apply_once(spark, wh, unit, feed, f.landed_at, unit_name(f.path), log_id=log_id)
+        tags.append(tag)
+        log_id += int(logged)
     return tags
 
 
