@@ -46,3 +46,9 @@ def next_id(df: DataFrame, id_col: str) -> int:
     """One more than the largest id already issued, or 1 for an empty table."""
     top = df.agg(F.max(id_col)).first()[0]
     return 1 if top is None else int(top) + 1
+
+
+def surrogate_keys_sql(table: str, columns: Sequence[str], start: int = 1) -> str:
+    """Reference SQL (DuckDB): ids from ``start`` over every column ascending, NULLs first."""
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in columns)
+    return f"SELECT CAST(row_number() OVER (ORDER BY {order}) + {start - 1} AS BIGINT) AS row_id, * FROM {table}"

@@ -20,3 +20,15 @@ def update_where(df: DataFrame, predicate: Column, values: Mapping[str, Column])
             for c in df.columns
         ]
     )
+
+
+def deactivate_feeds_sql(feed_ids: tuple[int, ...] = (13, 14)) -> str:
+    """Reference SQL (DuckDB): chosen feeds deactivated, stamped with the table's latest update time."""
+    ids = ", ".join(str(i) for i in feed_ids)
+    return f"""
+SELECT feed_id, feed_name, source_path, destination, stage_name, file_format, warehouse, cron_expression,
+       schedule_timezone, load_type, unique_keys,
+       CASE WHEN feed_id IN ({ids}) THEN false ELSE is_active END AS is_active, created_at,
+       CASE WHEN feed_id IN ({ids}) THEN (SELECT max(updated_at) FROM feed_headers) ELSE updated_at END AS updated_at
+FROM feed_headers
+"""

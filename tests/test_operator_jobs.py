@@ -38,3 +38,23 @@ def test_dedup_by_key_keeps_one_row_per_key(spark, sf001):
     df = oj.dedup_by_key(spark, sf001)
     keyed = df.where("c_custkey IS NOT NULL")
     assert keyed.count() == keyed.select("c_custkey").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_surrogate_keys_match_sql(spark, data_dir, folder):
+    from feedhouse import jobs
+    from feedhouse.operators.keys import surrogate_keys_sql
+
+    root = f"{data_dir}/{folder}"
+    cols = ["batch_id", "extracted_at", "c_custkey", "c_name", "c_address", "c_nationkey", "c_phone", "c_acctbal",
+            "c_mktsegment", "c_comment"]
+    assert_same(jobs.assign_surrogate_keys(spark, root), duck(root), surrogate_keys_sql("customer_batches", cols))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_update_where_matches_sql(spark, data_dir, folder):
+    from feedhouse import jobs
+    from feedhouse.operators.update import deactivate_feeds_sql
+
+    root = f"{data_dir}/{folder}"
+    assert_same(jobs.update_where(spark, root), duck(root), deactivate_feeds_sql())
