@@ -147,23 +147,20 @@ class Parsed:
     file_counts: DataFrame
 
 
-def bind(recs: DataFrame, dialect: CsvDialect, columns: Sequence[MappedColumn], check_count: bool = True
-         ) -> DataFrame:
-    """Records with typed mapping columns, ``_ok`` and a rejection ``_reason``.
+def check_fields(staged: DataFrame, columns: Sequence[MappedColumn], count_ok: Column) -> DataFrame:
+    """Typed mapping columns, ``_reason`` and ``_ok`` for rows holding ``_fields`` and ``_well_formed``.
 
-    Fields bind by position; a missing field is NULL and an extra one is
-    ignored. With ``check_count`` a record whose field count differs from the
-    mapping is rejected.
+    ``_fields`` holds the field texts by position; a missing field is NULL and
+    an extra one is ignored. A record is rejected for malformed quoting, for a
+    wrong field count (``count_ok`` false), or for the first value that does
+    not fit its column's type.
     """
-    vals, well_formed = fields(F.col("record"), dialect)
-    staged = recs.withColumns({"_fields": vals, "_well_formed": well_formed})
     typed, checks = {}, []
     for i, col in enumerate(columns):
         ft = col.field_type
         text = F.get(F.col("_fields"), i)
         typed[col.name] = ft.convert(text).cast(ft.spark_type)
         checks.append((col.name, ft.fits(text)))
-    count_ok = F.size("_fields") == F.lit(len(columns)) if check_count else F.lit(True)
     reason = F.when(~F.col("_well_formed"), F.lit("malformed quoting"))
     reason = reason.when(~count_ok, F.lit("field count"))
     for name, ok in checks:
@@ -174,6 +171,19 @@ def bind(recs: DataFrame, dialect: CsvDialect, columns: Sequence[MappedColumn],
     return out.withColumn("_ok", F.col("_reason").isNull())
 
 
+def bind(recs: DataFrame, dialect: CsvDialect, columns: Sequence[MappedColumn], check_count: bool = True
+         ) -> DataFrame:
+    """Records split into fields and checked against the mapping.
+
+    With ``check_count`` a record whose field count differs from the mapping
+    is rejected; without it fields bind by position regardless.
+    """
+    vals, well_formed = fields(F.col("record"), dialect)
+    staged = recs.withColumns({"_fields": vals, "_well_formed": well_formed})
+    count_ok = F.size("_fields") == F.lit(len(columns)) if check_count else F.lit(True)
+    return check_fields(staged, columns, count_ok)
+
+
 def parse_feed(landed: DataFrame, feed: Feed, check_count: bool = True) -> Parsed:
     """Parse every landed file of ``feed`` in its dialect by its active column mapping."""
     files = decoded(feed_files(landed, feed))
