@@ -18,7 +18,7 @@ from feedhouse.functions.tracking import current_rows, stamp_new, ts_literal, wi
 from feedhouse.operators.dedup import one_row_per_key
 from feedhouse.plans import batches
 from feedhouse.plans.models import CUSTOMER_COLUMNS
-from feedhouse.sources.feeds import feed_by_id, load_feeds, normalised_headers
+from feedhouse.sources.feeds import load_feeds, normalised_headers
 from feedhouse.sources.landed import feed_files, parse_feed
 from feedhouse.sources.tables import read_table
 
