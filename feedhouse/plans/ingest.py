@@ -193,23 +193,31 @@ def next_log_id(wh: Warehouse) -> int:
     return 1
 
 
+def audit_row(feed: Feed, log_id: int, started: dt.datetime, ended: dt.datetime, source_count: int,
+              destination_count: int, status: str, error: str | None) -> tuple:
+    return (log_id, feed.feed_id, feed.source, feed.destination, feed.stage, feed.file_format, feed.load_mode,
+            started, ended, source_count, destination_count, status, error)
+
+
+def append_audit_rows(wh: Warehouse, rows: list[tuple], tag: str) -> None:
+    """Append audit rows as one snapshot, then fold many small snapshots into one when needed."""
+    wh.append(AUDIT_TABLE, wh.spark.createDataFrame(rows, AUDIT_SCHEMA), tag=tag)
+    wh.compact(AUDIT_TABLE)
+
+
 def append_audit(wh: Warehouse, feed: Feed, started: dt.datetime, ended: dt.datetime, source_count: int,
                  destination_count: int, status: str, error: str | None, tag: str,
                  log_id: int | None = None) -> int:
     """Append one audit row and return its id: ``log_id``, or the next free id when not given."""
-    spark = wh.spark
     log_id = next_log_id(wh) if log_id is None else log_id
-    row = (log_id, feed.feed_id, feed.source, feed.destination, feed.stage, feed.file_format, feed.load_mode,
-           started, ended, source_count, destination_count, status, error)
-    wh.append(AUDIT_TABLE, spark.createDataFrame([row], AUDIT_SCHEMA), tag=tag)
-    wh.compact(AUDIT_TABLE)
+    append_audit_rows(wh, [audit_row(feed, log_id, started, ended, source_count, destination_count, status, error)],
+                      tag)
     return log_id
 
 
-def run_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
-             unit: str | None = None, log_id: int | None = None) -> LoadOutcome:
-    """Load one feed and log the attempt; failures are logged, never raised."""
-    tag = run_tag(as_of, feed.feed_id, unit)
+def attempt_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
+                 tag: str) -> tuple[dt.datetime, dt.datetime, int, int, str, str | None]:
+    """Load one feed; returns its start, end, counts, status and error. Failures are caught, never raised."""
     started = dt.datetime.now()
     try:
         source_count, destination_count = load_feed(spark, wh, landed, feed, as_of, tag)
@@ -219,7 +227,14 @@ def run_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
     except Exception as e:  # one feed's failure must not stop the others
         log.warning("feed %s failed: %s", feed.feed_id, e)
         source_count, destination_count, status, error = 0, 0, "FAILED", str(e)[:1000]
-    ended = dt.datetime.now()
+    return started, dt.datetime.now(), source_count, destination_count, status, error
+
+
+def run_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
+             unit: str | None = None, log_id: int | None = None) -> LoadOutcome:
+    """Load one feed and log the attempt; failures are logged, never raised."""
+    tag = run_tag(as_of, feed.feed_id, unit)
+    started, ended, source_count, destination_count, status, error = attempt_feed(spark, wh, landed, feed, as_of, tag)
     log_id = append_audit(wh, feed, started, ended, source_count, destination_count, status, error, tag, log_id)
     return LoadOutcome(feed.feed_id, status, source_count, destination_count, error, log_id)
 
@@ -256,18 +271,31 @@ def ingest_feeds(spark: SparkSession, wh: Warehouse, landed: DataFrame, feeds: l
     """Run every active feed by its mode, one after another; return this run's audit rows.
 
     Inactive feeds (flag false or NULL) are not selected; an unknown mode is
-    skipped with a warning and logged nowhere. A feed whose destination already
-    holds this run's snapshot is skipped, so a rerun after a stop resumes.
+    skipped with a warning and logged nowhere. The run's audit rows are
+    appended together once every feed has been tried, as one snapshot tagged
+    with the run. A finished run is not repeated; after a stop, a rerun with
+    the same ``as_of`` skips the feeds whose destination already holds this
+    run's snapshot and logs them from their staged rows.
     """
-    tags = set()
+    run = f"run{as_of:%Y%m%dT%H%M%S%f}"
+    if run in wh.tags(AUDIT_TABLE):
+        return audit_rows(wh, {run})
     log_id = next_log_id(wh)
+    rows = []
     for feed in feeds:
         if not feed.active:
             continue
         if feed.load_mode not in LOAD_MODES:
             log.warning("feed %s has unknown load type %s; skipped", feed.feed_id, feed.load_mode)
             continue
-        tag, logged = apply_once(spark, wh, landed, feed, as_of, log_id=log_id)
-        tags.add(tag)
-        log_id += int(logged)
-    return audit_rows(wh, tags)
+        tag = run_tag(as_of, feed.feed_id)
+        if wh.exists(feed.table) and tag in wh.tags(feed.table):
+            staged = spark.read.parquet(staging_folder(wh, feed, tag)).where("_ok").count()
+            attempt = (as_of, as_of, staged, wh.read(feed.table).count(), "SUCCESS", None)
+        else:
+            attempt = attempt_feed(spark, wh, landed, feed, as_of, tag)
+        rows.append(audit_row(feed, log_id, *attempt))
+        log_id += 1
+    if rows:
+        append_audit_rows(wh, rows, run)
+    return audit_rows(wh, {run})

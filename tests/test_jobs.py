@@ -102,3 +102,18 @@ def test_region_plan_shape(spark, sf001):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(current_flag), EqualTo(current_flag,true)" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_ingest_resumes_after_a_stop(spark, sf0001):
+    headers, columns, landed = jobs._control(spark, sf0001)
+    feeds = load_feeds(headers, columns)
+    as_of = jobs.default_as_of(landed)
+    wh = jobs.new_warehouse(spark, sf0001, "resume")
+    first = next(f for f in feeds if f.feed_id == 8)
+    # A stop after the first feed was published but before the run's audit rows were written.
+    ingest.attempt_feed(spark, wh, landed, first, as_of, ingest.run_tag(as_of, first.feed_id))
+    snapshots_before = len(wh.snapshots(first.table))
+    rows = {r.feed_id: r for r in ingest.ingest_feeds(spark, wh, landed, feeds, as_of).collect()}
+    assert len(wh.snapshots(first.table)) == snapshots_before
+    assert rows[8].status == "SUCCESS" and rows[8].destination_count == wh.read(first.table).count()
+    assert sorted(r.log_id for r in rows.values()) == list(range(1, len(rows) + 1))
