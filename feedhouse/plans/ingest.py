@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -129,9 +130,16 @@ class Staged:
 
 
 def staging_folder(wh: Warehouse, feed: Feed, tag: str) -> str:
+    """Where the attempts of one feed's load in one run stage their parse, one sub-folder each."""
     return f"{wh.root}/_staging/{feed.table}/{tag}"
 
 
+def staged_accepted_count(wh: Warehouse, feed: Feed, tag: str) -> int:
+    """Accepted records of a committed staging attempt of this load (every attempt stages the same files)."""
+    attempts = wh.committed_folders(staging_folder(wh, feed, tag))
+    return wh.spark.read.parquet(attempts[-1]).where("_ok").count() if attempts else 0
+
+
 def stage(spark: SparkSession, wh: Warehouse, feed: Feed, landed: DataFrame, tag: str, check_count: bool
           ) -> Staged:
     """Parse once and write this run's checked records apart from other runs.
@@ -140,11 +148,11 @@ def stage(spark: SparkSession, wh: Warehouse, feed: Feed, landed: DataFrame, tag
     read back from that one write; their counts are observed while writing.
     """
     parsed = parse_feed(landed, feed, check_count=check_count)
-    folder = staging_folder(wh, feed, tag)
+    folder = f"{staging_folder(wh, feed, tag)}/attempt-{dt.datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     seen = Observation("staged")
     checked = parsed.checked.observe(
         seen, F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("_ok"), 1)).alias("accepted"))
-    checked.write.mode("overwrite").parquet(folder)
+    checked.write.mode("errorifexists").parquet(folder)
     metrics = seen.get
     back = spark.read.schema(parsed.checked.schema).parquet(folder)
     accepted, quarantine = split_checked(back, [c.name for c in feed.columns])
@@ -259,7 +267,7 @@ def apply_once(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed
     if tag in wh.tags(AUDIT_TABLE):
         return tag, False
     if wh.exists(feed.table) and tag in wh.tags(feed.table):
-        staged = spark.read.parquet(staging_folder(wh, feed, tag)).where("_ok").count()
+        staged = staged_accepted_count(wh, feed, tag)
         append_audit(wh, feed, as_of, as_of, staged, wh.read(feed.table).count(), "SUCCESS", None, tag, log_id)
         return tag, True
     run_feed(spark, wh, landed, feed, as_of, unit, log_id)
@@ -290,7 +298,7 @@ def ingest_feeds(spark: SparkSession, wh: Warehouse, landed: DataFrame, feeds: l
             continue
         tag = run_tag(as_of, feed.feed_id)
         if wh.exists(feed.table) and tag in wh.tags(feed.table):
-            staged = spark.read.parquet(staging_folder(wh, feed, tag)).where("_ok").count()
+            staged = staged_accepted_count(wh, feed, tag)
             attempt = (as_of, as_of, staged, wh.read(feed.table).count(), "SUCCESS", None)
         else:
             attempt = attempt_feed(spark, wh, landed, feed, as_of, tag)

@@ -53,6 +53,14 @@ class Warehouse:
         p, fs = self._fs(f"{path}/_SUCCESS")
         return bool(fs.exists(p))
 
+    def committed_folders(self, path: str) -> list[str]:
+        """Sub-folders of ``path`` whose Spark write committed, oldest first by name."""
+        p, fs = self._fs(path)
+        if not fs.exists(p):
+            return []
+        subs = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+        return [f"{path}/{n}" for n in subs if self._is_committed(f"{path}/{n}")]
+
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
