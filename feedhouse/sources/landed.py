@@ -64,7 +64,10 @@ def list_stage_files(spark: SparkSession, uri: str, stage_name: str) -> DataFram
     Paths become ``@<stage_name>/<path below uri>``, so feeds select them by prefix.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(uri)
-    base = uri.rstrip("/") + "/"
+    # Spark reports each file under the folder's qualified name, so strip that form.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    qualified = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    base = qualified.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("path"), "^" + re.escape(base), "")
     return files.select(
         F.xxhash64("path").alias("file_id"),

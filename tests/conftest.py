@@ -34,6 +34,11 @@ def sf001(data_dir):
     return f"{data_dir}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def sf01(data_dir):
+    return f"{data_dir}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return f"{data_dir}/sf0.001"

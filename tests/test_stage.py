@@ -33,3 +33,17 @@ def test_stage_reader_matches_landed_parser(spark, sf001, stage, feed_id):
     accepted, rejected = stage_accepted_and_rejected(spark, f"file://{stage}/{feed.stage}", feed)
     assert Counter(tuple(r) for r in accepted.select(*names).collect()) == Counter(tuple(r) for r in landed.collect())
     assert rejected.count() == parse_feed(read_table(spark, sf001, "landed_files"), feed).rejected.count()
+
+
+def test_listing_a_stage_folder_parses_like_the_table(spark, sf001, stage):
+    from feedhouse.sources.landed import list_stage_files
+
+    feeds = {f.feed_id: f for f in load_feeds(read_table(spark, sf001, "feed_headers"),
+                                              read_table(spark, sf001, "feed_columns"))}
+    listing = list_stage_files(spark, f"file://{stage}/RAW_STAGE", "RAW_STAGE")
+    for feed_id in (1, 3):
+        feed = feeds[feed_id]
+        names = [c.name for c in feed.columns]
+        got = parse_feed(listing, feed).accepted.select(*names)
+        want = parse_feed(read_table(spark, sf001, "landed_files"), feed).accepted.select(*names)
+        assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())

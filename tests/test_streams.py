@@ -45,3 +45,38 @@ def test_change_batch_stream_resumes(spark, sf0001):
     # Replaying the drained stream applies nothing twice.
     again = batch_units.run_until_drained(spark, wh, stream_table(spark, inbox), "history", checkpoint)
     assert _rows(again) == _rows(got)
+
+
+def test_file_stream_resumes_and_applies_each_file_once(spark, sf01):
+    from feedhouse import jobs
+    from feedhouse.sources.feeds import feed_by_id
+    from feedhouse.streaming import file_units
+
+    headers, columns, landed = jobs._control(spark, sf01)
+    feed = feed_by_id(headers, columns, 1)
+    files = landed.where(F.col("path").startswith(feed.prefix)).orderBy("landed_at", "path")
+    paths = [r.path for r in files.select("path", "landed_at").collect()]
+    assert len(paths) >= 2
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = f"{work}/inbox"
+    # The listing arrives in two parts: the earliest file first, then the rest.
+    landed.where(F.col("path") == paths[0]).write.parquet(f"{inbox}/part=1")
+    checkpoint = f"{work}/checkpoint"
+
+    def run(wh):
+        q = file_units.start_file_stream(spark, wh, stream_table(spark, inbox), feed, checkpoint)
+        q.awaitTermination()
+
+    wh = jobs.new_warehouse(spark, sf01, "file-stream")
+    run(wh)
+    landed.where(F.col("path").isin(paths[1:])).write.parquet(f"{inbox}/part=2")
+    run(wh)
+    run(wh)
+    got = _rows(wh.read(feed.table))
+
+    # The same files applied one after another in landing order, without a stream.
+    ref = jobs.new_warehouse(spark, sf01, "file-batch")
+    for r in files.select("path", "landed_at").collect():
+        file_units.apply_files(spark, ref, landed.where(F.col("path") == r.path), feed)
+    assert got == _rows(ref.read(feed.table))
+    assert len(wh.tags(feed.table)) == len(paths)
