@@ -20,7 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from feedhouse.functions.tracking import ts_literal
 from feedhouse.operators.merge import merge_scd2
 from feedhouse.operators.sizing import DEFAULT_BROADCAST_ROWS
-from feedhouse.plans.batches import CUSTOMER_KEYS, batch_source
+from feedhouse.operators.history import unit_survivors
+from feedhouse.plans.batches import CUSTOMER_KEYS, batch_order
+from feedhouse.plans.models import CUSTOMER_COLUMNS
+from feedhouse.runtime import shared_scratch
 from feedhouse.sinks.warehouse import Warehouse
 
 PENDING = "customer_batches_pending"
@@ -47,9 +50,14 @@ def apply_ready(wh: Warehouse, history: str, drained: bool) -> list[int]:
     if not seen:
         return []
     ready = [b for b in seen if b not in done and (drained or b < seen[-1])]
+    if ready:
+        # Choose every ready batch's survivors in one pass, kept in the shared checkpoint folder.
+        shared_scratch(wh.spark)
+        survivors = unit_survivors(pending.where(F.col("batch_id").isin(ready)), "batch_id", CUSTOMER_KEYS,
+                                   batch_order()).checkpoint(eager=True)
     for b in ready:
         as_of, rows = stats[b]
-        source = batch_source(pending, b)
+        source = survivors.where(F.col("batch_id") == b).select(*CUSTOMER_COLUMNS)
         merged = merge_scd2(wh.read(history), source, CUSTOMER_KEYS, ts_literal(as_of),
                             small=rows <= DEFAULT_BROADCAST_ROWS)
         wh.publish(history, merged, tag=_unit_tag(b))
