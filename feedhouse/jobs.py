@@ -41,9 +41,13 @@ def _raw(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def upsert_into(wh: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert ``rows`` into a model table on ``keys`` and publish the result."""
+    """Upsert ``rows`` into a model table on ``keys`` and publish the result.
+
+    A first load into a table that does not exist yet is exactly the rows.
+    """
     if not wh.exists(name):
-        wh.create_if_absent(name, rows.schema)
+        wh.publish(name, rows)
+        return wh.read(name)
     target = wh.read(name)
     merged = rows.select(*target.columns) if target.isEmpty() else upsert(target, rows, keys)
     wh.publish(name, merged)
@@ -163,7 +167,8 @@ def fact_customer_total_orders(spark: SparkSession, root: str, date_from: str =
 def reload_into(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace every row of a table, keeping its schema; readers see only a finished snapshot."""
     if not wh.exists(name):
-        wh.create_if_absent(name, rows.schema)
+        wh.publish(name, rows)
+        return wh.read(name)
     schema = wh.schema(name)
     wh.publish(name, rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
     return wh.read(name)
