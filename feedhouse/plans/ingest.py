@@ -170,7 +170,9 @@ def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
     if not feed.columns:
         raise LoadFailed("the feed has no active column mapping")
     tag = tag or run_tag(as_of, feed.feed_id)
-    target = prepare_destination(wh, feed)
+    new = not wh.exists(feed.table)
+    # A new destination takes the mapping's schema; its first published snapshot creates it.
+    target = spark.createDataFrame([], mapping_schema(feed)) if new else prepare_destination(wh, feed)
     staged = stage(spark, wh, feed, landed, tag, check_count=mode != "APPEND")
     accepted, n_accepted = staged.accepted, staged.accepted_count
     stamp = ts_literal(as_of)
@@ -178,7 +180,7 @@ def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
         n_read = staged.records
         if n_read > n_accepted:
             raise LoadFailed("a value does not fit its column type", n_read)
-        before = target.count()
+        before = 0 if new else target.count()
         added = wh.append(feed.table, stamp_new(conform(accepted, target), stamp), tag=tag)
         return n_read, before + added
     if n_accepted == 0 and mode in ("INCREMENTAL", "BULK"):
