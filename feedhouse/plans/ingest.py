@@ -35,6 +35,7 @@ from feedhouse.operators.dedup import one_row_per_key, survivor_order
 from feedhouse.operators.keys import next_id
 from feedhouse.operators.merge import merge_tracked
 from feedhouse.operators.sizing import DEFAULT_BROADCAST_ROWS
+from feedhouse.runtime import shared_scratch
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.feeds import LOAD_MODES, Feed
 from feedhouse.sources.landed import parse_feed, split_checked
@@ -190,8 +191,12 @@ def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
     source = conform(accepted, target, extra=("landed_at", "path"))
     rest = [by_lower[c.name] for c in feed.columns if c.name in by_lower and by_lower[c.name] not in keys]
     survivors = one_row_per_key(source, keys, survivor_order(["landed_at"], rest, greatest=["path"]))
-    merged = merge_tracked(target, survivors.drop("landed_at", "path"), keys, mode, stamp,
-                           small=n_accepted <= broadcast_rows)
+    small = n_accepted <= broadcast_rows
+    if not small:
+        # A large source is read by several branches of the merge; keep its survivors once.
+        shared_scratch(spark)
+        survivors = survivors.checkpoint(eager=True)
+    merged = merge_tracked(target, survivors.drop("landed_at", "path"), keys, mode, stamp, small=small)
     return n_accepted, wh.publish(feed.table, merged, tag=tag)
 
 

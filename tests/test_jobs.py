@@ -117,3 +117,13 @@ def test_ingest_resumes_after_a_stop(spark, sf0001):
     assert len(wh.snapshots(first.table)) == snapshots_before
     assert rows[8].status == "SUCCESS" and rows[8].destination_count == wh.read(first.table).count()
     assert sorted(r.log_id for r in rows.values()) == list(range(1, len(rows) + 1))
+
+
+def test_large_source_path_gives_the_same_load(spark, sf0001):
+    headers, columns, landed = jobs._control(spark, sf0001)
+    feed = next(f for f in load_feeds(headers, columns) if f.feed_id == 1)
+    as_of = jobs.default_as_of(landed)
+    small, large = jobs.new_warehouse(spark, sf0001, "small"), jobs.new_warehouse(spark, sf0001, "large")
+    ingest.load_feed(spark, small, landed, feed, as_of)
+    ingest.load_feed(spark, large, landed, feed, as_of, broadcast_rows=0)
+    assert _rows(small.read(feed.table)) == _rows(large.read(feed.table))
