@@ -133,13 +133,20 @@ class LengthViolation(ValueError):
 
 
 def load_enriched_orders(wh: Warehouse, raw: Sequence[DataFrame]) -> DataFrame:
-    """Create the declared enriched-orders table if absent, check lengths, then upsert."""
+    """Create the declared enriched-orders table if absent, then upsert with declared lengths enforced.
+
+    A value longer than its bound fails the write before it commits, so the
+    table keeps its previous snapshot.
+    """
     wh.create_if_absent("fact_customer_orders_enriched", models.enriched_orders_struct())
-    rows = models.fact_customer_orders_enriched(*raw)
     bounds = {n: b for n, _, b in models.ENRICHED_ORDERS_SCHEMA if b is not None}
-    if not models.length_violations(rows, bounds).isEmpty():
-        raise LengthViolation("a value exceeds its declared length")
-    return upsert_into(wh, "fact_customer_orders_enriched", rows, models.ENRICHED_ORDER_KEYS)
+    rows = models.enforce_lengths(models.fact_customer_orders_enriched(*raw), bounds)
+    try:
+        return upsert_into(wh, "fact_customer_orders_enriched", rows, models.ENRICHED_ORDER_KEYS)
+    except Exception as e:
+        if models.LENGTH_VIOLATION in str(e):
+            raise LengthViolation(models.LENGTH_VIOLATION) from e
+        raise
 
 
 def fact_customer_orders_enriched(spark: SparkSession, root: str) -> DataFrame:

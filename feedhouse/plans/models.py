@@ -134,12 +134,30 @@ def fact_customer_orders_enriched(raw_orders: DataFrame, raw_customers: DataFram
     return joined.select([F.col(name).cast(dtype).alias(name) for name, dtype, _ in ENRICHED_ORDERS_SCHEMA])
 
 
-def length_violations(df: DataFrame, bounds: dict[str, int]) -> DataFrame:
-    """Rows holding a value longer than its column's declared bound."""
+LENGTH_VIOLATION = "a value exceeds its declared length"
+
+
+def _too_long(bounds: dict[str, int]):
     cond = F.lit(False)
     for name, bound in bounds.items():
         cond = cond | F.coalesce(F.char_length(F.col(name)) > F.lit(bound), F.lit(False))
-    return df.where(cond)
+    return cond
+
+
+def length_violations(df: DataFrame, bounds: dict[str, int]) -> DataFrame:
+    """Rows holding a value longer than its column's declared bound."""
+    return df.where(_too_long(bounds))
+
+
+def enforce_lengths(df: DataFrame, bounds: dict[str, int]) -> DataFrame:
+    """The rows unchanged, but any job computing them fails on a value longer than its declared bound.
+
+    The check rides along with the write itself, so a violation aborts the write
+    before it commits and the rows are computed only once.
+    """
+    first = next(iter(bounds))
+    checked = F.when(_too_long(bounds), F.raise_error(F.lit(LENGTH_VIOLATION)).cast(df.schema[first].dataType))
+    return df.withColumn(first, checked.otherwise(F.col(first)))
 
 
 def fact_customer_total_orders(raw_customers: DataFrame, raw_orders: DataFrame,
