@@ -167,9 +167,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, keep: list[str] | N
         cross = shared.value
         names = np.array([*cross.languages, UNDETERMINED], object)
         for batch in batches:
-            readable = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
+            readable = batch.column(len(sent)).to_numpy(zero_copy_only=False).astype(bool)
             best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
-            for part in text_slices(batch.column("text")) if cross.languages else ():
+            for part in text_slices(batch.column(text_at)) if cross.languages else ():
                 bits = cross.entropies(part.data, part.starts, part.ends)
                 best[part.first : part.last] = bits.argmin(axis=1)
                 ranked = np.sort(bits, axis=1)
@@ -178,13 +178,14 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, keep: list[str] | N
                 else:
                     score[part.first : part.last] = 1.0
             best[~readable], score[~readable] = len(names) - 1, 0
-            columns = [batch.column(f"key_{i}") for i in range(len(keep))]
+            columns = batch.columns[: len(keep)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1))], names=out.names)
 
     out = docs.select(*keep).limit(0).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    keys = [F.col(name).alias(f"key_{i}") for i, name in enumerate(keep)]
-    has_letter = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias("has_letter")
-    return docs.select(*keys, "text", has_letter).mapInArrow(predict, out)
+    sent = keep if "text" in keep else [*keep, "text"]
+    text_at = sent.index("text")
+    has_letter = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias("_has_letter")
+    return docs.select(*sent, has_letter).mapInArrow(predict, out)
 
 
 def in_fold(folds: int, fold: int) -> Column:

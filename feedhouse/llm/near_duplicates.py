@@ -124,12 +124,8 @@ def pairs_across(members: DataFrame, percent: int) -> DataFrame:
     return met.select(F.col("members").alias("members_a"), "members_b").mapInPandas(compare, "a binary, b binary").where("a <> b")
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
-    """Group documents whose sets of ``words``-word shingles share at least ``percent`` % of their union.
-
-    Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a chain
-    of links reaches. A null or empty text has no shingles and its own id. Repeated rows and equal sets share a
-    component; a row with a null id takes the component of its text. Other columns are not read.
+def labelled_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles`` and ``component`` (null without shingles).
 
     Equal sets become one node first. Nodes that agree on a band of registers are candidates: each one meets one
     member of its band, chosen by hash, then, where a band still holds several components, all members of other
@@ -154,12 +150,35 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     members = members.withColumn("component", F.coalesce("component", "node"))
     labels = merged(labels, links_among(written(pairs_across(members, percent).distinct(), "pairs-across"), sets, percent))
 
-    labelled = rows.select("doc_id", "n_shingles", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = written(labelled, "labelled")
+    labelled = rows.select("doc_id", "text_key", "n_shingles", "node").join(labels, "node", "left")
+    return written(labelled.withColumn("component", F.coalesce("component", "node")).drop("node"), "labelled")
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
+    """Group documents whose sets of ``words``-word shingles share at least ``percent`` % of their union.
+
+    Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a chain
+    of links reaches. A null or empty text has no shingles and its own id. Repeated rows and equal sets share a
+    component; a row with a null id takes the component of its text. Other columns are not read.
+    """
+    labelled = labelled_documents(docs, words, percent)
     smallest = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
+    """Keep one document of each near-duplicate group, the one with the smallest id, and every text without words.
+
+    Returns the columns of ``docs``. Of rows repeated with id and text, one stays.
+    """
+    labelled = labelled_documents(docs, words, percent)
+    kept = labelled.groupBy(F.coalesce("component", F.struct("doc_id", "text_key").cast("string").cast("binary")).alias("group"))
+    kept = written(kept.agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_text_key")), "kept")
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    chosen = keyed.join(kept, (F.col("_key") == F.col("_text_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    return chosen.dropDuplicates(["doc_id", "_key"]).select(*docs.columns)
+
+
 def across(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs whose ends lie in different components, with these components as ``component_a`` and ``component_b``."""
     left, right = (labels.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}")) for side in "ab")
