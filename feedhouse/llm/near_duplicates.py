@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.buffers import text_slices, written
 from feedhouse.llm.components import components, relabel
-from feedhouse.llm.shingles import BANDS, REGISTERS, bands, likely_similarity, mixed, registers, shingle_sets
+from feedhouse.llm.shingles import BANDS, REGISTERS, bands, likely_similarity, may_reach, mixed, registers, shingle_sets
 
 #: Standard errors that an estimate may lie below the threshold before a pair is given up.
 MARGIN = 5
@@ -110,8 +110,8 @@ def pairs_across(members: DataFrame, percent: int) -> DataFrame:
                 a, b = (np.frombuffer(b"".join(side["registers"]), np.uint16).reshape(-1, REGISTERS) for side in (x, y))
                 for start in range(0, len(left), 50_000):
                     i, j = left[start : start + 50_000], right[start : start + 50_000]
-                    likely = likely_similarity(a[i], b[j], x["n_shingles"].to_numpy()[i], y["n_shingles"].to_numpy()[j])
-                    i, j = i[likely >= lowest_estimate(percent)], j[likely >= lowest_estimate(percent)]
+                    open_pairs = may_reach(a[i], b[j], x["n_shingles"].to_numpy()[i], y["n_shingles"].to_numpy()[j], lowest_estimate(percent))
+                    i, j = i[open_pairs], j[open_pairs]
                     yield pd.DataFrame({"a": x["node"].to_numpy()[i], "b": y["node"].to_numpy()[j]})
 
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")

@@ -117,18 +117,27 @@ def bands(sketches: np.ndarray) -> np.ndarray:
     return mixed(keys + np.arange(BANDS, dtype=np.uint64) * WORD_FACTORS[0])
 
 
-def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Maximum-likelihood Jaccard similarity of pairs of sets from their registers and known sizes, to 0.01."""
+def log_likelihood(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: np.ndarray) -> np.ndarray:
+    """Log-likelihood of Jaccard similarities (columns) for pairs of sets (rows), from their registers and known sizes."""
     more, less = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
     u = (size_a / (size_a + size_b))[:, None]
     v = 1 - u
-    grid = np.linspace(0, 1, 101)
 
     def above(x: np.ndarray) -> np.ndarray:
         return -np.log1p(-np.clip(x, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
 
-    p_more, p_less = above(u - v * grid), above(v - u * grid)
+    p_more, p_less = above(u - v * similarity), above(v - u * similarity)
     equal = np.log(np.maximum(1 - p_more - p_less, 1e-12))
-    fit = more * np.log(p_more) + less * np.log(p_less) + (a.shape[1] - more - less) * equal
-    fit[(u < v * grid - 1e-9) | (v < u * grid - 1e-9)] = -np.inf
-    return grid[fit.argmax(axis=1)]
+    return more * np.log(p_more) + less * np.log(p_less) + (a.shape[1] - more - less) * equal
+
+
+def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """The most likely Jaccard similarity of each pair, to 0.01."""
+    grid = np.linspace(0, 1, 101)
+    return grid[log_likelihood(a, b, size_a, size_b, grid).argmax(axis=1)]
+
+
+def may_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the most likely similarity of each pair is at least ``similarity``: the likelihood still rises there."""
+    below, at = log_likelihood(a, b, size_a, size_b, np.array([similarity - 0.01, similarity])).T
+    return at >= below
