@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.buffers import text_slices, written
 from feedhouse.llm.components import components, relabel
-from feedhouse.llm.shingles import BANDS, REGISTERS, bands, likely_similarity, may_reach, mixed, registers, shingle_sets
+from feedhouse.llm.shingles import BAND_ROWS, BANDS, REGISTERS, bands, likely_similarity, may_reach, mixed, registers, shingle_sets
 
 #: Standard errors that an estimate may lie below the threshold before a pair is given up.
 MARGIN = 5
@@ -95,33 +95,63 @@ def estimated(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInPandas(estimate, "a binary, b binary, likely double")
 
 
-def pairs_across(members: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of different components among all members of each band key.
+def overlap(a: frozenset, b: frozenset, percent: int) -> bool:
+    shared = len(a & b)
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
 
-    Members (``key``, ``node``, ``component``, ``n_shingles``, ``registers``) meet in blocks of about
-    ``BLOCK_MEMBERS``. Blocks of one component alone do not meet each other.
+
+def links_across(members: DataFrame, details: DataFrame, percent: int) -> DataFrame:
+    """Links between different components among all members of each band key, enough of them to join the components.
+
+    Members (``key``, ``band``, ``node``, ``component``) of bands with several components get their ``registers`` and
+    ``hashes`` from ``details`` and meet in blocks of about ``BLOCK_MEMBERS``. Two members are compared in the first
+    band that they share. Where their registers allow the threshold, their full sets decide on the spot.
     """
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for one, other in zip(frame["members_a"], frame["members_b"], strict=True):
-                x, y = (pd.DataFrame([m.asDict() if hasattr(m, "asDict") else m for m in side]) for side in (one, other))
-                codes = pd.factorize(pd.concat([x["component"], y["component"]]))[0]
-                left, right = np.nonzero(codes[: len(x), None] != codes[None, len(x) :])
-                a, b = (np.frombuffer(b"".join(side["registers"]), np.uint16).reshape(-1, REGISTERS) for side in (x, y))
+            for band, one, other in zip(frame["band"], frame["members_a"], frame["members_b"], strict=True):
+                rows = [*one, *other]
+                leader = list(range(len(rows)))
+                known: dict[bytes, int] = {}
+                for i, row in enumerate(rows):
+                    leader[i] = known.setdefault(row["component"], i)
+                codes, sets = np.array(leader), {}
+                left, right = np.nonzero(codes[: len(one), None] != codes[None, len(one) :])
+                sketches = np.frombuffer(b"".join(row["registers"] for row in rows), np.uint16).reshape(-1, REGISTERS)
+                sizes, found = np.array([len(row["hashes"]) // 8 for row in rows]), []
                 for start in range(0, len(left), 50_000):
-                    i, j = left[start : start + 50_000], right[start : start + 50_000]
-                    open_pairs = may_reach(a[i], b[j], x["n_shingles"].to_numpy()[i], y["n_shingles"].to_numpy()[j], lowest_estimate(percent))
-                    i, j = i[open_pairs], j[open_pairs]
-                    yield pd.DataFrame({"a": x["node"].to_numpy()[i], "b": y["node"].to_numpy()[j]})
-
-    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    split = members.join(sizes.select("key", "n"), "key").withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK_MEMBERS)))
+                    i, j = left[start : start + 50_000], right[start : start + 50_000] + len(one)
+                    first = (sketches[i] == sketches[j]).reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1) == band
+                    i, j = i[first], j[first]
+                    likely = may_reach(sketches[i], sketches[j], sizes[i], sizes[j], lowest_estimate(percent))
+                    for x, y in zip(i[likely].tolist(), j[likely].tolist(), strict=True):
+                        top_x, top_y = find(leader, x), find(leader, y)
+                        if top_x == top_y:
+                            continue
+                        for node in (x, y):
+                            if node not in sets:
+                                sets[node] = frozenset(np.frombuffer(rows[node]["hashes"], np.uint64).tolist())
+                        if overlap(sets[x], sets[y], percent):
+                            leader[top_x] = top_y
+                            found.append((rows[x]["node"], rows[y]["node"]))
+                yield pd.DataFrame(found, columns=["a", "b"])
+
+    mixed_keys = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    split = members.join(mixed_keys.select("key", "n"), "key").join(details, "node").withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK_MEMBERS)))
     blocks = written(
-        split.groupBy("key", "block").agg(F.collect_list(F.struct("node", "component", "n_shingles", "registers")).alias("members"),
-                                          F.min("component").alias("low"), F.max("component").alias("high")), "blocks")
+        split.groupBy("key", "band", "block").agg(F.collect_list(F.struct("node", "component", "registers", "hashes")).alias("members"),
+                                                  F.min("component").alias("low"), F.max("component").alias("high")), "blocks")
     other = blocks.select("key", *(F.col(name).alias(f"{name}_b") for name in ("block", "members", "low", "high")))
     met = blocks.join(other, "key").where("block <= block_b and not (low = high and low_b = high_b and low = low_b)")
-    return met.select(F.col("members").alias("members_a"), "members_b").mapInPandas(compare, "a binary, b binary").where("a <> b")
+    return met.select("band", F.col("members").alias("members_a"), "members_b").mapInPandas(compare, "a binary, b binary")
+
+
+def find(leader: list[int], i: int) -> int:
+    """The row that stands for the component of row ``i``."""
+    while leader[i] != i:
+        leader[i] = leader[leader[i]]
+        i = leader[i]
+    return i
 
 
 def labelled_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -134,7 +164,7 @@ def labelled_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     rows = written(sketch(docs, words), "sketches")
     nodes = written(rows.where("node is not null").groupBy("node")
                     .agg(*(F.first(name).alias(name) for name in ("text_key", "n_shingles", "keys", "registers"))), "nodes")
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
+    keyed = nodes.select("node", F.posexplode("keys").alias("band", "key"))
     centres = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("key", "node")).alias("centre")).where("n > 1")
     shared = written(keyed.join(centres.select("key", "centre"), "key"), "shared-bands")
     wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi")
@@ -146,9 +176,9 @@ def labelled_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     labels = components(links_among(best, sets, percent))
     rest = links_among(across(pairs, labels).join(best, ["a", "b"], "left_anti"), sets, percent)
     labels = merged(labels, rest)
-    members = shared.select("key", "node").join(labels, "node", "left").join(nodes.select("node", "n_shingles", "registers"), "node")
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    labels = merged(labels, links_among(written(pairs_across(members, percent).distinct(), "pairs-across"), sets, percent))
+    members = shared.select("key", "band", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    details = nodes.select("node", "registers").join(sets, "node")
+    labels = merged(labels, links_across(members, details, percent))
 
     labelled = rows.select("doc_id", "text_key", "n_shingles", "node").join(labels, "node", "left")
     return written(labelled.withColumn("component", F.coalesce("component", "node")).drop("node"), "labelled")
