@@ -22,7 +22,7 @@ from feedhouse.llm.shingles import BYTE_BASE, INVERSE_BASE, mixed, powers
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
 #: Bytes of different pieces that share one index, unless a single anchor has more.
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 17
 #: Bits of a sort key that hold a place in a text; the others hold an anchor's hash.
 PLACE_BITS = np.uint64(31)
 
@@ -92,10 +92,13 @@ def indexed_repeats(pieces: DataFrame, length: int) -> DataFrame:
     names = ["anchor", "piece", "from", "to"]
 
     def runs(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        matches = RunIndex.build([text for _, _, text in rows]).matching_statistics() >= length
+        sizes = np.array([len(text) + 1 for _, _, text in rows])
+        ends = np.cumsum(sizes)
+        inside = np.repeat(ends - length, sizes) > np.arange(ends[-1])
+        matches = inside & (RunIndex.build([text for _, _, text in rows]).matching_statistics() >= length)
         edges = np.flatnonzero(np.diff(np.concatenate([[False], matches, [False]]).astype(np.int8)))
         low, high = edges[::2], edges[1::2] - 1
-        starts = np.cumsum([0, *(len(text) + 1 for _, _, text in rows)])
+        starts = ends - sizes
         row = np.searchsorted(starts, low, side="right") - 1
         ids = np.array([(anchor, piece) for anchor, piece, _ in rows], np.int64)[row]
         columns = [ids[:, 0], ids[:, 1], (low - starts[row]).astype(np.int32), (high - starts[row]).astype(np.int32)]

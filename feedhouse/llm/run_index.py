@@ -7,33 +7,38 @@ from typing import NamedTuple
 import numpy as np
 
 
+#: Symbols that the first ranks cover; four 16-bit symbols fit one sort key.
+FIRST_STEP = 4
+#: Different end marks: with the bytes, they fill 16 bits. Texts beyond this number share marks.
+END_MARKS = 65_000
+
+
 def doubled_ranks(symbols: np.ndarray) -> list[np.ndarray]:
-    """Ranks of all suffixes by their first 1, 2, 4, ... symbols, until every rank is unique."""
-    ranks = [np.unique(symbols, return_inverse=True)[1].astype(np.int64)]
-    step = 1
-    while ranks[-1].max(initial=0) + 1 < len(symbols):
-        later = np.zeros(len(symbols), np.int64)
-        later[:-step] = ranks[-1][step:] + 1
-        key = ranks[-1] * (len(symbols) + 1) + later
+    """Ranks of all suffixes by their first 4, 8, 16, ... symbols, until every rank is unique."""
+    size, step, ranks = len(symbols), FIRST_STEP, []
+    padded = np.concatenate([symbols, np.zeros(FIRST_STEP, np.uint64)])
+    key = sum(padded[i : i + size] << np.uint64(16 * (FIRST_STEP - 1 - i)) for i in range(FIRST_STEP))
+    while True:
         order = np.argsort(key)
-        new = np.ones(len(key), np.int64)
-        new[1:] = np.diff(key[order]) != 0
-        rank = np.empty(len(key), np.int64)
-        rank[order] = np.cumsum(new) - 1
+        ordered = key[order]
+        rank = np.empty(size, np.int64)
+        rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
         ranks.append(rank)
+        if rank[order[-1]] == size - 1:
+            return ranks
+        key = rank * (size + 1)
+        key[:-step] += rank[step:] + 1
         step *= 2
-    return ranks
 
 
-def common_prefix(ranks: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many symbols the suffixes at ``a`` and ``b`` share."""
+def common_prefix(symbols: np.ndarray, ranks: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many symbols the different suffixes at ``a`` and ``b`` share."""
     a, b, shared = a.copy(), b.copy(), np.zeros(len(a), np.int64)
-    last = len(ranks[0]) - 1
-    for level in range(len(ranks) - 1, -1, -1):
-        same = (np.maximum(a, b) <= last) & (a != b)
-        same[same] = ranks[level][a[same]] == ranks[level][b[same]]
-        for value in (a, b, shared):
-            value[same] += 1 << level
+    steps = [(rank, FIRST_STEP << level) for level, rank in enumerate(ranks)][::-1] + [(symbols, 1)] * (FIRST_STEP - 1)
+    for names, step in steps:
+        names = np.append(names, np.iinfo(names.dtype).max)
+        forward = (names[a] == names[b]) * step
+        a, b, shared = a + forward, b + forward, shared + forward
     return shared
 
 
@@ -49,18 +54,21 @@ class RunIndex(NamedTuple):
 
     @classmethod
     def build(cls, texts: list[bytes]) -> RunIndex:
-        """Index texts joined in order, each followed by an end mark that equals no other symbol."""
-        joined = np.frombuffer(b"".join(text + b"\xff" for text in texts), np.uint8).astype(np.int64)
+        """Index texts joined in order, each followed by an end mark.
+
+        Beyond ``END_MARKS`` texts, marks recur, so a match may run over the end of a text.
+        """
+        joined = np.frombuffer(b"".join(text + b"\xff" for text in texts), np.uint8).astype(np.uint64) + np.uint64(1)
         ends = np.cumsum([len(text) + 1 for text in texts]) - 1
-        joined[ends] = 256 + np.arange(len(texts))
+        joined[ends] = 257 + np.arange(len(texts), dtype=np.uint64) % END_MARKS
         ranks = doubled_ranks(joined)
         order = np.argsort(ranks[-1])
         before = joined[order - 1]
         change = np.flatnonzero(before[1:] != before[:-1]) + 1
         first, last = np.concatenate([[0], change]), np.concatenate([change - 1, [len(order) - 1]])
         head_lengths, tail_lengths = np.zeros(len(first), np.int64), np.zeros(len(last), np.int64)
-        head_lengths[1:] = common_prefix(ranks, order[first[1:]], order[first[1:] - 1])
-        tail_lengths[:-1] = common_prefix(ranks, order[last[:-1]], order[last[:-1] + 1])
+        head_lengths[1:] = common_prefix(joined, ranks, order[first[1:]], order[first[1:] - 1])
+        tail_lengths[:-1] = common_prefix(joined, ranks, order[last[:-1]], order[last[:-1] + 1])
         return cls(len(joined), order[first], head_lengths, order[last], tail_lengths)
 
     def matching_statistics(self) -> np.ndarray:
