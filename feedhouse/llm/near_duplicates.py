@@ -104,23 +104,29 @@ def links_across(members: DataFrame, details: DataFrame, percent: int) -> DataFr
     """Links between different components among all members of each band key, enough of them to join the components.
 
     Members (``key``, ``band``, ``node``, ``component``) of bands with several components get their ``registers`` and
-    ``hashes`` from ``details`` and meet in blocks of about ``BLOCK_MEMBERS``. Two members are compared in the first
+    ``hashes`` from ``details`` and meet in blocks of about ``BLOCK_MEMBERS``, each block also with itself. Bands of two
+    are left out, since each member has met its band's centre before. Two members are compared in the first
     band that they share. Where their registers allow the threshold, their full sets decide on the spot.
     """
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for band, one, other in zip(frame["band"], frame["members_a"], frame["members_b"], strict=True):
-                rows = [*one, *other]
+                rows = [*one, *(other if other is not None else ())]
                 leader = list(range(len(rows)))
                 known: dict[bytes, int] = {}
                 for i, row in enumerate(rows):
                     leader[i] = known.setdefault(row["component"], i)
                 codes, sets = np.array(leader), {}
-                left, right = np.nonzero(codes[: len(one), None] != codes[None, len(one) :])
+                columns = codes[len(one) :] if other is not None else codes
+                left, right = np.nonzero(codes[: len(one), None] != columns)
+                if other is None:
+                    left, right = left[left < right], right[left < right]
+                else:
+                    right += len(one)
                 sketches = np.frombuffer(b"".join(row["registers"] for row in rows), np.uint16).reshape(-1, REGISTERS)
                 sizes, found = np.array([len(row["hashes"]) // 8 for row in rows]), []
                 for start in range(0, len(left), 50_000):
-                    i, j = left[start : start + 50_000], right[start : start + 50_000] + len(one)
+                    i, j = left[start : start + 50_000], right[start : start + 50_000]
                     first = (sketches[i] == sketches[j]).reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1) == band
                     i, j = i[first], j[first]
                     likely = may_reach(sketches[i], sketches[j], sizes[i], sizes[j], lowest_estimate(percent))
@@ -136,14 +142,17 @@ def links_across(members: DataFrame, details: DataFrame, percent: int) -> DataFr
                             found.append((rows[x]["node"], rows[y]["node"]))
                 yield pd.DataFrame(found, columns=["a", "b"])
 
-    mixed_keys = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    mixed_keys = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high and n > 2")
     split = members.join(mixed_keys.select("key", "n"), "key").join(details, "node").withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK_MEMBERS)))
     blocks = written(
-        split.groupBy("key", "band", "block").agg(F.collect_list(F.struct("node", "component", "registers", "hashes")).alias("members"),
+        split.groupBy("key", "n", "band", "block").agg(F.collect_list(F.struct("node", "component", "registers", "hashes")).alias("members"),
                                                   F.min("component").alias("low"), F.max("component").alias("high")), "blocks")
-    other = blocks.select("key", *(F.col(name).alias(f"{name}_b") for name in ("block", "members", "low", "high")))
-    met = blocks.join(other, "key").where("block <= block_b and not (low = high and low_b = high_b and low = low_b)")
-    return met.select("band", F.col("members").alias("members_a"), "members_b").mapInPandas(compare, "a binary, b binary")
+    alone = blocks.where("low <> high").select("band", F.col("members").alias("members_a"), F.lit(None).cast(blocks.schema["members"].dataType).alias("members_b"))
+    several = blocks.where(f"n > {BLOCK_MEMBERS}")
+    other = several.select("key", *(F.col(name).alias(f"{name}_b") for name in ("block", "members", "low", "high")))
+    met = several.join(other, "key").where("block < block_b and not (low = high and low_b = high_b and low = low_b)")
+    met = alone.unionByName(met.select("band", F.col("members").alias("members_a"), "members_b"))
+    return met.mapInPandas(compare, "a binary, b binary")
 
 
 def find(leader: list[int], i: int) -> int:
