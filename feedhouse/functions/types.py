@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Accepted forms of a field's text, per kind of type.
-NUMBER_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-FLOAT_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
-BOOLEAN_FORM = r"(?i)^(true|false)$"
-INTEGER_FORM = r"^[+-]?[0-9]+$"
+NUMBER_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+FLOAT_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
+BOOLEAN_FORM = r"(?i)^(true|false)\z"
 
 _DECIMAL = re.compile(r"^(NUMBER|DECIMAL|NUMERIC)\s*(?:\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\))?$")
 _INTEGER = re.compile(r"^(INT|INTEGER|BIGINT|SMALLINT|TINYINT|BYTEINT)$")

@@ -8,6 +8,7 @@ space (``spark.checkpoint.dir``), and returns its result as a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from feedhouse.sources.feeds import Feed, feed_by_id, load_feeds
 from feedhouse.sources.landed import parse_feed
 from feedhouse.sources.tables import RAW_TABLES, raw_seeds, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 # Moment used by the point-in-time jobs unless one is given: the start of the
 # change-batch window, when part of the tracked history was already closed.
 DEFAULT_AT = "2025-06-01 00:00:00"
@@ -40,7 +43,7 @@ def _raw(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def upsert_into(wh: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_into(wh: Warehouse, name: str, rows: DataFrame, keys: Sequence[str], collapse_repeats: bool = True) -> DataFrame:
     """Upsert ``rows`` into a model table on ``keys`` and publish the result.
 
     A first load into a table that does not exist yet is exactly the rows.
@@ -49,7 +52,7 @@ def upsert_into(wh: Warehouse, name: str, rows: DataFrame, keys: Sequence[str])
         wh.publish(name, rows)
         return wh.read(name)
     target = wh.read(name)
-    merged = rows.select(*target.columns) if target.isEmpty() else upsert(target, rows, keys)
+    merged = rows.select(*target.columns) if target.isEmpty() else upsert(target, rows, keys, collapse_repeats=collapse_repeats)
     wh.publish(name, merged)
     return wh.read(name)
 
@@ -125,7 +128,7 @@ def fact_lineitem(spark: SparkSession, root: str, date_from: str = "1995-01-01",
     """Upsert one year of current shipments into the line-item fact."""
     wh = new_warehouse(spark, root, "fact-lineitem")
     rows = models.fact_lineitem(*_raw(spark, root, "raw_lineitems"), date_from=date_from, date_to=date_to)
-    return upsert_into(wh, "fact_lineitem", rows, keys)
+    return upsert_into(wh, "fact_lineitem", rows, keys, collapse_repeats=False)
 
 
 class LengthViolation(ValueError):
@@ -363,7 +366,7 @@ def refresh_models(wh: Warehouse) -> dict[str, str]:
         "dim_supplier": lambda: upsert_into(wh, "dim_supplier", models.dim_supplier(
             raw["raw_suppliers"]), models.DIM_SUPPLIER_KEYS),
         "fact_lineitem": lambda: upsert_into(wh, "fact_lineitem", models.fact_lineitem(
-            raw["raw_lineitems"]), models.FACT_LINEITEM_KEYS),
+            raw["raw_lineitems"]), models.FACT_LINEITEM_KEYS, collapse_repeats=False),
         "fact_customer_orders_enriched": lambda: load_enriched_orders(
             wh, [raw["raw_orders"], raw["raw_customers"], raw["raw_nations"], raw["raw_regions"]]),
         "fact_customer_total_orders": lambda: reload_into(wh, "fact_customer_total_orders",
@@ -376,7 +379,8 @@ def refresh_models(wh: Warehouse) -> dict[str, str]:
             step()
             status[name] = "SUCCESS"
         except Exception as e:  # a failed model does not stop the report
-            status[name] = f"FAILED: {e}"[:500]
+            log.warning("model %s failed: %s", name, e)
+            status[name] = f"FAILED: {e}"
     return status
 
 

@@ -19,9 +19,8 @@ no target row for key     insert           insert           insert             i
 Type 2 also adds the source row when every target row of the key is closed.
 APPEND adds every source row and changes nothing.
 
-Strategy: when the source is small enough (a checked row count) it is
-broadcast, so the large target is scanned once in place and never shuffled;
-otherwise both sides are shuffled on the keys.
+Rows with a NULL key are set aside before every join, so they never gather in
+one partition. Spark picks each join from the sizes it knows.
 """
 
 from __future__ import annotations
@@ -33,7 +32,6 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.compare import differs, keys_equal
 from feedhouse.functions.tracking import TRACKING_COLUMNS, stamp_new
-from feedhouse.operators.sizing import DEFAULT_BROADCAST_ROWS, fits, maybe_broadcast
 
 MODES = ("FULL", "INCREMENTAL", "BULK", "APPEND", "TYPE2")
 
@@ -54,8 +52,12 @@ def _join_cond(target: DataFrame, src: DataFrame, keys: Sequence[str]) -> Column
     return keys_equal([target[k] for k in keys], [src[_src(k)] for k in keys])
 
 
-def _is_small(source: DataFrame, small: bool | None, limit: int) -> bool:
-    return fits(source, limit) if small is None else small
+def _by_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose keys are all set, and the others, which never match."""
+    known = F.lit(True)
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    return df.where(known), df.where(~known)
 
 
 def _value_columns(target: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -64,84 +66,64 @@ def _value_columns(target: DataFrame, keys: Sequence[str]) -> list[str]:
 
 
 def _key_flags(target: DataFrame, src: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per matched source key: any target row, any current row, any current row that differs."""
+    """Per matched source key: any current row, any current row that differs."""
     m = target.join(src, _join_cond(target, src, keys), "inner")
     cur = F.coalesce(m["current_flag"], F.lit(False)) if "current_flag" in target.columns else F.lit(True)
     diff = differs([m[c] for c in values], [m[_src(c)] for c in values])
     return m.groupBy(*[m[_src(k)].alias(k) for k in keys]).agg(
-        F.lit(True).alias("_any_row"),
         F.max(cur).alias("_any_current"),
         F.max(cur & diff).alias("_any_current_diff"),
-        F.count(F.lit(1)).alias("_target_rows"),
     )
 
 
-def _inserts(source: DataFrame, flags: DataFrame, keys: Sequence[str], small: bool, rule: Column) -> DataFrame:
-    """Source rows kept by ``rule`` over the key flags; NULL keys see no flags."""
-    j = source.join(maybe_broadcast(flags, small), list(keys), "left")
-    out = j.where(rule)
-    return out.select(*source.columns)
-
-
-def upsert(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    *,
-    small: bool | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *, collapse_repeats: bool = True) -> DataFrame:
     """Type 1 upsert: matched target rows take every source value, the rest are inserted.
 
-    Nothing is deleted. Exact repeated source rows count as one when they
+    Nothing is deleted. Different source rows matching one target row raise
+    :class:`MergeConflict`, as a standard SQL ``MERGE`` does. With
+    ``collapse_repeats``, exact repeated source rows count as one when they
     match a target row, so a second run over the same input changes nothing;
-    unmatched source rows are all inserted, repeats included. Different source
-    rows matching one target row raise :class:`MergeConflict`, as a standard
-    SQL ``MERGE`` does.
+    without it they conflict too. Unmatched source rows are all inserted,
+    repeats included.
     """
     source = source.select(*target.columns)
-    small = _is_small(source, small, broadcast_rows)
-    distinct = source.dropDuplicates()
-    dup = distinct.groupBy(*keys).count().where("count > 1").drop("count")
-    hit_dup = target.select(*keys).join(maybe_broadcast(dup, small), list(keys), "left_semi")
-    if not hit_dup.isEmpty():
+    keyed, unkeyed = _by_key(source, keys)
+    held, aside = _by_key(target, keys)
+    matching = keyed.dropDuplicates() if collapse_repeats else keyed
+    repeated = matching.groupBy(*keys).count().where("count > 1").drop("count")
+    if not held.select(*keys).join(repeated, list(keys), "left_semi").isEmpty():
         raise MergeConflict("several source rows match one target row")
-    src = maybe_broadcast(_aliased_source(distinct), small)
-    joined = target.join(src, _join_cond(target, src, keys), "left")
+    src = _aliased_source(matching)
+    joined = held.join(src, _join_cond(held, src, keys), "left")
     hit = joined["_src_hit"].isNotNull()
     updated = joined.select([F.when(hit, joined[_src(c)]).otherwise(joined[c]).alias(c) for c in target.columns])
-    flags = _key_flags(target, src, keys, _value_columns(target, keys))
-    inserts = _inserts(source, flags, keys, small, F.col("_any_row").isNull())
-    return updated.unionByName(inserts)
-
-
-def merge_tracked(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    mode: str,
-    as_of: Column,
-    *,
-    small: bool | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Merge one-row-per-key ``source`` into the tracked ``target`` by load mode."""
+    inserts = keyed.join(held.select(*keys), list(keys), "left_anti").select(*target.columns)
+    return updated.unionByName(aside).unionByName(inserts).unionByName(unkeyed)
+
+
+def merge_tracked(target: DataFrame, source: DataFrame, keys: Sequence[str], mode: str, as_of: Column) -> DataFrame:
+    """Merge one-row-per-key ``source`` into the tracked ``target`` by load mode.
+
+    ``source`` may lack some columns of the target: these keep their values in
+    matched rows and are NULL in inserted ones.
+    """
     mode = mode.upper()
     if mode not in MODES:
         raise ValueError(f"unknown load mode {mode}")
     plain = [c for c in target.columns if c not in TRACKING_COLUMNS]
-    source = source.select(*plain)
+    given = [c for c in plain if c in source.columns]
+    source = source.select(*given)
     as_of = as_of.cast("timestamp_ntz")
-    new_rows = stamp_new(source, as_of).select(*target.columns)
     if mode == "APPEND":
-        return target.unionByName(new_rows)
+        return target.unionByName(stamp_new(source, as_of), allowMissingColumns=True).select(*target.columns)
     if mode == "TYPE2":
-        return merge_scd2(target, source, keys, as_of, small=small, broadcast_rows=broadcast_rows)
+        return merge_scd2(target, source, keys, as_of)
     # With key columns only nothing can differ, so only new keys go in.
-    values = _value_columns(target, keys)
-    small = _is_small(source, small, broadcast_rows)
-    src = maybe_broadcast(_aliased_source(source), small)
-    joined = target.join(src, _join_cond(target, src, keys), "left")
+    values = [c for c in _value_columns(target, keys) if c in given]
+    keyed, unkeyed = _by_key(source, keys)
+    held, aside = _by_key(target, keys)
+    src = _aliased_source(keyed)
+    joined = held.join(src, _join_cond(held, src, keys), "left")
     hit = joined["_src_hit"].isNotNull()
     current = F.coalesce(joined["current_flag"], F.lit(False))
     diff = differs([joined[c] for c in values], [joined[_src(c)] for c in values])
@@ -164,33 +146,25 @@ def merge_tracked(
             cols.append(F.when(overwrite, joined[_src(c)]).otherwise(joined[c]).alias(c))
         else:
             cols.append(joined[c])
-    updated = joined.select(cols)
-    flags = _key_flags(target, src, keys, values)
-    inserts = stamp_new(_inserts(source, flags, keys, small, F.col("_any_row").isNull()), as_of)
-    return updated.unionByName(inserts.select(*target.columns))
-
-
-def merge_scd2(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    as_of: Column,
-    *,
-    small: bool | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+    new = keyed.join(held.select(*keys), list(keys), "left_anti").unionByName(unkeyed)
+    kept = joined.select(cols).unionByName(aside)
+    return kept.unionByName(stamp_new(new, as_of), allowMissingColumns=True).select(*target.columns)
+
+
+def merge_scd2(target: DataFrame, source: DataFrame, keys: Sequence[str], as_of: Column) -> DataFrame:
     """True Type 2 merge: close each changed current version and add the new one.
 
     Closed rows never change. A source key is added as current when it is
     NULL, has no current target row, or some current row of it differs.
     """
-    plain = [c for c in target.columns if c not in TRACKING_COLUMNS]
+    plain = [c for c in target.columns if c not in TRACKING_COLUMNS and c in source.columns]
     source = source.select(*plain)
     as_of = as_of.cast("timestamp_ntz")
-    values = _value_columns(target, keys)
-    small = _is_small(source, small, broadcast_rows)
-    src = maybe_broadcast(_aliased_source(source), small)
-    joined = target.join(src, _join_cond(target, src, keys), "left")
+    values = [c for c in _value_columns(target, keys) if c in plain]
+    keyed, unkeyed = _by_key(source, keys)
+    held, aside = _by_key(target, keys)
+    src = _aliased_source(keyed)
+    joined = held.join(src, _join_cond(held, src, keys), "left")
     hit = joined["_src_hit"].isNotNull()
     current = F.coalesce(joined["current_flag"], F.lit(False))
     close = hit & current & differs([joined[c] for c in values], [joined[_src(c)] for c in values])
@@ -202,8 +176,8 @@ def merge_scd2(
             cols.append(F.when(close, as_of).otherwise(joined[c]).alias(c))
         else:
             cols.append(joined[c])
-    updated = joined.select(cols)
-    flags = _key_flags(target, src, keys, values)
+    flags = _key_flags(held, src, keys, values)
     rule = F.coalesce(~F.col("_any_current") | F.col("_any_current_diff"), F.lit(True))
-    inserts = stamp_new(_inserts(source, flags, keys, small, rule), as_of)
-    return updated.unionByName(inserts.select(*target.columns))
+    new = keyed.join(flags, list(keys), "left").where(rule).select(*source.columns).unionByName(unkeyed)
+    kept = joined.select(cols).unionByName(aside)
+    return kept.unionByName(stamp_new(new, as_of), allowMissingColumns=True).select(*target.columns)

@@ -34,8 +34,6 @@ from feedhouse.functions.tracking import TRACKING_FIELDS, TRACKING_COLUMNS, stam
 from feedhouse.operators.dedup import one_row_per_key, survivor_order
 from feedhouse.operators.keys import next_id
 from feedhouse.operators.merge import merge_tracked
-from feedhouse.operators.sizing import DEFAULT_BROADCAST_ROWS
-from feedhouse.runtime import shared_scratch
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.feeds import LOAD_MODES, Feed
 from feedhouse.sources.landed import parse_feed, split_checked
@@ -81,9 +79,8 @@ class LoadOutcome:
 
 
 def run_tag(as_of: dt.datetime, feed_id: int, unit: str | None = None) -> str:
-    """Snapshot tag naming one feed's load in one run (and optionally one unit of it)."""
-    tag = f"run{as_of:%Y%m%dT%H%M%S%f}-feed{feed_id}"
-    return f"{tag}-{unit}" if unit else tag
+    """Snapshot tag naming one feed's load in one run, or one unit of its input whatever the run."""
+    return f"feed{feed_id}-{unit}" if unit else f"run{as_of:%Y%m%dT%H%M%S%f}-feed{feed_id}"
 
 
 def mapping_schema(feed: Feed) -> T.StructType:
@@ -161,7 +158,7 @@ def stage(spark: SparkSession, wh: Warehouse, feed: Feed, landed: DataFrame, tag
 
 
 def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
-              tag: str | None = None, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[int, int]:
+              tag: str | None = None) -> tuple[int, int]:
     """Load one feed by its mode; returns (source count, destination count) or raises LoadFailed."""
     mode = feed.load_mode
     if mode not in LOAD_MODES:
@@ -191,12 +188,9 @@ def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
     source = conform(accepted, target, extra=("landed_at", "path"))
     rest = [by_lower[c.name] for c in feed.columns if c.name in by_lower and by_lower[c.name] not in keys]
     survivors = one_row_per_key(source, keys, survivor_order(["landed_at"], rest, greatest=["path"]))
-    small = n_accepted <= broadcast_rows
-    if not small:
-        # A large source is read by several branches of the merge; keep its survivors once.
-        shared_scratch(spark)
-        survivors = survivors.checkpoint(eager=True)
-    merged = merge_tracked(target, survivors.drop("landed_at", "path"), keys, mode, stamp, small=small)
+    mapped = {c.name for c in feed.columns}
+    survivors = survivors.select(*(c for c in survivors.columns if c.lower() in mapped))
+    merged = merge_tracked(target, survivors, keys, mode, stamp)
     return n_accepted, wh.publish(feed.table, merged, tag=tag)
 
 
@@ -241,7 +235,7 @@ def attempt_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Fe
         source_count, destination_count, status, error = e.source_count, 0, "FAILED", str(e)
     except Exception as e:  # one feed's failure must not stop the others
         log.warning("feed %s failed: %s", feed.feed_id, e)
-        source_count, destination_count, status, error = 0, 0, "FAILED", str(e)[:1000]
+        source_count, destination_count, status, error = 0, 0, "FAILED", str(e)
     return started, dt.datetime.now(), source_count, destination_count, status, error
 
 

@@ -104,9 +104,12 @@ GROUP BY region_name, nation_name
 
 
 def approx_region_report(base: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """The report with mergeable HLL sketches in place of exact distinct counts."""
+    """The report with mergeable HLL sketches in place of exact distinct counts.
+
+    Names get a prefix, since sketches ignore empty text.
+    """
     return base.groupBy("region_name", "nation_name").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_name", lg_k)).alias("total_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "customer_name"), lg_k)).alias("total_customers"),
         F.hll_sketch_estimate(F.hll_sketch_agg("o_orderkey", lg_k)).alias("total_orders"),
         F.sum("o_totalprice").alias("total_revenue"),
         F.sum("total_quantity").alias("total_quantity"),

@@ -42,6 +42,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
+        self._registered: set[str] = set()
 
     # -- file system -------------------------------------------------------
     def _fs(self, path: str):
@@ -109,6 +110,10 @@ class Warehouse:
             return first
         return self.spark.read.schema(first.schema).parquet(*paths)
 
+    def read_first(self, name: str) -> DataFrame:
+        """The table as its first committed snapshot left it."""
+        return self.spark.read.parquet(self.snapshots(name)[0].path)
+
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
 
@@ -137,14 +142,18 @@ class Warehouse:
 
         The snapshot becomes visible only once its write has committed.
         """
-        return self._write(df, self._next_path(name, "full", tag))
+        rows = self._write(df, self._next_path(name, "full", tag))
+        self._refresh(name)
+        return rows
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> int:
         """Add the rows of ``df`` as an append snapshot, cast to the table's schema; returns rows added."""
         if self.exists(name):
             target = self.schema(name)
             df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
-        return self._write(df, self._next_path(name, "append", tag))
+        rows = self._write(df, self._next_path(name, "append", tag))
+        self._refresh(name)
+        return rows
 
     def compact(self, name: str, max_parts: int = 64) -> bool:
         """Rewrite a table read from many append snapshots as one full snapshot."""
@@ -162,11 +171,16 @@ class Warehouse:
 
     # -- views -------------------------------------------------------------
     def register(self, name: str) -> DataFrame:
-        """Expose the table's current snapshot as a temporary view of the same name."""
+        """Expose the table as a temporary view of the same name, which follows later snapshots."""
+        self._registered.add(name)
         df = self.read(name)
         df.createOrReplaceTempView(name)
         return df
 
+    def _refresh(self, name: str) -> None:
+        if name in self._registered:
+            self.register(name)
+
     def publish_view(self, name: str, sql: str) -> DataFrame:
         """Publish a live view; it re-reads the tables it names whenever it is queried."""
         self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")

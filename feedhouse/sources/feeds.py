@@ -45,7 +45,7 @@ def normalised_headers(headers: DataFrame) -> DataFrame:
                                 lambda k: F.lower(F.trim(k))), lambda k: k != "")
     return headers.withColumns(
         {
-            "load_mode": F.coalesce(F.upper(F.trim(F.col("load_type"))), F.lit("FULL")),
+            "load_mode": F.coalesce(F.upper(F.col("load_type")), F.lit("FULL")),
             "key_list": keys,
             "runs": F.coalesce(F.col("is_active"), F.lit(False)),
         }
@@ -68,7 +68,7 @@ class Feed:
     name: str | None
     source_path: str
     destination: str
-    stage: str
+    stage: str | None
     file_format: str
     load_mode: str
     keys: tuple[str, ...]
@@ -79,7 +79,7 @@ class Feed:
     @property
     def prefix(self) -> str:
         """Paths of this feed's files start with ``@<stage>/<source_path>``."""
-        return f"@{self.stage}/{self.source_path}"
+        return f"@{self.stage or ''}/{self.source_path}"
 
     @property
     def dialect(self) -> CsvDialect:
@@ -106,7 +106,7 @@ def load_feeds(headers: DataFrame, columns: DataFrame) -> list[Feed]:
     for h in normalised_headers(headers).orderBy("feed_id").collect():
         cols, error = _mapped_columns(mapping.get(h.feed_id, []))
         feeds.append(
-            Feed(h.feed_id, h.feed_name, h.source_path or "", h.destination or "", h.stage_name or "",
+            Feed(h.feed_id, h.feed_name, h.source_path or "", h.destination or "", h.stage_name,
                  h.file_format or "", h.load_mode, tuple(h.key_list), bool(h.runs), cols, error)
         )
     return feeds

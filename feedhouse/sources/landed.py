@@ -34,10 +34,19 @@ from feedhouse.sources.feeds import Feed, MappedColumn
 
 FILE_COLUMNS = ("file_id", "path", "landed_at")
 
-# Whole records: runs of ordinary characters and quoted stretches (which may
-# hold newlines), ending at a newline or the end of the text. An unclosed quote
-# runs to the end of the text.
-QUOTED_RECORD = r'(?=[\s\S])((?:[^"\n]++|"[^"]*+"|"[^"]*+\z)*+)(?:\n|\z)'
+
+
+def quoted_record(delimiter: str) -> str:
+    """A pattern for whole records whose fields may be quoted.
+
+    Quotes open only at the start of a field; a quoted field may hold newlines,
+    and an unclosed one runs to the end of the text.
+    """
+    d = re.escape(delimiter)
+    field = rf'(?:"(?:[^"]++|"")*+(?:"|\z)[^{d}\n]*+|(?!")[^{d}\n]*+)'
+    return rf"(?=[\s\S])({field}(?:{d}{field})*+)(?:\n|\z)"
+
+
 PLAIN_RECORD = r"(?=[\s\S])([^\n]*+)(?:\n|\z)"
 
 _GZIP_MAGIC = bytes([0x1F, 0x8B])
@@ -58,6 +67,10 @@ def gunzip(content: pd.Series) -> pd.Series:
     return content.map(one)
 
 
+# Kept in place by the optimizer, so that each file is decompressed once.
+gunzip = gunzip.asNondeterministic()
+
+
 def list_stage_files(spark: SparkSession, uri: str, stage_name: str) -> DataFrame:
     """A landed-file listing of every file under ``uri``, shaped like the landed table.
 
@@ -87,10 +100,11 @@ def feed_files(landed: DataFrame, feed: Feed) -> DataFrame:
 
 
 def decoded(files: DataFrame) -> DataFrame:
-    """Files with ``text`` (decompressed, UTF-8) and ``file_rejected``.
+    """Files with ``text`` (decompressed, UTF-8), ``damaged`` and ``file_rejected``.
 
     A ``.gz`` path is gunzipped; gzip bytes under any other name, or a ``.gz``
-    path that does not decompress, reject the file whole.
+    path that does not decompress, reject the file whole. Bytes that are not
+    UTF-8 read as U+FFFD and mark the file ``damaged``.
     """
     gz_name = F.lower(F.col("path")).endswith(".gz")
     magic = F.substring(F.col("content"), 1, 2) == F.lit(_GZIP_MAGIC)
@@ -100,16 +114,18 @@ def decoded(files: DataFrame) -> DataFrame:
         "_bytes", F.when(F.coalesce(magic, F.lit(False)), F.lit(None).cast(T.BinaryType())).otherwise(F.col("content"))
     )
     both = zipped.unionByName(plain)
+    text = F.coalesce(F.col("_bytes").cast("string"), F.lit(""))
     return both.select(
         *keep,
         F.col("_bytes").isNull().alias("file_rejected"),
-        F.coalesce(F.decode(F.col("_bytes"), "UTF-8"), F.lit("")).alias("text"),
+        (~F.is_valid_utf8(text)).alias("damaged"),
+        F.make_valid_utf8(text).alias("text"),
     )
 
 
 def records(files: DataFrame, dialect: CsvDialect) -> DataFrame:
     """One row per record: the file columns, ``record_no`` (1-based, after the header) and ``record``."""
-    pattern = QUOTED_RECORD if dialect.quoted else PLAIN_RECORD
+    pattern = quoted_record(dialect.delimiter) if dialect.quoted else PLAIN_RECORD
     keep = [c for c in files.columns if c not in ("text", "file_rejected")]
     exploded = files.where(~F.col("file_rejected")).select(
         *keep, F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(pattern), F.lit(1))).alias("_pos", "record")
@@ -184,7 +200,10 @@ def bind(recs: DataFrame, dialect: CsvDialect, columns: Sequence[MappedColumn],
     vals, well_formed = fields(F.col("record"), dialect)
     staged = recs.withColumns({"_fields": vals, "_well_formed": well_formed})
     count_ok = F.size("_fields") == F.lit(len(columns)) if check_count else F.lit(True)
-    return check_fields(staged, columns, count_ok)
+    unreadable = F.col("damaged") & F.contains("record", F.lit("\ufffd"))
+    checked = check_fields(staged, columns, count_ok)
+    reason = F.when(unreadable, F.lit("not UTF-8")).otherwise(F.col("_reason"))
+    return checked.withColumn("_reason", reason).withColumn("_ok", F.col("_reason").isNull())
 
 
 def parse_feed(landed: DataFrame, feed: Feed, check_count: bool = True) -> Parsed:

@@ -1,87 +1,86 @@
 """Keeping customer history current from a stream of change batches.
 
-Change rows are read as a stream. Every micro-batch is first added to a
-pending table under a tag naming the micro-batch, so a replayed micro-batch
-adds nothing twice. A change batch is one unit, applied through the Type 2
-merge once all its rows have arrived: when a later batch id has been seen, or
-when the stream has drained its input. Units apply in ascending batch id, each
-with ``as_of`` equal to its latest ``extracted_at``, and each publishes the
-history table under a tag naming the batch; a unit already published is
-skipped. Late rows are never dropped: a row belongs to its batch id whatever
-its time.
+Change rows are read as a stream. Every micro-batch is first added to a change
+log under a tag naming the micro-batch, so a replayed micro-batch adds nothing
+twice. A change batch is one unit, applied through the Type 2 merge when a
+later batch id has been seen, or when the stream has drained its input. Units
+apply in ascending batch id, each with ``as_of`` equal to its latest
+``extracted_at``, and each publishes the history table under a tag naming the
+batch and how many rows of the log the history holds. Where an applied batch
+has gained rows since, that number no longer fits: the history up to there is
+then rebuilt from its first snapshot and the log, so late rows are never lost.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse.functions.tracking import ts_literal
-from feedhouse.operators.merge import merge_scd2
-from feedhouse.operators.sizing import DEFAULT_BROADCAST_ROWS
 from feedhouse.operators.history import unit_survivors
-from feedhouse.plans.batches import CUSTOMER_KEYS, batch_order
+from feedhouse.operators.merge import merge_scd2
+from feedhouse.plans.batches import CUSTOMER_KEYS, batch_order, replay_batches
 from feedhouse.plans.models import CUSTOMER_COLUMNS
 from feedhouse.runtime import shared_scratch
 from feedhouse.sinks.warehouse import Warehouse
 
-PENDING = "customer_batches_pending"
+CHANGES = "customer_changes"
+UNIT_TAG = re.compile(r"batch(\d+)-rows(\d+)")
 
 
-def _unit_tag(batch_id: int) -> str:
-    return f"batch{batch_id:010d}"
+def _unit_tag(batch_id: int, rows: int) -> str:
+    return f"batch{batch_id:010d}-rows{rows}"
 
 
 def applied_batches(wh: Warehouse, history: str) -> set[int]:
-    return {int(t[5:]) for t in wh.tags(history) if t.startswith("batch")}
+    return {int(m[1]) for m in map(UNIT_TAG.fullmatch, wh.tags(history)) if m}
 
 
 def apply_ready(wh: Warehouse, history: str, drained: bool) -> list[int]:
-    """Apply every complete pending batch in ascending order; returns the batches applied."""
-    if not wh.exists(PENDING):
+    """Apply every complete batch of the log in ascending order; returns the batches applied."""
+    if not wh.exists(CHANGES):
         return []
-    pending = wh.read(PENDING)
-    done = applied_batches(wh, history)
-    # One row per pending batch: its as_of and its size, which bounds the merge source.
-    stats = {r.batch_id: (r.as_of, r.rows) for r in pending.groupBy("batch_id").agg(
-        F.max("extracted_at").alias("as_of"), F.count(F.lit(1)).alias("rows")).collect()}
-    seen = sorted(stats)
-    if not seen:
-        return []
-    ready = [b for b in seen if b not in done and (drained or b < seen[-1])]
+    changes = wh.read(CHANGES)
+    units = changes.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(
+        F.max("extracted_at").alias("as_of"), F.count(F.lit(1)).alias("rows")).orderBy("batch_id").collect()
+    tags = [m for m in (UNIT_TAG.fullmatch(s.tag or "") for s in wh.snapshots(history)) if m]
+    last, held = (int(tags[-1][1]), int(tags[-1][2])) if tags else (None, 0)
+    old = [u for u in units if last is not None and u.batch_id <= last]
+    rows = sum(u.rows for u in old)
+    if rows != held:
+        rebuilt = replay_batches(wh.read_first(history), changes.where(F.col("batch_id") <= last))
+        wh.publish(history, rebuilt, tag=_unit_tag(last, rows))
+    ready = [u for u in units if (last is None or u.batch_id > last) and (drained or u.batch_id < units[-1].batch_id)]
     if ready:
         # Choose every ready batch's survivors in one pass, kept in the shared checkpoint folder.
         shared_scratch(wh.spark)
-        survivors = unit_survivors(pending.where(F.col("batch_id").isin(ready)), "batch_id", CUSTOMER_KEYS,
-                                   batch_order()).checkpoint(eager=True)
-    for b in ready:
-        as_of, rows = stats[b]
-        source = survivors.where(F.col("batch_id") == b).select(*CUSTOMER_COLUMNS)
-        merged = merge_scd2(wh.read(history), source, CUSTOMER_KEYS, ts_literal(as_of),
-                            small=rows <= DEFAULT_BROADCAST_ROWS)
-        wh.publish(history, merged, tag=_unit_tag(b))
-    if ready:
-        # Keep only rows of batches not yet applied, so the pending table stays small.
-        left = wh.read(PENDING).where(~F.col("batch_id").isin(sorted(applied_batches(wh, history))))
-        wh.publish(PENDING, left, tag=f"compact{ready[-1]:010d}")
-    return ready
+        new = changes.where(F.col("batch_id").isin([u.batch_id for u in ready]))
+        survivors = unit_survivors(new, "batch_id", CUSTOMER_KEYS, batch_order()).checkpoint(eager=True)
+    for u in ready:
+        rows += u.rows
+        source = survivors.where(F.col("batch_id") == u.batch_id).select(*CUSTOMER_COLUMNS)
+        wh.publish(history, merge_scd2(wh.read(history), source, CUSTOMER_KEYS, ts_literal(u.as_of)),
+                   tag=_unit_tag(u.batch_id, rows))
+    return [u.batch_id for u in ready]
 
 
-def add_pending(wh: Warehouse, batch: DataFrame, epoch_id: int) -> None:
+def log_changes(wh: Warehouse, batch: DataFrame, epoch_id: int) -> None:
     tag = f"epoch{epoch_id:010d}"
-    if tag not in wh.tags(PENDING):
-        wh.append(PENDING, batch, tag=tag)
+    if tag not in wh.tags(CHANGES):
+        wh.append(CHANGES, batch, tag=tag)
 
 
 def start_batch_stream(spark: SparkSession, wh: Warehouse, changes: DataFrame, history: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start the stream of change batches into the history table (which must already exist)."""
-    if not wh.exists(PENDING):
-        wh.create_if_absent(PENDING, changes.schema)
+    if not wh.exists(CHANGES):
+        wh.create_if_absent(CHANGES, changes.schema)
 
     def each(df: DataFrame, epoch_id: int) -> None:
-        add_pending(wh, df, epoch_id)
+        log_changes(wh, df, epoch_id)
         apply_ready(wh, history, drained=False)
 
     writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

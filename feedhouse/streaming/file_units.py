@@ -24,8 +24,8 @@ from feedhouse.sources.landed import feed_files
 
 
 def unit_name(path: str) -> str:
-    """A short stable name for the unit of one landed file."""
-    return "file" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+    """A stable name for the unit of one landed file."""
+    return "file" + hashlib.sha256(path.encode("utf-8")).hexdigest()
 
 
 def apply_files(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed: Feed) -> list[str]:

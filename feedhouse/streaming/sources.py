@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a Parquet table given as a folder or as a single file.
 
-    A single file is matched by a glob on its own name, since the file source
+    A single file is matched by a pattern that only its own name fits, since the file source
     wants a folder or a pattern. New files under the table are picked up once.
     """
     schema = spark.read.parquet(path).schema
@@ -18,4 +18,4 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path if is_dir else path.rstrip("/") + "*")
+    return reader.parquet(path if is_dir else f"{path[:-1]}[{path[-1]}]")

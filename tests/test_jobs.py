@@ -119,11 +119,24 @@ def test_ingest_resumes_after_a_stop(spark, sf0001):
     assert sorted(r.log_id for r in rows.values()) == list(range(1, len(rows) + 1))
 
 
-def test_large_source_path_gives_the_same_load(spark, sf0001):
+def test_a_load_without_broadcast_joins_is_the_same(spark, sf0001):
     headers, columns, landed = jobs._control(spark, sf0001)
     feed = next(f for f in load_feeds(headers, columns) if f.feed_id == 1)
     as_of = jobs.default_as_of(landed)
     small, large = jobs.new_warehouse(spark, sf0001, "small"), jobs.new_warehouse(spark, sf0001, "large")
     ingest.load_feed(spark, small, landed, feed, as_of)
-    ingest.load_feed(spark, large, landed, feed, as_of, broadcast_rows=0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ingest.load_feed(spark, large, landed, feed, as_of)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert _rows(small.read(feed.table)) == _rows(large.read(feed.table))
+
+
+def test_report_view_follows_its_base(spark, sf0001):
+    wh = jobs.new_warehouse(spark, sf0001, "live-view")
+    raw = jobs._region_inputs(spark, sf0001)
+    assert jobs.publish_region_report(wh, raw).count() > 0
+    wh.publish("region_analytics_base", wh.read("region_analytics_base").limit(0))
+    assert spark.table("region_analytics_report").count() == 0

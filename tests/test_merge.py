@@ -44,11 +44,33 @@ def frames(spark):
 
 
 @pytest.mark.parametrize("mode", sorted(EXPECTED))
-@pytest.mark.parametrize("small", [True, False])
-def test_matrix(frames, mode, small):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_matrix(spark, frames, mode, broadcast_bytes):
     target, source = frames
-    out = merge_tracked(target, source, ["id"], mode, ts_literal(N), small=small)
-    assert Counter(tuple(r) for r in out.collect()) == Counter(EXPECTED[mode])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        out = merge_tracked(target, source, ["id"], mode, ts_literal(N)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert Counter(tuple(r) for r in out) == Counter(EXPECTED[mode])
+
+
+def test_columns_the_source_lacks_are_left_alone(spark):
+    target = spark.createDataFrame([(1, "a", "x", True, None, None)], "id bigint, v string, w string, current_flag boolean, "
+                                   "start_date timestamp_ntz, end_date timestamp_ntz")
+    source = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    for mode in ("FULL", "INCREMENTAL", "TYPE2"):
+        rows = {tuple(r)[:4] for r in merge_tracked(target, source, ["id"], mode, ts_literal(N)).collect()}
+        assert rows == {(1, "a", "x", True), (2, "b", None, True)}, mode
+
+
+def test_strict_upsert_refuses_repeated_source_rows(spark):
+    target = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    source = spark.createDataFrame([(1, "b"), (1, "b")], "id bigint, v string")
+    assert [tuple(r) for r in upsert(target, source, ["id"]).collect() if r.v == "b"][0] == (1, "b")
+    with pytest.raises(MergeConflict):
+        upsert(target, source, ["id"], collapse_repeats=False)
 
 
 def test_append_adds_every_row(frames):

@@ -47,6 +47,35 @@ def test_change_batch_stream_resumes(spark, sf0001):
     assert _rows(again) == _rows(got)
 
 
+def test_rows_that_arrive_after_their_batch_are_not_lost(spark, sf0001):
+    initial = read_table(spark, sf0001, "raw_customers")
+    changes = read_table(spark, sf0001, "customer_batches").where("batch_id <= 4")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    late = F.col("batch_id").isin(1, 3) & (F.pmod(F.xxhash64("c_custkey", "c_address"), F.lit(2)) == 0)
+    wh = Warehouse(spark, f"{work}/wh")
+    wh.publish("history", initial, tag="initial")
+    for n, part in enumerate([changes.where(~F.coalesce(late, F.lit(False))), changes.where(late)]):
+        assert part.count() > 0
+        part.write.parquet(f"{work}/inbox/part={n}")
+        got = batch_units.run_until_drained(spark, wh, stream_table(spark, f"{work}/inbox"), "history", f"{work}/checkpoint")
+    assert _rows(got) == _rows(batches.replay_batches(initial, changes))
+
+
+def test_single_file_stream_reads_only_that_file(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written = spark.range(3).coalesce(1)
+    written.write.parquet(f"{work}/source")
+    import glob
+    import shutil
+
+    [file] = glob.glob(f"{work}/source/part-*")
+    for name in ("t.parquet", "t.parquet.old"):
+        shutil.copy(file, f"{work}/{name}")
+    query = stream_table(spark, f"{work}/t.parquet").writeStream.format("memory").queryName("one_file").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("one_file").count() == 3
+
+
 def test_file_stream_resumes_and_applies_each_file_once(spark, sf01):
     from feedhouse import jobs
     from feedhouse.sources.feeds import feed_by_id
