@@ -20,6 +20,20 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 1
 
 
+#: Stands between words that are tokenized in one call; a character that hardly occurs in text and is one token.
+MARK = "\x01"
+
+
+def ids_of_words(tokenizer, words: list[str]) -> dict[str, bytes]:
+    """Token ids of each word. One call for many words joined by ``MARK`` costs a third of a call for each."""
+    plain = [word for word in words if MARK not in word]
+    joined, mark, *others = (np.array(found.ids, "<u4") for found in tokenizer.encode_batch_fast(
+        [f" {MARK} ".join(plain), MARK, *(word for word in words if MARK in word)], add_special_tokens=False))
+    ends = np.flatnonzero(joined == mark[0])
+    parts = [joined[a:b].tobytes() for a, b in zip([0, *(ends + 1)], [*ends, len(joined)], strict=True)]
+    return dict(zip(plain, parts, strict=False)) | dict(zip((word for word in words if MARK in word), map(np.ndarray.tobytes, others), strict=True))
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_TEXT, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize whole documents, end each with ``end_id``, and cut those over ``capacity`` tokens into pieces.
 
@@ -38,9 +52,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_TEXT
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = (text.as_py() or "").replace("\n", " ").split(" ")
-                new = list({w for w in words if w not in known})
-                for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
+                if new := [w for w in set(words) if w not in known]:
+                    known.update(ids_of_words(tokenizer, new))
                 ids = b"".join([known[w] for w in words]) + end
                 rows += [(doc_id, at // step, at // 4, min(step, len(ids) - at) // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
                 if len(known) > REMEMBERED_WORDS:

@@ -18,7 +18,7 @@ from feedhouse.llm.packing import pack_documents, plan_slots, token_pieces
 from feedhouse.llm.token_counts import SPACE, PieceCounter, count_tokens, ranked_vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, copy string"
-ODD_TEXTS = [None, "", " ", "  a  b ", "x" * 5000, "tab\tand\nline", "1234 !!", "é\u00a0\u2028漢字 😀", "▁▁ mark"]
+ODD_TEXTS = [None, "", " ", "  a  b ", "x" * 5000, "tab\tand\nline", "1234 !!", "é\u00a0\u2028漢字 😀", "▁▁ mark", "a\x01b \x01 c"]
 
 
 def invented(rng, parts, n):
