@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from feedhouse.llm.buffers import written
 
 SEQUENCE_TOKENS = 4096
-#: Words whose token ids a task remembers.
-REMEMBERED_WORDS = 400_000
+#: Words whose token ids a process remembers; the first ones it meets are mostly the frequent ones.
+REMEMBERED_WORDS = 600_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 1
 
@@ -34,6 +35,14 @@ def ids_of_words(tokenizer, words: list[str]) -> dict[str, bytes]:
     return dict(zip(plain, parts, strict=False)) | dict(zip((word for word in words if MARK in word), map(np.ndarray.tobytes, others), strict=True))
 
 
+@lru_cache(maxsize=1)
+def remembered(tokenizer_json: str) -> tuple:
+    """A tokenizer and the words that this process knows already, kept from task to task."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json), {"": b""}
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_TEXT, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize whole documents, end each with ``end_id``, and cut those over ``capacity`` tokens into pieces.
 
@@ -43,21 +52,18 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_TEXT
     text is one piece holding only ``end_id``. Repeated rows give repeated pieces. Other columns are not read.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        known: dict[str, bytes] = {"": b""}
+        tokenizer, known = remembered(tokenizer_json)
         end, step = np.uint32(end_id).tobytes(), 4 * capacity
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = (text.as_py() or "").replace("\n", " ").split(" ")
-                if new := [w for w in set(words) if w not in known]:
-                    known.update(ids_of_words(tokenizer, new))
-                ids = b"".join([known[w] for w in words]) + end
+                new = [w for w in set(words) if w not in known]
+                found = ids_of_words(tokenizer, new) if new else {}
+                if len(known) < REMEMBERED_WORDS:
+                    known.update(found)
+                ids = b"".join([known[w] if w in known else found[w] for w in words]) + end
                 rows += [(doc_id, at // step, at // 4, min(step, len(ids) - at) // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
-                if len(known) > REMEMBERED_WORDS:
-                    known = {"": b""}
                 if len(rows) >= 1000:
                     yield to_batch(rows)
                     rows = []
