@@ -144,11 +144,6 @@ def _too_long(bounds: dict[str, int]):
     return cond
 
 
-def length_violations(df: DataFrame, bounds: dict[str, int]) -> DataFrame:
-    """Rows holding a value longer than its column's declared bound."""
-    return df.where(_too_long(bounds))
-
-
 def enforce_lengths(df: DataFrame, bounds: dict[str, int]) -> DataFrame:
     """The rows unchanged, but any job computing them fails on a value longer than its declared bound.
 

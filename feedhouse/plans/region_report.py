@@ -34,16 +34,6 @@ BASE_COLUMNS = (
     "o_totalprice",
 )
 
-REPORT_COLUMNS = (
-    "region_name",
-    "nation_name",
-    "total_customers",
-    "total_orders",
-    "total_revenue",
-    "total_quantity",
-    "total_extendedprice",
-)
-
 # Sketch size for approximate distinct counts: 2^14 registers, about 0.8%
 # relative standard error, and exact counting while a group holds few values.
 HLL_LG_K = 14

@@ -18,8 +18,6 @@ RAW_TABLES = (
     "raw_lineitems",
 )
 
-CONTROL_TABLES = ("feed_headers", "feed_columns")
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
