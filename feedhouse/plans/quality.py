@@ -42,58 +42,53 @@ def relation_name(child: str, col: str, parent: str, pcol: str) -> str:
 
 
 def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per relation: current child rows, NULL references, orphan rows and distinct orphan keys."""
-    parts = []
-    for child, col, parent, pcol in RELATIONS:
-        c = tables[child].where(F.col("current_flag")).select(F.col(col).alias("_ref"))
-        p = tables[parent].where(F.col("current_flag") & F.col(pcol).isNotNull()).select(
-            F.col(pcol).alias("_ref")).distinct().withColumn("_found", F.lit(True))
-        j = c.join(p, "_ref", "left")
-        orphan = F.col("_ref").isNotNull() & F.col("_found").isNull()
-        parts.append(
-            j.agg(
-                F.count(F.lit(1)).alias("child_rows"),
-                F.count(F.when(F.col("_ref").isNull(), 1)).alias("null_refs"),
-                F.count(F.when(orphan, 1)).alias("orphan_rows"),
-                F.countDistinct(F.when(orphan, F.col("_ref"))).alias("orphan_keys"),
-            ).select(F.lit(relation_name(child, col, parent, pcol)).alias("relation"), "*")
-        )
-    return reduce(DataFrame.unionByName, parts)
+    """Per relation: current child rows, NULL references, orphan rows and distinct orphan keys.
+
+    Each table is read once as a child and once as a parent. Child rows are counted per reference before the join, so
+    a reference that many rows share, NULL included, is one row there.
+    """
+    references = []
+    for child in dict.fromkeys(relation[0] for relation in RELATIONS):
+        refs = [F.struct(F.lit(relation_name(*r)).alias("relation"), F.lit(r[2]).alias("parent"), F.col(r[1]).cast("long").alias("ref"))
+                for r in RELATIONS if r[0] == child]
+        references.append(tables[child].where("current_flag").select(F.inline(F.array(*refs))))
+    counted = reduce(DataFrame.unionByName, references).groupBy("relation", "parent", "ref").agg(F.count(F.lit(1)).alias("n"))
+    known = reduce(DataFrame.unionByName, [
+        tables[parent].where(F.col("current_flag") & F.col(key).isNotNull()).select(F.lit(parent).alias("parent"), F.col(key).cast("long").alias("ref"))
+        for parent, key in dict.fromkeys(relation[2:] for relation in RELATIONS)]).distinct().withColumn("found", F.lit(True))
+    orphan = F.col("ref").isNotNull() & F.col("found").isNull()
+    measured = counted.join(known, ["parent", "ref"], "left").groupBy("relation").agg(
+        F.sum("n").alias("child_rows"),
+        F.sum(F.when(F.col("ref").isNull(), F.col("n"))).alias("null_refs"),
+        F.sum(F.when(orphan, F.col("n"))).alias("orphan_rows"),
+        F.count(F.when(orphan, 1)).alias("orphan_keys"),
+    )
+    names = counted.sparkSession.createDataFrame([(relation_name(*r),) for r in RELATIONS], "relation string")
+    return names.join(measured, "relation", "left").na.fill(0)
 
 
 def raw_key_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table: rows, current rows, NULL-key rows, distinct keys, multi-current keys, repeats.
 
-    Each measure comes from its own aggregate, tagged with the table name; the
-    tagged rows are unioned and folded into one row per table.
+    Equal rows are counted first, then rows per key, so each table is read once.
     """
-    metrics = ("total_rows", "current_rows", "null_key_rows", "distinct_keys", "multi_current_keys",
-               "_distinct_rows")
-
-    def tagged(df: DataFrame, name: str) -> DataFrame:
-        return df.select(
-            F.lit(name).alias("table_name"),
-            *[(F.col(m) if m in df.columns else F.lit(None)).cast(T.LongType()).alias(m) for m in metrics],
-        )
-
     parts = []
     for name, keys in RAW_KEYS.items():
-        t = tables[name]
-        present = all_keys_present(keys)
-        parts.append(tagged(t.agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count(F.when(F.col("current_flag"), 1)).alias("current_rows"),
-            F.count(F.when(~present, 1)).alias("null_key_rows"),
-            F.countDistinct(*keys).alias("distinct_keys"),
-        ), name))
-        multi = t.where(present & F.col("current_flag")).groupBy(*keys).count().where("count > 1")
-        parts.append(tagged(multi.agg(F.count(F.lit(1)).alias("multi_current_keys")), name))
-        parts.append(tagged(t.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows")), name))
-    folded = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(*[F.max(m).alias(m) for m in metrics])
-    return folded.select(
-        "table_name", "total_rows", "current_rows", "null_key_rows", "distinct_keys", "multi_current_keys",
-        (F.col("total_rows") - F.col("_distinct_rows")).alias("repeated_rows"),
-    )
+        table, present = tables[name], all_keys_present(keys)
+        per_key = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy(*keys).agg(
+            F.sum("_n").alias("_rows"),
+            F.sum(F.when(F.col("current_flag"), F.col("_n")).otherwise(0)).alias("_current"),
+            F.sum(F.col("_n") - 1).alias("_repeats"),
+        )
+        parts.append(per_key.agg(
+            F.sum("_rows").alias("total_rows"),
+            F.sum("_current").alias("current_rows"),
+            F.sum(F.when(~present, F.col("_rows"))).alias("null_key_rows"),
+            F.count(F.when(present, 1)).alias("distinct_keys"),
+            F.count(F.when(present & (F.col("_current") > 1), 1)).alias("multi_current_keys"),
+            F.sum("_repeats").alias("repeated_rows"),
+        ).na.fill(0).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def top_suppliers_by_revenue(raw_lineitems: DataFrame, raw_suppliers: DataFrame, k: int = 10) -> DataFrame:
@@ -105,14 +100,13 @@ def top_suppliers_by_revenue(raw_lineitems: DataFrame, raw_suppliers: DataFrame,
     )
     ranking = [F.col("total_extendedprice").desc_nulls_last(), F.col("l_suppkey").asc()]
     top = totals.orderBy(*ranking).limit(k)
-    wanted = F.broadcast(top.select(F.col("l_suppkey").alias("s_suppkey")))
-    names = (
-        raw_suppliers.where(F.col("current_flag")).join(wanted, "s_suppkey", "left_semi")
-        .groupBy("s_suppkey")
+    suppliers = raw_suppliers.where("current_flag").select("s_suppkey", "s_name", "s_nationkey")
+    named = (
+        top.join(suppliers, top.l_suppkey == suppliers.s_suppkey, "left")
+        .groupBy("l_suppkey", "total_extendedprice", "line_count")
         .agg(F.min(F.struct(F.col("s_name").isNull().alias("_no_name"), "s_name", "s_nationkey")).alias("_s"))
     )
-    j = top.join(names, top.l_suppkey == names.s_suppkey, "left")
-    return j.select(
+    return named.select(
         F.row_number().over(Window.orderBy(*ranking)).cast(T.IntegerType()).alias("rank"),
         "l_suppkey",
         F.col("_s.s_name").alias("s_name"),
