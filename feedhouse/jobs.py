@@ -2,7 +2,9 @@
 
 A job reads ``<root>/<table>.parquet``, runs one model, merge or load, writes
 what it must into a fresh warehouse folder under the session's shared scratch
-space (``spark.checkpoint.dir``), and returns its result as a DataFrame.
+space (``spark.checkpoint.dir``), and returns its result as a DataFrame. Loads,
+ingestion, the refresh and the streams take a ``warehouse`` location instead, to
+build up tables there from call to call and to resume after a stop.
 """
 
 from __future__ import annotations
@@ -34,9 +36,9 @@ log = logging.getLogger(__name__)
 DEFAULT_AT = "2025-06-01 00:00:00"
 
 
-def new_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
-    """A fresh warehouse whose raw tables start from the input tables, read in place."""
-    return Warehouse(spark, new_run_folder(spark, label), seeds=raw_seeds(root))
+def new_warehouse(spark: SparkSession, root: str, label: str, location: str | None = None) -> Warehouse:
+    """The warehouse at ``location``, or a fresh one; its raw tables start from the input tables, read in place."""
+    return Warehouse(spark, location or new_run_folder(spark, label), seeds=raw_seeds(root))
 
 
 def _raw(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -317,39 +319,40 @@ def parse_landed_file(spark: SparkSession, root: str, feed_id: int = 1) -> DataF
     return parsed.accepted.select("path", *[c.name for c in feed.columns])
 
 
-def _load(spark: SparkSession, root: str, feed_id: int, as_of, label: str) -> DataFrame:
+def _load(spark: SparkSession, root: str, feed_id: int, as_of, label: str, warehouse: str | None) -> DataFrame:
     feed, landed = _feed(spark, root, feed_id)
     as_of = default_as_of(landed) if as_of is None else as_of
-    wh = new_warehouse(spark, root, label)
-    ingest.run_feed(spark, wh, landed, feed, as_of)
+    wh = new_warehouse(spark, root, label, warehouse)
+    published = ingest.run_tag(as_of, feed.feed_id) in wh.tags(feed.table)
+    (ingest.apply_once if published else ingest.run_feed)(spark, wh, landed, feed, as_of)
     return wh.read(feed.table) if wh.exists(feed.table) else spark.createDataFrame([], ingest.mapping_schema(feed))
 
 
-def load_full(spark: SparkSession, root: str, feed_id: int = 1, as_of=None) -> DataFrame:
+def load_full(spark: SparkSession, root: str, feed_id: int = 1, as_of=None, warehouse: str | None = None) -> DataFrame:
     """FULL load of one feed (customers by default); returns the destination afterwards."""
-    return _load(spark, root, feed_id, as_of, "load-full")
+    return _load(spark, root, feed_id, as_of, "load-full", warehouse)
 
 
-def load_incremental(spark: SparkSession, root: str, feed_id: int = 2, as_of=None) -> DataFrame:
+def load_incremental(spark: SparkSession, root: str, feed_id: int = 2, as_of=None, warehouse: str | None = None) -> DataFrame:
     """INCREMENTAL load of one feed (orders by default); returns the destination afterwards."""
-    return _load(spark, root, feed_id, as_of, "load-incremental")
+    return _load(spark, root, feed_id, as_of, "load-incremental", warehouse)
 
 
-def load_bulk(spark: SparkSession, root: str, feed_id: int = 3, as_of=None) -> DataFrame:
+def load_bulk(spark: SparkSession, root: str, feed_id: int = 3, as_of=None, warehouse: str | None = None) -> DataFrame:
     """BULK load of one feed (line items by default); returns the destination afterwards."""
-    return _load(spark, root, feed_id, as_of, "load-bulk")
+    return _load(spark, root, feed_id, as_of, "load-bulk", warehouse)
 
 
-def load_append(spark: SparkSession, root: str, feed_id: int = 16, as_of=None) -> DataFrame:
+def load_append(spark: SparkSession, root: str, feed_id: int = 16, as_of=None, warehouse: str | None = None) -> DataFrame:
     """APPEND load of one feed (orders by date by default); returns the destination afterwards."""
-    return _load(spark, root, feed_id, as_of, "load-append")
+    return _load(spark, root, feed_id, as_of, "load-append", warehouse)
 
 
-def ingest_active_feeds(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def ingest_active_feeds(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Run every active feed by its mode and return the audit rows of the run."""
     headers, columns, landed = _control(spark, root)
     as_of = default_as_of(landed) if as_of is None else as_of
-    wh = new_warehouse(spark, root, "ingest")
+    wh = new_warehouse(spark, root, "ingest", warehouse)
     return ingest.ingest_feeds(spark, wh, landed, load_feeds(headers, columns), as_of)
 
 
@@ -384,11 +387,11 @@ def refresh_models(wh: Warehouse) -> dict[str, str]:
     return status
 
 
-def warehouse_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Ingest all active feeds, rebuild every model, and publish the regional report."""
     headers, columns, landed = _control(spark, root)
     as_of = default_as_of(landed) if as_of is None else as_of
-    wh = new_warehouse(spark, root, "refresh")
+    wh = new_warehouse(spark, root, "refresh", warehouse)
     ingest.ingest_feeds(spark, wh, landed, load_feeds(headers, columns), as_of)
     refresh_models(wh)
     return publish_region_report(wh, [wh.read(t) for t in ("raw_regions", "raw_nations", "raw_customers",
@@ -407,25 +410,26 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- streams ---------------------------------------------------------------------
-def stream_ingest(spark: SparkSession, root: str, feed_id: int = 1) -> DataFrame:
+def stream_ingest(spark: SparkSession, root: str, feed_id: int = 1, warehouse: str | None = None) -> DataFrame:
     """Stream landed files into one feed's destination, one file per unit, exactly once."""
     headers, columns, _ = _control(spark, root)
     feed = feed_by_id(headers, columns, feed_id)
-    wh = new_warehouse(spark, root, f"stream-feed{feed_id}")
+    wh = new_warehouse(spark, root, f"stream-feed{feed_id}", warehouse)
     landed = stream_table(spark, table_path(root, "landed_files"))
-    query = file_units.start_file_stream(spark, wh, landed, feed, f"{wh.root}/_checkpoints/files")
+    query = file_units.start_file_stream(spark, wh, landed, feed, f"{wh.root}/_checkpoints/feed{feed_id}")
     query.awaitTermination()
     return wh.read(feed.table) if wh.exists(feed.table) else spark.createDataFrame([], ingest.mapping_schema(feed))
 
 
-def stream_append_order_status(spark: SparkSession, root: str, feed_id: int = 9) -> DataFrame:
+def stream_append_order_status(spark: SparkSession, root: str, feed_id: int = 9, warehouse: str | None = None) -> DataFrame:
     """Stream the order-status APPEND feed: each landed file appended whole or not at all."""
-    return stream_ingest(spark, root, feed_id)
+    return stream_ingest(spark, root, feed_id, warehouse)
 
 
-def stream_scd2_customers(spark: SparkSession, root: str) -> DataFrame:
+def stream_scd2_customers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Stream change batches into the customer history through the Type 2 merge."""
-    wh = new_warehouse(spark, root, "stream-history")
-    wh.publish("customer_history", read_table(spark, root, "raw_customers"), tag="initial")
+    wh = new_warehouse(spark, root, "stream-history", warehouse)
+    if not wh.exists("customer_history"):
+        wh.publish("customer_history", read_table(spark, root, "raw_customers"), tag="initial")
     changes = stream_table(spark, table_path(root, "customer_batches"))
     return batch_units.run_until_drained(spark, wh, changes, "customer_history", f"{wh.root}/_checkpoints/batches")

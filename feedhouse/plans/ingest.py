@@ -9,7 +9,8 @@ A load of one feed:
 3. keeps one row per key (latest ``landed_at``, then greatest path, then the
    smallest remaining values in mapping order, NULLs first);
 4. merges into the destination by the feed's mode and publishes one finished
-   snapshot (APPEND adds an append snapshot instead of rewriting);
+   snapshot (APPEND adds an append snapshot instead of rewriting, and takes
+   each file once by path, whatever the run);
 5. appends one audit row with counts, status and error.
 
 INCREMENTAL and BULK fail when no record is accepted; APPEND fails, writing
@@ -132,10 +133,26 @@ def staging_folder(wh: Warehouse, feed: Feed, tag: str) -> str:
     return f"{wh.root}/_staging/{feed.table}/{tag}"
 
 
-def staged_accepted_count(wh: Warehouse, feed: Feed, tag: str) -> int:
-    """Accepted records of a committed staging attempt of this load (every attempt stages the same files)."""
-    attempts = wh.committed_folders(staging_folder(wh, feed, tag))
-    return wh.spark.read.parquet(attempts[-1]).where("_ok").count() if attempts else 0
+def published_load(wh: Warehouse, feed: Feed, tag: str) -> tuple[dt.datetime, dt.datetime, int, int, str, None]:
+    """Start, end, counts and status of a load that was published but not logged, read from what it left.
+
+    It started with its last committed staging attempt (every attempt stages the same files) and ended with its snapshot.
+    """
+    started = ended = wh.committed_at(feed.table, tag)
+    accepted = 0
+    if attempts := wh.committed_folders(staging_folder(wh, feed, tag)):
+        started = dt.datetime.strptime(attempts[-1].rsplit("/", 1)[1].split("-")[1], "%Y%m%dT%H%M%S%f")
+        accepted = wh.spark.read.parquet(attempts[-1]).where("_ok").count()
+    return started, ended, accepted, wh.read(feed.table).count(), "SUCCESS", None
+
+
+def not_yet_appended(wh: Warehouse, feed: Feed, landed: DataFrame) -> DataFrame:
+    """The landed files whose records no published load of this feed has appended, by path."""
+    tags = [tag for tag in wh.tags(feed.table) if f"feed{feed.feed_id}" in tag.split("-")]
+    staged = [folder for tag in tags for folder in wh.committed_folders(staging_folder(wh, feed, tag))[-1:]]
+    if not staged:
+        return landed
+    return landed.join(wh.spark.read.parquet(*staged).select("path").distinct(), "path", "left_anti").select(*landed.columns)
 
 
 def stage(spark: SparkSession, wh: Warehouse, feed: Feed, landed: DataFrame, tag: str, check_count: bool
@@ -168,6 +185,8 @@ def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
     if not feed.columns:
         raise LoadFailed("the feed has no active column mapping")
     tag = tag or run_tag(as_of, feed.feed_id)
+    if mode == "APPEND" and tag == run_tag(as_of, feed.feed_id):
+        landed = not_yet_appended(wh, feed, landed)
     new = not wh.exists(feed.table)
     # A new destination takes the mapping's schema; its first published snapshot creates it.
     target = spark.createDataFrame([], mapping_schema(feed)) if new else prepare_destination(wh, feed)
@@ -268,8 +287,7 @@ def apply_once(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed
     if tag in wh.tags(AUDIT_TABLE):
         return tag, False
     if wh.exists(feed.table) and tag in wh.tags(feed.table):
-        staged = staged_accepted_count(wh, feed, tag)
-        append_audit(wh, feed, as_of, as_of, staged, wh.read(feed.table).count(), "SUCCESS", None, tag, log_id)
+        append_audit(wh, feed, *published_load(wh, feed, tag), tag, log_id)
         return tag, True
     run_feed(spark, wh, landed, feed, as_of, unit, log_id)
     return tag, True
@@ -299,8 +317,7 @@ def ingest_feeds(spark: SparkSession, wh: Warehouse, landed: DataFrame, feeds: l
             continue
         tag = run_tag(as_of, feed.feed_id)
         if wh.exists(feed.table) and tag in wh.tags(feed.table):
-            staged = staged_accepted_count(wh, feed, tag)
-            attempt = (as_of, as_of, staged, wh.read(feed.table).count(), "SUCCESS", None)
+            attempt = published_load(wh, feed, tag)
         else:
             attempt = attempt_feed(spark, wh, landed, feed, as_of, tag)
         rows.append(audit_row(feed, log_id, *attempt))

@@ -16,6 +16,7 @@ snapshot yet may start from a seed location, read in place without copying.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -91,6 +92,12 @@ class Warehouse:
         """Tags of every committed snapshot: the units already applied to a table."""
         return {s.tag for s in self.snapshots(name) if s.tag}
 
+    def committed_at(self, name: str, tag: str) -> dt.datetime:
+        """When the newest snapshot with this tag was committed."""
+        path = [s.path for s in self.snapshots(name) if s.tag == tag][-1]
+        p, fs = self._fs(f"{path}/_SUCCESS")
+        return dt.datetime.fromtimestamp(fs.getFileStatus(p).getModificationTime() / 1000)
+
     # -- reading -----------------------------------------------------------
     def exists(self, name: str) -> bool:
         return bool(self.snapshots(name)) or name in self.seeds

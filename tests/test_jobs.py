@@ -116,6 +116,7 @@ def test_ingest_resumes_after_a_stop(spark, sf0001):
     rows = {r.feed_id: r for r in ingest.ingest_feeds(spark, wh, landed, feeds, as_of).collect()}
     assert len(wh.snapshots(first.table)) == snapshots_before
     assert rows[8].status == "SUCCESS" and rows[8].destination_count == wh.read(first.table).count()
+    assert as_of < rows[8].started_at < rows[8].ended_at
     assert sorted(r.log_id for r in rows.values()) == list(range(1, len(rows) + 1))
 
 
@@ -140,3 +141,24 @@ def test_report_view_follows_its_base(spark, sf0001):
     assert jobs.publish_region_report(wh, raw).count() > 0
     wh.publish("region_analytics_base", wh.read("region_analytics_base").limit(0))
     assert spark.table("region_analytics_report").count() == 0
+
+
+def test_loads_build_up_one_warehouse(spark, sf0001, tmp_path):
+    place = str(tmp_path / "warehouse")
+    first = _rows(jobs.load_append(spark, sf0001, warehouse=place))
+    assert first
+    assert _rows(jobs.load_append(spark, sf0001, warehouse=place)) == first
+    # A later run finds no new file, so it has nothing to append.
+    assert _rows(jobs.load_append(spark, sf0001, as_of=dt.datetime(2030, 1, 1), warehouse=place)) == first
+    assert _rows(jobs.load_full(spark, sf0001, feed_id=8, warehouse=place))
+    log = jobs.new_warehouse(spark, sf0001, "", place).read(ingest.AUDIT_TABLE).collect()
+    assert sorted((r.log_id, r.feed_id, r.status) for r in log) == [(1, 16, "SUCCESS"), (2, 16, "SUCCESS"), (3, 8, "SUCCESS")]
+
+
+def test_a_file_stream_resumes_in_its_warehouse(spark, sf0001, tmp_path):
+    place = str(tmp_path / "warehouse")
+    first = _rows(jobs.stream_ingest(spark, sf0001, feed_id=8, warehouse=place))
+    runs = jobs.new_warehouse(spark, sf0001, "", place).read(ingest.AUDIT_TABLE).count()
+    assert first and runs
+    assert _rows(jobs.stream_ingest(spark, sf0001, feed_id=8, warehouse=place)) == first
+    assert jobs.new_warehouse(spark, sf0001, "", place).read(ingest.AUDIT_TABLE).count() == runs
