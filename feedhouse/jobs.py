@@ -16,11 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.functions.tracking import ts_literal
+from feedhouse.functions.tracking import TRACKING_COLUMNS, ts_literal
 from feedhouse.operators import keys as surrogate
 from feedhouse.operators import update
 from feedhouse.operators.merge import upsert
-from feedhouse.plans import batches, files, ingest, models, quality, region_report
+from feedhouse.operators.repair import repair_versions
+from feedhouse.plans import audit, batches, files, ingest, models, quality, reconcile, region_report
 from feedhouse.runtime import new_run_folder
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.streaming import batch_units, file_units
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 # Moment used by the point-in-time jobs unless one is given: the start of the
 # change-batch window, when part of the tracked history was already closed.
 DEFAULT_AT = "2025-06-01 00:00:00"
+# Later moment that the report's changes run to unless one is given: after the change-batch window.
+DEFAULT_LATER = "2025-12-01 00:00:00"
 
 
 def new_warehouse(spark: SparkSession, root: str, label: str, location: str | None = None) -> Warehouse:
@@ -96,6 +99,12 @@ def region_report_as_of(spark: SparkSession, root: str, at: dt.datetime | str =
     return region_report.region_report_as_of(*_region_inputs(spark, root), at)
 
 
+def region_report_changes(spark: SparkSession, root: str, before: dt.datetime | str = DEFAULT_AT,
+                          after: dt.datetime | str = DEFAULT_LATER) -> DataFrame:
+    """How the regional report's revenue changed between two moments, by orders added, removed and revised."""
+    return region_report.region_report_changes(*_region_inputs(spark, root), before, after)
+
+
 # -- dimensions and facts ----------------------------------------------------------
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Upsert current customers with nation attributes into the customer dimension."""
@@ -252,6 +261,16 @@ def orders_with_customer_as_loaded(spark: SparkSession, root: str) -> DataFrame:
     return batches.orders_with_customer_as_loaded(*_raw(spark, root, "raw_orders", "raw_customers"))
 
 
+def repair_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the customer table with one unbroken chain of versions per customer; quarantine rows without a key."""
+    wh = new_warehouse(spark, root, "repair-customers")
+    damaged = wh.read("raw_customers")
+    values = [c for c in damaged.columns if c not in ("c_custkey", *TRACKING_COLUMNS)]
+    wh.publish("quarantine_customers", damaged.where("c_custkey IS NULL"))
+    wh.publish("raw_customers", repair_versions(damaged, "c_custkey", values))
+    return wh.read("raw_customers")
+
+
 def assign_surrogate_keys(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
     """Number every change-batch row from ``start`` in batch, time, key and value order."""
     rows = read_table(spark, root, "customer_batches")
@@ -404,6 +423,31 @@ def landed_file_counts(spark: SparkSession, root: str) -> DataFrame:
     return files.landed_file_counts(landed, load_feeds(headers, columns))
 
 
+def quarantined_records(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every record that an active feed cannot load, with its file, text and reason."""
+    headers, columns, landed = _control(spark, root)
+    wh = new_warehouse(spark, root, "quarantine")
+    wh.publish("quarantined_records", files.quarantined_records(landed, load_feeds(headers, columns)))
+    return wh.read("quarantined_records")
+
+
+def reconcile_raw_with_files(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Per feed, how the keys delivered in its files stand in its raw table."""
+    headers, columns, landed = _control(spark, root)
+    return reconcile.reconcile_raw_with_files(
+        new_warehouse(spark, root, "reconcile", warehouse), landed, load_feeds(headers, columns))
+
+
+def audit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, failures, rows loaded and rows rejected per feed and day, from the audit log."""
+    return audit.audit_summary(read_table(spark, root, "ingestion_log"))
+
+
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Each feed's unbroken series of failed runs and when it recovered, from the audit log."""
+    return audit.feed_outages(read_table(spark, root, "ingestion_log"))
+
+
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed files whose bytes repeat an earlier file under another path."""
     return files.redelivered_files(read_table(spark, root, "landed_files"))

@@ -174,6 +174,16 @@ def stage(spark: SparkSession, wh: Warehouse, feed: Feed, landed: DataFrame, tag
     return Staged(accepted, quarantine, int(metrics["records"]), int(metrics["accepted"]))
 
 
+def latest_per_key(accepted: DataFrame, feed: Feed, target: DataFrame, keys: list[str]) -> DataFrame:
+    """The accepted rows that a merge applies: the mapped columns, one row per key, and all rows without a key."""
+    by_lower = {c.lower(): c for c in target.columns}
+    source = conform(accepted, target, extra=("landed_at", "path"))
+    rest = [by_lower[c.name] for c in feed.columns if c.name in by_lower and by_lower[c.name] not in keys]
+    survivors = one_row_per_key(source, keys, survivor_order(["landed_at"], rest, greatest=["path"]))
+    mapped = {c.name for c in feed.columns}
+    return survivors.select(*(c for c in survivors.columns if c.lower() in mapped))
+
+
 def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
               tag: str | None = None) -> tuple[int, int]:
     """Load one feed by its mode; returns (source count, destination count) or raises LoadFailed."""
@@ -203,12 +213,7 @@ def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
     if n_accepted == 0 and mode in ("INCREMENTAL", "BULK"):
         raise LoadFailed("no record was accepted")
     keys = resolve_keys(feed, target)
-    by_lower = {c.lower(): c for c in target.columns}
-    source = conform(accepted, target, extra=("landed_at", "path"))
-    rest = [by_lower[c.name] for c in feed.columns if c.name in by_lower and by_lower[c.name] not in keys]
-    survivors = one_row_per_key(source, keys, survivor_order(["landed_at"], rest, greatest=["path"]))
-    mapped = {c.name for c in feed.columns}
-    survivors = survivors.select(*(c for c in survivors.columns if c.lower() in mapped))
+    survivors = latest_per_key(accepted, feed, target, keys)
     merged = merge_tracked(target, survivors, keys, mode, stamp)
     return n_accepted, wh.publish(feed.table, merged, tag=tag)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,6 +114,44 @@ def region_report_as_of(raw_regions: DataFrame, raw_nations: DataFrame, raw_cust
     return region_report(region_base_from(*(rows_valid_at(t, at) for t in tables)))
 
 
+def region_report_changes(raw_regions: DataFrame, raw_nations: DataFrame, raw_customers: DataFrame,
+                          raw_orders: DataFrame, raw_lineitems: DataFrame, before: dt.datetime | str,
+                          after: dt.datetime | str) -> DataFrame:
+    """How revenue changed between two moments: orders that came, went or changed price, per region and nation.
+
+    An order whose customer moved counts as removed from one nation and added to the other. The revenue before, plus
+    added, minus removed, plus revised, is the revenue after.
+    """
+    tables = (raw_regions, raw_nations, raw_customers, raw_orders, raw_lineitems)
+    price = F.coalesce(F.col("o_totalprice"), F.lit(0))
+
+    def moment(at: dt.datetime | str, later: bool) -> DataFrame:
+        base = region_base_from(*(rows_valid_at(t, at) for t in tables))
+        return base.select("region_name", "nation_name", "o_orderkey", F.lit(later).alias("_later"), price.alias("_price"))
+
+    both = moment(before, False).unionByName(moment(after, True))
+    orders = both.groupBy("region_name", "nation_name", "o_orderkey").agg(
+        F.sum(F.when(~F.col("_later"), F.col("_price"))).alias("_old"),
+        F.sum(F.when(F.col("_later"), F.col("_price"))).alias("_new"),
+    )
+    old, new = F.col("_old"), F.col("_new")
+    added, removed, revised = old.isNull(), new.isNull(), old != new
+
+    def total(value: Column, of: Column | None = None) -> Column:
+        return F.coalesce(F.sum(value if of is None else F.when(of, value)), F.lit(0)).cast(T.DecimalType(22, 2))
+
+    return orders.groupBy("region_name", "nation_name").agg(
+        F.count(F.when(added, 1)).alias("orders_added"),
+        F.count(F.when(removed, 1)).alias("orders_removed"),
+        F.count(F.when(revised, 1)).alias("orders_revised"),
+        total(old).alias("revenue_before"),
+        total(new, added).alias("revenue_added"),
+        total(old, removed).alias("revenue_removed"),
+        total(new - old, revised).alias("revenue_revised"),
+        total(new).alias("revenue_after"),
+    )
+
+
 # Reference SQL (DuckDB) for the base over the raw tables' current rows.
 REGION_ANALYTICS_BASE_SQL = """
 SELECT r.r_regionkey, r.r_name AS region_name, r.r_comment AS region_comment,
@@ -150,9 +188,32 @@ def _valid_sql(table: str, at: str) -> str:
     )
 
 
-def region_report_as_of_sql(at: str) -> str:
-    """Reference SQL (DuckDB) for the report over the rows valid at ``at``."""
+def region_base_as_of_sql(at: str) -> str:
+    """Reference SQL (DuckDB) for the base over the rows valid at ``at``."""
     base = REGION_ANALYTICS_BASE_SQL
     for t in ("raw_regions", "raw_nations", "raw_customers", "raw_orders", "raw_lineitems"):
         base = base.replace(f"(SELECT * FROM {t} WHERE current_flag)", _valid_sql(t, at))
-    return REGION_ANALYTICS_REPORT_SQL.replace(REGION_ANALYTICS_BASE_SQL, base)
+    return base
+
+
+def region_report_as_of_sql(at: str) -> str:
+    """Reference SQL (DuckDB) for the report over the rows valid at ``at``."""
+    return REGION_ANALYTICS_REPORT_SQL.replace(REGION_ANALYTICS_BASE_SQL, region_base_as_of_sql(at))
+
+
+def region_report_changes_sql(before: str, after: str) -> str:
+    """Reference SQL (DuckDB) for the changes of the report between two moments."""
+    def orders(at: str) -> str:
+        return (f"SELECT coalesce(region_name, '-') AS r, coalesce(nation_name, '-') AS n, coalesce(o_orderkey, -1) AS k, "
+                f"region_name, nation_name, sum(coalesce(o_totalprice, 0)) AS p FROM ({region_base_as_of_sql(at)}) GROUP BY ALL")
+
+    return f"""
+WITH o AS ({orders(before)}), a AS ({orders(after)}),
+b AS (SELECT coalesce(o.region_name, a.region_name) AS region_name, coalesce(o.nation_name, a.nation_name) AS nation_name,
+             o.p AS old, a.p AS new FROM o FULL JOIN a USING (r, n, k))
+SELECT region_name, nation_name, count(*) FILTER (old IS NULL) AS orders_added,
+       count(*) FILTER (new IS NULL) AS orders_removed, count(*) FILTER (old <> new) AS orders_revised,
+       coalesce(sum(old), 0) AS revenue_before, coalesce(sum(new) FILTER (old IS NULL), 0) AS revenue_added,
+       coalesce(sum(old) FILTER (new IS NULL), 0) AS revenue_removed,
+       coalesce(sum(new - old) FILTER (old <> new), 0) AS revenue_revised, coalesce(sum(new), 0) AS revenue_after
+FROM b GROUP BY ALL"""

@@ -13,6 +13,7 @@ Landed files arrive as a listing with their bytes: ``file_id``, ``stage_name``,
    active mapping columns, checking each value against its declared type.
 
 A record is accepted when its field count matches and every value fits.
+:func:`records_by_feed` does this for many feeds in one pass.
 Gunzip is the only step that runs in Python; the rest stays in the JVM.
 """
 
@@ -21,7 +22,7 @@ from __future__ import annotations
 import gzip
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -35,7 +36,6 @@ from feedhouse.sources.feeds import Feed, MappedColumn
 FILE_COLUMNS = ("file_id", "path", "landed_at")
 
 
-
 def quoted_record(delimiter: str) -> str:
     """A pattern for whole records whose fields may be quoted.
 
@@ -107,13 +107,10 @@ def decoded(files: DataFrame) -> DataFrame:
     UTF-8 read as U+FFFD and mark the file ``damaged``.
     """
     gz_name = F.lower(F.col("path")).endswith(".gz")
-    magic = F.substring(F.col("content"), 1, 2) == F.lit(_GZIP_MAGIC)
+    magic = F.coalesce(F.substring(F.col("content"), 1, 2) == F.lit(_GZIP_MAGIC), F.lit(False))
     keep = [c for c in files.columns if c != "content"]
-    zipped = files.where(gz_name).withColumn("_bytes", gunzip(F.col("content")))
-    plain = files.where(~gz_name).withColumn(
-        "_bytes", F.when(F.coalesce(magic, F.lit(False)), F.lit(None).cast(T.BinaryType())).otherwise(F.col("content"))
-    )
-    both = zipped.unionByName(plain)
+    both = files.withColumn("_unzipped", gunzip(F.when(gz_name, F.col("content")))).withColumn(
+        "_bytes", F.when(gz_name, F.col("_unzipped")).when(~magic, F.col("content")))
     text = F.coalesce(F.col("_bytes").cast("string"), F.lit(""))
     return both.select(
         *keep,
@@ -123,17 +120,19 @@ def decoded(files: DataFrame) -> DataFrame:
     )
 
 
+def split_records(text: Column, dialect: CsvDialect) -> Column:
+    """The text's records after the header, in order."""
+    pattern = quoted_record(dialect.delimiter) if dialect.quoted else PLAIN_RECORD
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+    return F.slice(found, dialect.skip_header + 1, F.size(found)) if dialect.skip_header else found
+
+
 def records(files: DataFrame, dialect: CsvDialect) -> DataFrame:
     """One row per record: the file columns, ``record_no`` (1-based, after the header) and ``record``."""
-    pattern = quoted_record(dialect.delimiter) if dialect.quoted else PLAIN_RECORD
     keep = [c for c in files.columns if c not in ("text", "file_rejected")]
     exploded = files.where(~F.col("file_rejected")).select(
-        *keep, F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(pattern), F.lit(1))).alias("_pos", "record")
-    )
-    skip = dialect.skip_header
-    return exploded.where(F.col("_pos") >= skip).select(
-        *keep, (F.col("_pos") - skip + 1).alias("record_no"), "record"
-    )
+        *keep, F.posexplode(split_records(F.col("text"), dialect)).alias("_pos", "record"))
+    return exploded.select(*keep, (F.col("_pos") + 1).alias("record_no"), "record")
 
 
 def fields(record: Column, dialect: CsvDialect) -> tuple[Column, Column]:
@@ -166,28 +165,48 @@ class Parsed:
     file_counts: DataFrame
 
 
-def check_fields(staged: DataFrame, columns: Sequence[MappedColumn], count_ok: Column) -> DataFrame:
-    """Typed mapping columns, ``_reason`` and ``_ok`` for rows holding ``_fields`` and ``_well_formed``.
+def first_problem(columns: Sequence[MappedColumn], count_ok: Column, unreadable: Column | None = None) -> Column:
+    """Why a record is rejected: ``reason`` and ``column_name`` in a struct that is NULL for an accepted record.
 
-    ``_fields`` holds the field texts by position; a missing field is NULL and
-    an extra one is ignored. A record is rejected for malformed quoting, for a
-    wrong field count (``count_ok`` false), or for the first value that does
-    not fit its column's type.
+    Reasons, the first that applies: ``mapping`` (there is no active mapping), ``encoding`` (not UTF-8),
+    ``field_count`` (the record does not split into the mapped fields), and for the first bad field ``type`` or
+    ``length``, with the field's column.
     """
-    typed, checks = {}, []
-    for i, col in enumerate(columns):
-        ft = col.field_type
-        text = F.get(F.col("_fields"), i)
-        typed[col.name] = ft.convert(text).cast(ft.spark_type)
-        checks.append((col.name, ft.fits(text)))
-    reason = F.when(~F.col("_well_formed"), F.lit("malformed quoting"))
-    reason = reason.when(~count_ok, F.lit("field count"))
-    for name, ok in checks:
-        reason = reason.when(~ok, F.lit(f"bad value for {name}"))
+    def problem(reason: str, column: str | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast(T.StringType()).alias("column_name"))
+
     if not columns:
-        reason = reason.otherwise(F.lit("no active column mapping"))
-    out = staged.withColumns(typed).withColumn("_reason", reason)
-    return out.withColumn("_ok", F.col("_reason").isNull())
+        return problem("mapping")
+    found = F.when(F.lit(False) if unreadable is None else unreadable, problem("encoding"))
+    found = found.when(~(F.col("_well_formed") & count_ok), problem("field_count"))
+    for i, col in enumerate(columns):
+        rule = "length" if isinstance(col.field_type.spark_type, T.StringType) else "type"
+        found = found.when(~col.field_type.fits(F.get(F.col("_fields"), i)), problem(rule, col.name))
+    return found
+
+
+def check_fields(staged: DataFrame, columns: Sequence[MappedColumn], count_ok: Column,
+                 unreadable: Column | None = None) -> DataFrame:
+    """Typed mapping columns, ``_problem`` and ``_ok`` for rows holding ``_fields`` and ``_well_formed``.
+
+    ``_fields`` holds the field texts by position; a missing field is NULL and
+    an extra one is ignored. ``_problem`` is as in :func:`first_problem`.
+    """
+    typed = {c.name: c.field_type.convert(F.get(F.col("_fields"), i)).cast(c.field_type.spark_type)
+             for i, c in enumerate(columns)}
+    out = staged.withColumn("_problem", first_problem(columns, count_ok, unreadable))
+    return (out.withColumns(typed) if typed else out).withColumn("_ok", F.col("_problem").isNull())
+
+
+def checked_columns(names: Sequence[str]) -> list[Column | str]:
+    """The columns of checked records: file, number, typed values, raw text and why a record is rejected."""
+    return [*FILE_COLUMNS, "record_no", *names, "record", F.col("_problem.reason").alias("reason"),
+            F.col("_problem.column_name").alias("column_name"), "_ok"]
+
+
+def unreadable_record() -> Column:
+    """Whether bytes of the record are not UTF-8."""
+    return F.col("damaged") & F.contains("record", F.lit("\ufffd"))
 
 
 def bind(recs: DataFrame, dialect: CsvDialect, columns: Sequence[MappedColumn], check_count: bool = True
@@ -200,10 +219,45 @@ def bind(recs: DataFrame, dialect: CsvDialect, columns: Sequence[MappedColumn],
     vals, well_formed = fields(F.col("record"), dialect)
     staged = recs.withColumns({"_fields": vals, "_well_formed": well_formed})
     count_ok = F.size("_fields") == F.lit(len(columns)) if check_count else F.lit(True)
-    unreadable = F.col("damaged") & F.contains("record", F.lit("\ufffd"))
-    checked = check_fields(staged, columns, count_ok)
-    reason = F.when(unreadable, F.lit("not UTF-8")).otherwise(F.col("_reason"))
-    return checked.withColumn("_reason", reason).withColumn("_ok", F.col("_reason").isNull())
+    return check_fields(staged, columns, count_ok, unreadable_record())
+
+
+def records_by_feed(landed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Every feed's records from one pass over the landed files, each file read and decompressed once.
+
+    One row per file, feed that picks it up and record, with ``_problem`` as in :func:`first_problem`. A file without
+    records, or rejected whole, has one row with a NULL ``record_no``.
+    """
+    feeds = [f for f in feeds if f.stage]
+    if not feeds:
+        return landed.sparkSession.createDataFrame(
+            [], "file_id bigint, path string, file_rejected boolean, feed_id bigint, record_no bigint, record string, "
+                "_problem struct<reason: string, column_name: string>")
+
+    def by_feed(setting: Callable, value: Callable) -> Column:
+        """``value`` of the setting of the row's feed; feeds with the same setting share one branch."""
+        groups: dict = {}
+        for f in feeds:
+            groups.setdefault(setting(f), []).append(f.feed_id)
+        return F.coalesce(*[F.when(F.col("feed_id").isin(ids), value(s)) for s, ids in groups.items()])
+
+    def dialect_of(f: Feed) -> CsvDialect:
+        return f.dialect
+
+    takers = F.array_compact(F.array(*[F.when(F.col("path").startswith(f.prefix), F.lit(f.feed_id).cast(T.LongType()))
+                                       for f in feeds]))
+    taken = landed.withColumn("_takers", takers).where(F.size("_takers") > 0)
+    files = decoded(taken).withColumn("feed_id", F.explode("_takers"))
+    split = by_feed(dialect_of, lambda d: split_records(F.col("text"), d))
+    keep = ["file_id", "path", "file_rejected", "damaged", "feed_id"]
+    recs = files.select(*keep, F.posexplode_outer(F.when(~F.col("file_rejected"), split)).alias("_pos", "record"))
+    staged = recs.withColumns({
+        "record_no": (F.col("_pos") + 1).cast(T.LongType()),
+        "_fields": by_feed(dialect_of, lambda d: fields(F.col("record"), d)[0]),
+        "_well_formed": by_feed(dialect_of, lambda d: fields(F.col("record"), d)[1]),
+    })
+    return staged.withColumn("_problem", F.when(F.col("record").isNotNull(), by_feed(
+        lambda f: f.columns, lambda cols: first_problem(cols, F.size("_fields") == len(cols), unreadable_record()))))
 
 
 def parse_feed(landed: DataFrame, feed: Feed, check_count: bool = True) -> Parsed:
@@ -212,7 +266,7 @@ def parse_feed(landed: DataFrame, feed: Feed, check_count: bool = True) -> Parse
     recs = records(files, feed.dialect)
     bound = bind(recs, feed.dialect, feed.columns, check_count)
     names = [c.name for c in feed.columns]
-    checked = bound.select(*FILE_COLUMNS, "record_no", *names, "record", F.col("_reason").alias("reason"), "_ok")
+    checked = bound.select(*checked_columns(names))
     accepted, rejected = split_checked(checked, names)
     per_file = bound.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("_ok"), 1)).alias("accepted")
@@ -237,5 +291,5 @@ def parse_feed(landed: DataFrame, feed: Feed, check_count: bool = True) -> Parse
 def split_checked(checked: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Accepted typed rows and rejected records (with path, raw text and reason) of checked records."""
     accepted = checked.where("_ok").select(*FILE_COLUMNS, *names)
-    rejected = checked.where("NOT _ok").select(*FILE_COLUMNS, "record_no", "record", "reason")
+    rejected = checked.where("NOT _ok").select(*FILE_COLUMNS, "record_no", "record", "reason", "column_name")
     return accepted, rejected

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedhouse.sources.feeds import Feed
-from feedhouse.sources.landed import FILE_COLUMNS, check_fields, split_checked
+from feedhouse.sources.landed import check_fields, checked_columns, split_checked
 
 CORRUPT = "_corrupt_record"
 
@@ -44,7 +44,7 @@ def read_stage_feed(spark: SparkSession, stage_uri: str, feed: Feed, check_count
     count_ok = F.col("record").isNull() if check_count else F.lit(True)
     bound = check_fields(staged, feed.columns, count_ok)
     names = [c.name for c in feed.columns]
-    return bound.select(*FILE_COLUMNS, "record_no", *names, "record", F.col("_reason").alias("reason"), "_ok")
+    return bound.select(*checked_columns(names))
 
 
 def stage_accepted_and_rejected(spark: SparkSession, stage_uri: str, feed: Feed, check_count: bool = True

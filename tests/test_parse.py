@@ -165,7 +165,7 @@ def test_stray_quotes_line_ends_and_damaged_bytes(spark):
     text = b'1|5" bolt|1\n2|"a\nb"|2\n3|plain|3\n4|caf\xe9|4\n'
     parsed = parse_feed(_landed(spark, [("@ST/in/a.csv", text)]), _feed("S3_CSV_PIPE_WITH_DOUBLE_QUOTES_SKIP_HEADER_0"))
     assert {int(r.id): r.name for r in parsed.accepted.collect()} == {1: '5" bolt', 2: "a\nb", 3: "plain"}
-    assert [r.reason for r in parsed.rejected.collect()] == ["not UTF-8"]
+    assert [r.reason for r in parsed.rejected.collect()] == ["encoding"]
     number = parse_type("NUMBER(12,2)")
     fits = spark.createDataFrame([("1.00",), ("1.00\r",), ("1.00\n",)], "t string").select(number.fits(F.col("t")).alias("ok"))
     assert [r.ok for r in fits.collect()] == [True, False, False]
