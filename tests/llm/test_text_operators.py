@@ -8,11 +8,12 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedhouse.llm.chat import END, format_conversations, parse, read_back
 from feedhouse.llm.language import identify_languages
-from feedhouse.llm.language_model import score_documents, words_of
+from feedhouse.llm.language_model import LogBilinear, Tree, Unigrams, score_documents, words_of
 from feedhouse.llm.mixing import mix_sources
 from feedhouse.llm.packing import pack_documents, plan_slots, token_pieces
 from feedhouse.llm.token_counts import SPACE, PieceCounter, count_tokens, ranked_vocabulary
@@ -69,6 +70,28 @@ def test_scores_count_exactly_and_beat_word_counts(spark, docs):
     assert all(r["n_known"] == 0 and math.isfinite(r["score"]) for r in untrained)
 
 
+def test_scores_tell_less_frequent_words_apart_by_context(spark):
+    # 1,100 invented words are more frequent than the 200 pairs, whose second word follows only its own first word.
+    rng = random.Random(8)
+    pieces = [f"often{i}" for i in range(1100)] * 40 + [f"left{i} right{i}" for i in range(200)] * 30
+    rng.shuffle(pieces)
+    training = spark.createDataFrame([(i, " ".join(pieces[i::100])) for i in range(100)], "doc_id long, text string").coalesce(1)
+    pairs = [(i, f"left{i} right{(i + shift) % 200}") for shift in (0, 7) for i in range(200)]
+    scores = score_documents(spark.createDataFrame([(n, text) for n, (_, text) in enumerate(pairs)], "doc_id long, text string"), training)
+    seen, crossed = (scores.where(f"doc_id {side} 200").selectExpr("sum(score)", "sum(base_score)").first() for side in ("<", ">="))
+    assert seen[1] == pytest.approx(crossed[1])
+    assert seen[0] > crossed[0] + 10
+
+
+def test_probabilities_of_all_words_add_up_to_one():
+    counts = np.arange(900, 10, -1)
+    tree = Tree.over(Unigrams(int(counts.sum()) + 70, 1000, 50, [b"%d" % i for i in range(len(counts))], counts))
+    words = np.arange(len(counts) + 2)
+    for u, v in [(0, 0), (1, 5), (800, 3)]:
+        log_p = LogBilinear.start(tree).log_probability(tree, np.full_like(words, u), np.full_like(words, v), words)
+        assert np.exp(log_p.astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def reference_tokenizer(vocabulary):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
