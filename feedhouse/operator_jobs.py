@@ -19,7 +19,7 @@ from feedhouse.operators.dedup import one_row_per_key
 from feedhouse.plans import batches
 from feedhouse.plans.models import CUSTOMER_COLUMNS
 from feedhouse.sources.feeds import load_feeds, normalised_headers
-from feedhouse.sources.landed import feed_files, parse_feed
+from feedhouse.sources.landed import FILE_COLUMNS, decoded, feed_files, parse_feed
 from feedhouse.sources.tables import read_table
 
 
@@ -33,9 +33,9 @@ def scan_table(spark: SparkSession, root: str) -> DataFrame:
     return jobs.new_warehouse(spark, root, "scan").read("raw_customers")
 
 
-def _accepted(spark: SparkSession, root: str, feed_id: int, check_count: bool = True) -> DataFrame:
+def _accepted(spark: SparkSession, root: str, feed_id: int) -> DataFrame:
     feed, landed = jobs._feed(spark, root, feed_id)
-    return parse_feed(landed, feed, check_count=check_count).accepted
+    return parse_feed(landed, feed).accepted
 
 
 def csv_delimited(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +88,14 @@ def copy_tolerant(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_positional(spark: SparkSession, root: str) -> DataFrame:
-    """Every record of the orders-by-date feed bound by position, with no field-count check."""
-    return _accepted(spark, root, 16, check_count=False)
+    """Every record of the orders-by-date feed bound by position, with no field-count check.
+
+    A value that does not fit its type reads as NULL; ``record`` keeps the raw text, and ``reason`` and
+    ``column_name`` say what is wrong. A file that cannot be read has one row with the reason ``file``.
+    """
+    feed, landed = jobs._feed(spark, root, 16)
+    unread = decoded(feed_files(landed, feed)).where("file_rejected").select(*FILE_COLUMNS, F.lit("file").alias("reason"))
+    return parse_feed(landed, feed, check_count=False).checked.drop("_ok").unionByName(unread, allowMissingColumns=True)
 
 
 # -- sinks and schema ----------------------------------------------------------------

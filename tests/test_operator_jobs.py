@@ -58,3 +58,18 @@ def test_update_where_matches_sql(spark, data_dir, folder):
 
     root = f"{data_dir}/{folder}"
     assert_same(jobs.update_where(spark, root), duck(root), deactivate_feeds_sql())
+
+
+def test_positional_scan_keeps_records_that_do_not_fit(spark, sf001, monkeypatch):
+    from feedhouse import jobs
+
+    feed, landed = jobs._feed(spark, sf001, 16)
+    # Made-up files: a record whose first field is no number, one with a single field, and bytes that are not gzip.
+    path = f"{feed.prefix}/made_up.csv"
+    text = "\n".join(["header"] * feed.dialect.skip_header + [feed.dialect.delimiter.join(["x"] * 9), "7"])
+    files = spark.createDataFrame([(1, feed.stage, path, None, 9, text.encode()), (2, feed.stage, path + ".gz", None, 1, b"?")],
+                                  landed.select("file_id", "stage_name", "path", "landed_at", "length", "content").schema)
+    monkeypatch.setattr(jobs, "_feed", lambda *_: (feed, files))
+    rows = {(r["file_id"], r["record_no"]): r for r in oj.scan_positional(spark, sf001).collect()}
+    assert {k: r["reason"] for k, r in rows.items()} == {(1, 1): "type", (1, 2): None, (2, None): "file"}
+    assert rows[1, 1]["record"].startswith("x")
