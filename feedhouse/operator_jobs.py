@@ -8,13 +8,14 @@ tables, like the jobs in :mod:`feedhouse.jobs`, and reads those tables whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedhouse import jobs
 from feedhouse.functions.compare import differs
 from feedhouse.functions.tracking import current_rows, stamp_new, ts_literal, with_missing_tracking
+from feedhouse.functions.types import parse_type
 from feedhouse.operators.dedup import one_row_per_key
 from feedhouse.plans import batches
 from feedhouse.plans.models import CUSTOMER_COLUMNS
@@ -100,12 +101,32 @@ def scan_positional(spark: SparkSession, root: str) -> DataFrame:
 
 # -- sinks and schema ----------------------------------------------------------------
 def table_from_mapping(spark: SparkSession, root: str) -> DataFrame:
-    """The typed schema each feed's active mapping declares, one row per column."""
+    """The typed schema each feed's active mapping declares, one row per column.
+
+    As in a load, one unusable row (no position, name or known type, or a shared position) voids its feed's mapping.
+    """
     headers, columns, _ = jobs._control(spark, root)
-    rows = [(f.feed_id, i + 1, c.name, c.field_type.spark_type.simpleString())
-            for f in load_feeds(headers, columns) for i, c in enumerate(f.columns)]
-    schema = "feed_id bigint, position int, column_name string, data_type string"
-    return spark.createDataFrame(rows, schema)
+    active = columns.where(F.coalesce("is_active", F.lit(False)))
+    types = active.select("column_type").distinct().withColumn("data_type", _spark_type("column_type"))
+    feed = Window.partitionBy("feed_id")
+    usable = F.col("column_order").isNotNull() & F.col("column_name").isNotNull() & F.col("data_type").isNotNull()
+    typed = active.join(types, "column_type", "left").withColumns({
+        "position": F.row_number().over(feed.orderBy("column_order")),
+        "_shared": F.count("*").over(Window.partitionBy("feed_id", "column_order")) > 1,
+    }).withColumn("_void", F.max(~usable | F.col("_shared")).over(feed))
+    mapped = typed.where(~F.col("_void")).withColumnRenamed("feed_id", "_feed_id")
+    return headers.select("feed_id").join(mapped, F.col("feed_id").eqNullSafe(F.col("_feed_id"))).select(
+        F.col("feed_id").cast(T.LongType()), "position",
+        F.lower(F.trim("column_name", F.lit(" \t\n\r\f\v"))).alias("column_name"), "data_type")
+
+
+@F.udf(T.StringType())
+def _spark_type(text: str | None) -> str | None:
+    """The Spark type that a mapping's type text names, or NULL when it names none."""
+    try:
+        return None if text is None else parse_type(text).spark_type.simpleString()
+    except ValueError:
+        return None
 
 
 def add_tracking_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -73,3 +73,18 @@ def test_positional_scan_keeps_records_that_do_not_fit(spark, sf001, monkeypatch
     rows = {(r["file_id"], r["record_no"]): r for r in oj.scan_positional(spark, sf001).collect()}
     assert {k: r["reason"] for k, r in rows.items()} == {(1, 1): "type", (1, 2): None, (2, None): "file"}
     assert rows[1, 1]["record"].startswith("x")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mapped_types_match_the_feeds_and_stay_in_spark(spark, data_dir, folder, monkeypatch):
+    from feedhouse import jobs
+    from feedhouse.sources.feeds import load_feeds
+
+    root = f"{data_dir}/{folder}"
+    headers, columns, _ = jobs._control(spark, root)
+    want = sorted((f.feed_id, i, c.name, c.field_type.spark_type.simpleString())
+                  for f in load_feeds(headers, columns) for i, c in enumerate(f.columns, 1))
+    with monkeypatch.context() as patched:
+        patched.setattr(type(headers), "collect", lambda _: pytest.fail("rows were collected"))
+        mapped = oj.table_from_mapping(spark, root)
+    assert sorted(tuple(r) for r in mapped.collect()) == want
