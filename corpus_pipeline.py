@@ -16,11 +16,15 @@ from feedhouse.llm.near_duplicates import drop_near_duplicates
 from feedhouse.llm.packing import pack_documents
 from feedhouse.llm.repeats import remove_repeats
 
+#: From this score on, a predicted language replaces a given label. Nearly all rightly labelled texts score higher.
+CLEAR_SCORE = 0.3
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language; fill in missing language labels."""
+    """Drop documents in no language; label the others by their text, but keep a given label in close calls."""
     found = identify_languages(docs, docs, docs.columns).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    label = F.when(F.col("score") >= CLEAR_SCORE, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))
+    return found.withColumn("lang", label).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

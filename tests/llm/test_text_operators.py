@@ -43,6 +43,18 @@ def test_languages_of_held_out_texts(docs):
     assert {r["lang_pred"] for r in identify_languages(docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_clear_languages_replace_wrong_labels(spark, docs):
+    from corpus_pipeline import keep_languages
+
+    rng = random.Random(9)
+    # The sample of "aa" is full before it reaches the longest text, which carries the wrong label.
+    rows = [*((i, invented(rng, ["ba", "ko", "ti"], 8000), "aa", None, None) for i in (4000, 4001)), (5000, invented(rng, ["sch", "ei", "un"], 16_000), "aa", None, None)]
+    labelled = docs.where("lang is not null")
+    kept = keep_languages(spark, labelled.unionByName(spark.createDataFrame(rows, SCHEMA)), "").select("doc_id", "lang").collect()
+    assert {r["doc_id"]: r["lang"] for r in kept if r["doc_id"] in (4000, 5000)} == {4000: "aa", 5000: "bb"}
+    assert len(kept) == labelled.count() + 3
+
+
 def test_scores_count_exactly_and_beat_word_counts(spark, docs):
     # Words follow each other in a fixed order, which word counts alone cannot tell.
     rng, cycle = random.Random(5), [f"w{i}" for i in range(20)]
