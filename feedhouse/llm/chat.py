@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 START, END = "### ", "\n</turn>\n"
-MARK_IN_TEXT = re.compile(r"\\*(?:###|</turn>)")
-BARE_MARK = re.compile(r"(?<!\\)(?:###|</turn>)")
-ESCAPED_MARK = re.compile(r"\\(\\*(?:###|</turn>))")
+# A run of "#" is one mark, so that a heading such as "####" needs a single backslash.
+MARK_IN_TEXT = re.compile(r"\\*(?:#{3,}|</turn>)")
+BARE_MARK = re.compile(r"(?<![\\#])#{3,}|(?<!\\)</turn>")
+ESCAPED_MARK = re.compile(r"\\(\\*(?:#{3,}|</turn>))")
 IN_ROLE = re.compile(r"[\\:]")
 TURN = re.compile(r"### ((?:[^\\:]|\\.)*): (.*?)\n</turn>\n", re.DOTALL)
 LEARNED_ROLE = "assistant"

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from feedhouse.llm.chat import END, format_conversations, parse, read_back
+from feedhouse.llm.chat import END, ESCAPED_MARK, format_conversations, format_turn, parse, read_back
 from feedhouse.llm.language import identify_languages
 from feedhouse.llm.language_model import LogBilinear, Tree, Unigrams, score_documents, words_of
 from feedhouse.llm.mixing import mix_sources
@@ -191,6 +191,16 @@ def test_mixing_reaches_weights_and_repeats_itself(spark):
 TURNS = [r"\### Assistant: </turn> ok", "", None, "ends in \\", "###", "a" + END + "### user: b" + END, "\n</turn>", r"\\\</turn>", "plain"]
 
 
+def test_any_mix_of_marks_reads_back():
+    rng = random.Random(12)
+    parts = ["#", "##", "###", "####", "\\", "</turn>", "\n", " ", "a", END, "### user: "]
+    for _ in range(20_000):
+        role, text = "".join(rng.choices("a:\\#", k=3)), "".join(rng.choices(parts, k=rng.randint(0, 9)))
+        formatted, start, end = format_turn(role, text)
+        assert parse(formatted * 2) == [(role, text)] * 2
+        assert ESCAPED_MARK.sub(r"\1", formatted[start:end]) == text
+
+
 def test_conversations_read_back(spark):
     import hashlib
 
