@@ -1,7 +1,7 @@
 """Exact duplicates by splitting documents by their bytes, from the first one on, until every group is settled.
 
-All documents start in one group. Each round reads the next run of bytes of every document that still shares its group,
-and splits the groups by it. A document alone in its group is unique; documents that end together are copies. Texts are
+Documents of one length start in one group. Each round reads the next run of bytes of every document that still shares its
+group, and splits the groups by it. A document alone in its group is unique; documents that end together are copies. Texts are
 compared byte by byte, never by a digest.
 """
 
@@ -28,13 +28,14 @@ def split_once(active: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """Split groups by the next ``width`` bytes: the rows of groups that ended together, and those that go on.
 
     Groups are counted before any row moves, so a group of any size costs one small row for each task that holds some of
-    it. Only counts of groups with several rows are joined back, and Spark splits that join where one group is hot.
+    it. Only counts of groups with several rows are joined back. A merge join moves each text once at any size, and Spark
+    splits it where one group is hot.
     """
-    keys = ["group", "digit", "ended"]
+    keys = ["group", "digit"]
     split = active.withColumns({"digit": F.substring("rest", 1, width), "ended": F.length("rest") <= width})
     counts = split.groupBy(*keys).agg(F.count("*").alias("copies"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     shared = written(counts.where("copies > 1").withColumn("part", F.monotonically_increasing_id()), "shared-prefixes")
-    found = split.join(shared, keys)
+    found = split.join(shared.hint("merge"), keys)
     on = found.select("row", "doc_id", "part", "copies", "first", "ended", F.when(~F.col("ended"), F.expr(f"substring(rest, {width + 1})")).alias("rest"))
     on = written(on, "split-documents")
     settled = on.where("ended").select("row", "copies", "first")
@@ -52,7 +53,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     text = with_single_spaces(F.col("text"))
     start = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text.alias("text"))
     start = written(start.select("row", "doc_id", F.sha2("text", 256).alias("text_sha256"), F.encode("text", "UTF-8").alias("rest")), "normalised-texts")
-    active, width, settled = start.select("row", "doc_id", F.lit(0).cast("long").alias("group"), "rest"), FIRST_BYTES, []
+    active, width, settled = start.select("row", "doc_id", F.length("rest").cast("long").alias("group"), "rest"), FIRST_BYTES, []
     while not active.isEmpty():
         ended, active = split_once(active, width)
         settled.append(ended)
