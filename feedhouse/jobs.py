@@ -21,10 +21,11 @@ from feedhouse.operators import keys as surrogate
 from feedhouse.operators import update
 from feedhouse.operators.merge import upsert
 from feedhouse.operators.repair import repair_versions
-from feedhouse.plans import audit, batches, files, ingest, models, quality, reconcile, region_report
+from feedhouse.plans import activity, audit, batches, changes, files, ingest, models, order_star, quality, reconcile, \
+    region_report, schedule
 from feedhouse.runtime import new_run_folder
 from feedhouse.sinks.warehouse import Warehouse
-from feedhouse.streaming import batch_units, file_units
+from feedhouse.streaming import batch_units, file_units, report_units, stage_units
 from feedhouse.streaming.sources import stream_table
 from feedhouse.sources.feeds import Feed, feed_by_id, load_feeds
 from feedhouse.sources.landed import parse_feed
@@ -375,6 +376,21 @@ def ingest_active_feeds(spark: SparkSession, root: str, as_of=None, warehouse: s
     return ingest.ingest_feeds(spark, wh, landed, load_feeds(headers, columns), as_of)
 
 
+def scheduled_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Ingest once for every day on which files landed, each run on top of the last, and report every table after its turn."""
+    headers, columns, landed = _control(spark, root)
+    wh = new_warehouse(spark, root, "scheduled", warehouse)
+    return schedule.run_schedule(wh, landed, load_feeds(headers, columns), schedule.landing_days(landed))
+
+
+def publish_table_changes(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Run the ingestion and publish every table row that it inserted, overwrote or closed."""
+    headers, columns, landed = _control(spark, root)
+    as_of = default_as_of(landed) if as_of is None else as_of
+    wh = new_warehouse(spark, root, "table-changes", warehouse)
+    return changes.ingest_and_publish_changes(wh, landed, load_feeds(headers, columns), as_of)
+
+
 def refresh_models(wh: Warehouse) -> dict[str, str]:
     """Rebuild every dimension and fact from the warehouse's raw tables; returns each model's status."""
     raw = {t: wh.read(t) for t in RAW_TABLES}
@@ -443,6 +459,23 @@ def audit_summary(spark: SparkSession, root: str) -> DataFrame:
     return audit.audit_summary(read_table(spark, root, "ingestion_log"))
 
 
+def overlapping_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of successful runs that loaded one table at the same time, from the audit log."""
+    return audit.overlapping_loads(read_table(spark, root, "ingestion_log"))
+
+
+def active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct and new buying customers per month and area, counted from stored monthly parts."""
+    wh = new_warehouse(spark, root, "active-customers")
+    return activity.publish_activity(wh, *_raw(spark, root, "raw_orders", "raw_customers", "raw_nations", "raw_regions"))
+
+
+def load_order_star(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load the order star, whose customers keep their integer ids; returns orders and value per id."""
+    wh = new_warehouse(spark, root, "order-star", warehouse)
+    return order_star.load_star(wh, *_raw(spark, root, "raw_customers", "raw_orders", "customer_batches"))
+
+
 def feed_outages(spark: SparkSession, root: str) -> DataFrame:
     """Each feed's unbroken series of failed runs and when it recovered, from the audit log."""
     return audit.feed_outages(read_table(spark, root, "ingestion_log"))
@@ -470,6 +503,25 @@ def stream_append_order_status(spark: SparkSession, root: str, feed_id: int = 9,
     return stream_ingest(spark, root, feed_id, warehouse)
 
 
+def stream_landed_listing(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load every landed file into the table of every active feed that picks it up; one row per file and feed."""
+    headers, columns, _ = _control(spark, root)
+    wh = new_warehouse(spark, root, "stage-stream", warehouse)
+    listing = stream_table(spark, table_path(root, "landed_files"))
+    stage_units.start_stage_stream(wh, listing, load_feeds(headers, columns), f"{wh.root}/_checkpoints/stages").awaitTermination()
+    return stage_units.loaded_units(wh)
+
+
+def keep_region_report_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Follow the customer change batches with the regional report; returns the report after every batch."""
+    wh = new_warehouse(spark, root, "report-stream", warehouse)
+    changes = stream_table(spark, table_path(root, "customer_batches"))
+    report_units.start_report_stream(wh, changes, f"{wh.root}/_checkpoints/report").awaitTermination()
+    wh.register(report_units.BASE)
+    wh.publish_view("region_analytics_report", region_report.REPORT_VIEW_SQL.format(base=report_units.BASE))
+    return wh.read(report_units.REPORTS)
+
+
 def stream_scd2_customers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Stream change batches into the customer history through the Type 2 merge."""
     wh = new_warehouse(spark, root, "stream-history", warehouse)

@@ -76,7 +76,7 @@ def _classified(initial: DataFrame, changes: DataFrame, keys: Sequence[str], val
         }
     ).withColumn("_adds", F.col("_new_key") | F.col("_changed"))
     following = by_key.rowsBetween(1, Window.unboundedFollowing)
-    keyed = keyed.withColumn("_next_close", F.first(F.when(F.col("_adds"), F.col("_as_of")), True).over(following))
+    keyed = keyed.withColumn("_next_close", F.first(F.when(F.col("_adds"), F.struct("_as_of", F.col(unit).alias("unit"))), True).over(following))
     # Several branches read the classified survivors; write them once to the shared
     # checkpoint folder so the change table is deduplicated and sorted only once.
     shared_scratch(keyed.sparkSession)
@@ -84,42 +84,63 @@ def _classified(initial: DataFrame, changes: DataFrame, keys: Sequence[str], val
     return keyed, nullkey, init_flags
 
 
+# The units between which a version was current: NULL for a version held before the first, and for one that still is.
+FROM_UNIT, TO_UNIT = "_from_unit", "_to_unit"
+
+
 def replay_type2(initial: DataFrame, changes: DataFrame, keys: Sequence[str], unit: str, time: str,
                  order: Sequence[Column]) -> DataFrame:
     """The tracked table after applying every unit of ``changes`` in ascending ``unit`` order."""
+    return versions_by_unit(initial, changes, keys, unit, time, order).select(*initial.columns)
+
+
+def versions_by_unit(initial: DataFrame, changes: DataFrame, keys: Sequence[str], unit: str, time: str,
+                     order: Sequence[Column]) -> DataFrame:
+    """The tracked table after every unit, each row with the unit that added it and the one that closed it.
+
+    The table right after a unit has as current rows those with no or an earlier ``FROM_UNIT`` (or the unit itself), and
+    no or a later ``TO_UNIT``, that were current at the start or added since.
+    """
     plain = [c for c in initial.columns if c not in TRACKING_COLUMNS]
     values = [c for c in plain if c not in keys]
     keyed, nullkey, _ = _classified(initial, changes, keys, values, unit, time, order)
+    none = F.lit(None).cast(changes.schema[unit].dataType)
 
     added = keyed.where("_adds").select(
         *plain,
         F.col("_next_close").isNull().alias("current_flag"),
         F.col("_as_of").alias("start_date"),
-        F.col("_next_close").alias("end_date"),
+        F.col("_next_close._as_of").alias("end_date"),
+        F.col(unit).alias(FROM_UNIT),
+        F.col("_next_close.unit").alias(TO_UNIT),
     )
     inserted_null = nullkey.select(
         *plain,
         F.lit(True).alias("current_flag"),
         F.col("_as_of").alias("start_date"),
         F.lit(None).cast(T.TimestampNTZType()).alias("end_date"),
+        F.col(unit).alias(FROM_UNIT),
+        none.alias(TO_UNIT),
     )
 
-    # Per key: first survivor, its time, and the key's next change after the first unit.
+    # Per key: first survivor, its unit, and the key's next change after the first unit.
     first = keyed.where("_first").select(
         *keys,
         *[F.col(v).alias(f"_s1_{v}") for v in values],
-        F.col("_as_of").alias("_as_of1"),
+        F.struct("_as_of", F.col(unit).alias("unit")).alias("_unit1"),
         F.col("_next_close").alias("_close_after_first"),
     )
     j = initial.join(first, list(keys), "left")
-    matched = F.col("_as_of1").isNotNull() & F.coalesce(F.col("current_flag"), F.lit(False))
+    matched = F.col("_unit1").isNotNull() & F.coalesce(F.col("current_flag"), F.lit(False))
     row_diff = differs([F.col(v) for v in values], [F.col(f"_s1_{v}") for v in values])
-    close_at = F.when(matched & row_diff, F.col("_as_of1")).when(matched, F.col("_close_after_first"))
-    kept_initial = j.select(
+    close_at = F.when(matched & row_diff, F.col("_unit1")).when(matched, F.col("_close_after_first"))
+    kept_initial = j.withColumn("_close", close_at).select(
         *plain,
-        F.when(close_at.isNotNull(), F.lit(False)).otherwise(F.col("current_flag")).alias("current_flag"),
+        F.when(F.col("_close").isNotNull(), F.lit(False)).otherwise(F.col("current_flag")).alias("current_flag"),
         F.col("start_date"),
-        F.coalesce(close_at, F.col("end_date")).alias("end_date"),
+        F.coalesce(F.col("_close._as_of"), F.col("end_date")).alias("end_date"),
+        none.alias(FROM_UNIT),
+        F.col("_close.unit").alias(TO_UNIT),
     )
     return kept_initial.unionByName(added).unionByName(inserted_null)
 

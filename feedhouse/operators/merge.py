@@ -34,6 +34,8 @@ from feedhouse.functions.compare import differs, keys_equal
 from feedhouse.functions.tracking import TRACKING_COLUMNS, stamp_new
 
 MODES = ("FULL", "INCREMENTAL", "BULK", "APPEND", "TYPE2")
+# What a merge did to a row (``insert``, ``overwrite``, ``close``, or NULL), and the columns whose values it replaced.
+OPERATION, REPLACED = "_operation", "_replaced"
 
 
 class MergeConflict(ValueError):
@@ -110,14 +112,24 @@ def merge_tracked(target: DataFrame, source: DataFrame, keys: Sequence[str], mod
     mode = mode.upper()
     if mode not in MODES:
         raise ValueError(f"unknown load mode {mode}")
+    if mode == "TYPE2":
+        return merge_scd2(target, source, keys, as_of)
+    return marked_merge(target, source, keys, mode, as_of).select(*target.columns)
+
+
+def marked_merge(target: DataFrame, source: DataFrame, keys: Sequence[str], mode: str, as_of: Column) -> DataFrame:
+    """The merge of every mode but TYPE2, with ``OPERATION`` and ``REPLACED`` telling what it did to each row."""
     plain = [c for c in target.columns if c not in TRACKING_COLUMNS]
     given = [c for c in plain if c in source.columns]
     source = source.select(*given)
     as_of = as_of.cast("timestamp_ntz")
+    nothing = F.array().cast("array<string>")
+    inserted = {OPERATION: F.lit("insert"), REPLACED: nothing}
+    untouched = {OPERATION: F.lit(None).cast("string"), REPLACED: nothing}
+    out = [*target.columns, OPERATION, REPLACED]
     if mode == "APPEND":
-        return target.unionByName(stamp_new(source, as_of), allowMissingColumns=True).select(*target.columns)
-    if mode == "TYPE2":
-        return merge_scd2(target, source, keys, as_of)
+        new = stamp_new(source, as_of).withColumns(inserted)
+        return target.withColumns(untouched).unionByName(new, allowMissingColumns=True).select(*out)
     # With key columns only nothing can differ, so only new keys go in.
     values = [c for c in _value_columns(target, keys) if c in given]
     keyed, unkeyed = _by_key(source, keys)
@@ -146,9 +158,12 @@ def merge_tracked(target: DataFrame, source: DataFrame, keys: Sequence[str], mod
             cols.append(F.when(overwrite, joined[_src(c)]).otherwise(joined[c]).alias(c))
         else:
             cols.append(joined[c])
-    new = keyed.join(held.select(*keys), list(keys), "left_anti").unionByName(unkeyed)
-    kept = joined.select(cols).unionByName(aside)
-    return kept.unionByName(stamp_new(new, as_of), allowMissingColumns=True).select(*target.columns)
+    changed = F.array_compact(F.array(*[F.when(overwrite & ~joined[c].eqNullSafe(joined[_src(c)]), F.lit(c.lower())) for c in values]))
+    cols.append(F.when(overwrite, "overwrite").when(close, "close").alias(OPERATION))
+    cols.append((changed if values else nothing).alias(REPLACED))
+    new = stamp_new(keyed.join(held.select(*keys), list(keys), "left_anti").unionByName(unkeyed), as_of)
+    kept = joined.select(cols).unionByName(aside.withColumns(untouched))
+    return kept.unionByName(new.withColumns(inserted), allowMissingColumns=True).select(*out)
 
 
 def merge_scd2(target: DataFrame, source: DataFrame, keys: Sequence[str], as_of: Column) -> DataFrame:

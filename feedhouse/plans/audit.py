@@ -25,6 +25,29 @@ def audit_summary(runs: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_loads(runs: DataFrame) -> DataFrame:
+    """Pairs of successful runs that wrote to one destination at the same time, with the span they share.
+
+    Runs logged twice count once, under their smallest id. Each run is looked up in the hours that it spans by the hour
+    in which the other one starts, so every pair is found exactly once and a destination's runs never meet all others.
+    """
+    timed = runs.where("status = 'SUCCESS' AND destination IS NOT NULL AND started_at <= ended_at")
+    once = timed.groupBy(*[c for c in runs.columns if c != "log_id"]).agg(F.min("log_id").alias("log_id"))
+    once = once.select("destination", "log_id", "started_at", "ended_at")
+
+    def hour(time: str) -> Column:
+        return F.floor(F.unix_micros(F.col(time).cast("timestamp")) / F.lit(3_600_000_000))
+
+    first = once.select("destination", *[F.col(c).alias(f"first_{c}") for c in once.columns[1:]],
+                        F.explode(F.sequence(hour("started_at"), hour("ended_at"))).alias("_hour"))
+    second = once.withColumn("_hour", hour("started_at"))
+    in_order = F.struct("first_started_at", "first_log_id") < F.struct("started_at", "log_id")
+    meet = (F.col("first_started_at") < F.col("ended_at")) & (F.col("started_at") < F.col("first_ended_at"))
+    return first.join(second, ["destination", "_hour"]).where(in_order & meet).select(
+        "destination", "first_log_id", F.col("log_id").alias("second_log_id"), F.col("started_at").alias("overlap_from"),
+        F.least("ended_at", "first_ended_at").alias("overlap_to"))
+
+
 def feed_outages(runs: DataFrame) -> DataFrame:
     """One row per unbroken series of failed runs of a feed, with the successful run that ended it.
 
@@ -83,3 +106,14 @@ SELECT feed_id, first(log_id ORDER BY started_at, log_id) AS first_log_id, min(s
        count(DISTINCT error_message) AS distinct_errors
 FROM tried WHERE status = 'FAILED' GROUP BY feed_id, successes
 """
+
+
+# Reference SQL (DuckDB) for overlapping loads.
+OVERLAPPING_LOADS_SQL = """
+WITH once AS (
+  SELECT min(log_id) AS id, destination AS d, started_at AS s, ended_at AS e
+  FROM ingestion_log WHERE status = 'SUCCESS' AND destination IS NOT NULL AND started_at <= ended_at
+  GROUP BY feed_id, source, destination, stage, file_format, load_type, started_at, ended_at, source_count,
+           rejected_count, destination_count, status, error_message)
+SELECT a.d, a.id, b.id, b.s, least(a.e, b.e) FROM once a JOIN once b ON a.d = b.d AND a.s < b.e AND b.s < a.e AND (a.s, a.id) < (b.s, b.id)
+"""

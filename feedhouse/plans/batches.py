@@ -18,6 +18,7 @@ from feedhouse.operators.dedup import one_row_per_key, survivor_order
 from feedhouse.operators.history import change_summary, replay_type2
 from feedhouse.operators.merge import merge_scd2, merge_tracked, upsert
 from feedhouse.plans.models import CUSTOMER_COLUMNS
+from feedhouse.sinks.warehouse import Warehouse
 
 CUSTOMER_KEYS = ("c_custkey",)
 CUSTOMER_VALUES = CUSTOMER_COLUMNS[1:]
@@ -68,6 +69,19 @@ def replay_batches(raw_customers: DataFrame, batches: DataFrame) -> DataFrame:
     return replay_type2(raw_customers, batches, CUSTOMER_KEYS, "batch_id", "extracted_at", batch_order())
 
 
+def replay_into(wh: Warehouse, name: str, batches: DataFrame) -> DataFrame:
+    """Bring a lasting history forward through ``batches``, which may have columns that it lacks.
+
+    Such a column joins the table first, NULL in every version so far; that alone opens no version. From then on it is
+    compared like the others, so a delivered value changes a current version that holds NULL.
+    """
+    held, given = wh.read(name), [f for f in batches.schema.fields if f.name not in ("batch_id", "extracted_at")]
+    held = held.withColumns({f.name: F.lit(None).cast(f.dataType) for f in given if f.name not in held.columns})
+    order = survivor_order(["extracted_at"], [f.name for f in given if f.name not in CUSTOMER_KEYS])
+    wh.publish(name, replay_type2(held, batches, CUSTOMER_KEYS, "batch_id", "extracted_at", order))
+    return wh.read(name)
+
+
 def batch_change_summary(raw_customers: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch: rows arrived, kept, NULL keys, new keys, changed, unchanged and late."""
     return change_summary(raw_customers, batches, CUSTOMER_KEYS, "batch_id", "extracted_at", batch_order())

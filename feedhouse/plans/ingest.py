@@ -3,14 +3,15 @@
 A load of one feed:
 
 1. creates the destination from the feed's mapping if it is absent, and adds
-   any missing tracking columns (flag TRUE, dates NULL);
+   any missing tracking columns (flag TRUE, dates NULL) and mapped columns
+   (NULL in the rows so far);
 2. stages this run's parse of the feed's files in a folder of its own:
    accepted rows, and rejected records kept in quarantine with path and text;
 3. keeps one row per key (latest ``landed_at``, then greatest path, then the
    smallest remaining values in mapping order, NULLs first);
 4. merges into the destination by the feed's mode and publishes one finished
-   snapshot (APPEND adds an append snapshot instead of rewriting, and takes
-   each file once by path, whatever the run);
+   snapshot, which rewrites only the parts of a large table that change
+   (APPEND adds an append snapshot with every record of every file);
 5. appends one audit row with counts, status and error.
 
 INCREMENTAL and BULK fail when no record is accepted; APPEND fails, writing
@@ -24,9 +25,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,13 +38,17 @@ from feedhouse.functions.tracking import TRACKING_FIELDS, TRACKING_COLUMNS, stam
     with_missing_tracking
 from feedhouse.operators.dedup import one_row_per_key, survivor_order
 from feedhouse.operators.keys import next_id
-from feedhouse.operators.merge import merge_tracked
-from feedhouse.sinks.warehouse import Warehouse
+from feedhouse.operators.merge import OPERATION, marked_merge, merge_tracked
+from feedhouse.runtime import shared_scratch
+from feedhouse.sinks.warehouse import PART, Warehouse
 from feedhouse.sources.feeds import LOAD_MODES, Feed
 from feedhouse.sources.landed import parse_feed, split_checked
 
 log = logging.getLogger(__name__)
 
+# Feeds whose files are parsed at the same time; they are still merged one after another.
+STAGED_AT_ONCE = 4
+
 AUDIT_TABLE = "data_ingestion_log"
 AUDIT_SCHEMA = T.StructType(
     [
@@ -90,12 +98,21 @@ def mapping_schema(feed: Feed) -> T.StructType:
 
 
 def prepare_destination(wh: Warehouse, feed: Feed) -> DataFrame:
-    """Create the destination if absent and add any missing tracking columns."""
+    """The destination with every tracking and mapped column; missing tracking columns are added at once.
+
+    Missing mapped columns are NULL here and join the table with the rows that the load writes.
+    """
     wh.create_if_absent(feed.table, mapping_schema(feed))
     table = wh.read(feed.table)
     if not set(TRACKING_COLUMNS) <= set(table.columns):
         wh.publish(feed.table, with_missing_tracking(table))
-    return wh.read(feed.table)
+        table = wh.read(feed.table)
+    return with_mapped_columns(table, feed)
+
+
+def with_mapped_columns(table: DataFrame, feed: Feed) -> DataFrame:
+    have = {c.lower() for c in table.columns}
+    return table.withColumns({c.name: F.lit(None).cast(c.field_type.spark_type) for c in feed.columns if c.name not in have})
 
 
 def resolve_keys(feed: Feed, target: DataFrame) -> list[str]:
@@ -143,26 +160,16 @@ def published_load(wh: Warehouse, feed: Feed, tag: str) -> tuple[dt.datetime, dt
     if attempts := wh.committed_folders(staging_folder(wh, feed, tag)):
         started = dt.datetime.strptime(attempts[-1].rsplit("/", 1)[1].split("-")[1], "%Y%m%dT%H%M%S%f")
         accepted = wh.spark.read.parquet(attempts[-1]).where("_ok").count()
-    return started, ended, accepted, wh.read(feed.table).count(), "SUCCESS", None
-
+    return started, ended, accepted, wh.read(feed.table, tag=tag).count(), "SUCCESS", None
 
-def not_yet_appended(wh: Warehouse, feed: Feed, landed: DataFrame) -> DataFrame:
-    """The landed files whose records no published load of this feed has appended, by path."""
-    tags = [tag for tag in wh.tags(feed.table) if f"feed{feed.feed_id}" in tag.split("-")]
-    staged = [folder for tag in tags for folder in wh.committed_folders(staging_folder(wh, feed, tag))[-1:]]
-    if not staged:
-        return landed
-    return landed.join(wh.spark.read.parquet(*staged).select("path").distinct(), "path", "left_anti").select(*landed.columns)
 
-
-def stage(spark: SparkSession, wh: Warehouse, feed: Feed, landed: DataFrame, tag: str, check_count: bool
-          ) -> Staged:
+def stage(spark: SparkSession, wh: Warehouse, feed: Feed, landed: DataFrame, tag: str) -> Staged:
     """Parse once and write this run's checked records apart from other runs.
 
     Accepted rows and quarantined records (path, raw text, reason) are both
     read back from that one write; their counts are observed while writing.
     """
-    parsed = parse_feed(landed, feed, check_count=check_count)
+    parsed = parse_feed(landed, feed, check_count=feed.load_mode != "APPEND")
     folder = f"{staging_folder(wh, feed, tag)}/attempt-{dt.datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     seen = Observation("staged")
     checked = parsed.checked.observe(
@@ -174,6 +181,23 @@ def stage(spark: SparkSession, wh: Warehouse, feed: Feed, landed: DataFrame, tag
     return Staged(accepted, quarantine, int(metrics["records"]), int(metrics["accepted"]))
 
 
+def stage_ahead(pool: Executor, wh: Warehouse, feeds: list[Feed], landed: DataFrame, tags: dict[int, str]
+                ) -> dict[int, Callable[[], Staged]]:
+    """Begin parsing the files of several feeds, so that small ones do not wait for each other; by feed id.
+
+    Feeds without files are settled by one look at the listing.
+    """
+    usable = [f for f in feeds if f.columns and f.prefix is not None]
+    taken = landed.agg(*[F.coalesce(F.bool_or(F.col("path").startswith(f.prefix)), F.lit(False)) for f in usable]).first() if usable else ()
+
+    def nothing(feed: Feed) -> Staged:
+        accepted, quarantine = split_checked(parse_feed(landed.limit(0), feed).checked, [c.name for c in feed.columns])
+        return Staged(accepted, quarantine, 0, 0)
+
+    return {f.feed_id: pool.submit(stage, wh.spark, wh, f, landed, tags[f.feed_id]).result if any_file else partial(nothing, f)
+            for f, any_file in zip(usable, taken, strict=True)}
+
+
 def latest_per_key(accepted: DataFrame, feed: Feed, target: DataFrame, keys: list[str]) -> DataFrame:
     """The accepted rows that a merge applies: the mapped columns, one row per key, and all rows without a key."""
     by_lower = {c.lower(): c for c in target.columns}
@@ -184,9 +208,54 @@ def latest_per_key(accepted: DataFrame, feed: Feed, target: DataFrame, keys: lis
     return survivors.select(*(c for c in survivors.columns if c.lower() in mapped))
 
 
+def merge_into(wh: Warehouse, feed: Feed, target: DataFrame, source: DataFrame, keys: list[str], as_of: Column, tag: str) -> int:
+    """Merge ``source`` into the feed's table and publish it; returns the table's row count.
+
+    A table laid out in parts by these keys is read and compared only where ``source`` has keys, and written only where
+    a row changes. Any other table is rewritten, and laid out in parts once it is large enough.
+    """
+    layout = wh.layout(feed.table)
+    if layout is None or layout.keys != tuple(keys):
+        return wh.publish(feed.table, merge_tracked(target, source, keys, feed.load_mode, as_of), tag=tag, keys=keys)
+    shared_scratch(wh.spark)
+    source = source.withColumn(PART, layout.part()).checkpoint(eager=True)
+
+    def parts_of(rows: DataFrame) -> list[int]:
+        return sorted(r[0] for r in rows.select(layout.part()).distinct().collect())
+
+    def held(parts: list[int]) -> DataFrame:
+        return with_mapped_columns(wh.read(feed.table, parts), feed)
+
+    marked = marked_merge(held(parts_of(source)), source.drop(PART), keys, feed.load_mode, as_of)
+    changed = parts_of(marked.where(F.col(OPERATION).isNotNull()))
+    if not changed:
+        wh.patch(feed.table, None, tag=tag)
+    else:
+        part_source = source.where(F.col(PART).isin(changed)).drop(PART)
+        wh.patch(feed.table, merge_tracked(held(changed), part_source, keys, feed.load_mode, as_of), tag=tag)
+    return wh.read(feed.table).count()
+
+
+def change_table(feed: Feed) -> str:
+    """Where the rows that loads changed in the feed's destination are published."""
+    return f"{feed.table}_changes"
+
+
+def publish_changes(wh: Warehouse, feed: Feed, marked: DataFrame, tag: str) -> None:
+    """Publish the rows that a load inserts, overwrites or closes, in full, once per load."""
+    name = change_table(feed)
+    if tag not in wh.tags(name):
+        wh.append(name, marked.where(F.col(OPERATION).isNotNull()), tag=tag)
+
+
 def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
-              tag: str | None = None) -> tuple[int, int]:
-    """Load one feed by its mode; returns (source count, destination count) or raises LoadFailed."""
+              tag: str | None = None, record_changes: bool = False, staged: Callable[[], Staged] | None = None
+              ) -> tuple[int, int]:
+    """Load one feed by its mode; returns (source count, destination count) or raises LoadFailed.
+
+    With ``record_changes`` the changed rows are published first (:func:`publish_changes`). ``staged`` gives the feed's
+    parsed files where that was begun already.
+    """
     mode = feed.load_mode
     if mode not in LOAD_MODES:
         raise LoadFailed(f"unknown load type {mode}")
@@ -195,27 +264,37 @@ def load_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
     if not feed.columns:
         raise LoadFailed("the feed has no active column mapping")
     tag = tag or run_tag(as_of, feed.feed_id)
-    if mode == "APPEND" and tag == run_tag(as_of, feed.feed_id):
-        landed = not_yet_appended(wh, feed, landed)
     new = not wh.exists(feed.table)
     # A new destination takes the mapping's schema; its first published snapshot creates it.
     target = spark.createDataFrame([], mapping_schema(feed)) if new else prepare_destination(wh, feed)
-    staged = stage(spark, wh, feed, landed, tag, check_count=mode != "APPEND")
-    accepted, n_accepted = staged.accepted, staged.accepted_count
+    found = staged() if staged else stage(spark, wh, feed, landed, tag)
+    accepted, n_accepted = found.accepted, found.accepted_count
     stamp = ts_literal(as_of)
+    if found.records == 0 and mode in ("FULL", "APPEND"):
+        if new:
+            return 0, wh.publish(feed.table, target, tag=tag)
+        wh.patch(feed.table, None, tag=tag)
+        return 0, target.count()
     if mode == "APPEND":
-        n_read = staged.records
+        n_read = found.records
         if n_read > n_accepted:
             raise LoadFailed("a value does not fit its column type", n_read)
         before = 0 if new else target.count()
-        added = wh.append(feed.table, stamp_new(conform(accepted, target), stamp), tag=tag)
+        rows = conform(accepted, target)
+        if record_changes:
+            publish_changes(wh, feed, marked_merge(target.limit(0), rows, [], mode, stamp), tag)
+        added = wh.append(feed.table, stamp_new(rows, stamp), tag=tag)
         return n_read, before + added
     if n_accepted == 0 and mode in ("INCREMENTAL", "BULK"):
         raise LoadFailed("no record was accepted")
     keys = resolve_keys(feed, target)
+    if n_accepted == 0 and not new:
+        wh.patch(feed.table, None, tag=tag)
+        return 0, target.count()
     survivors = latest_per_key(accepted, feed, target, keys)
-    merged = merge_tracked(target, survivors, keys, mode, stamp)
-    return n_accepted, wh.publish(feed.table, merged, tag=tag)
+    if record_changes:
+        publish_changes(wh, feed, marked_merge(target, survivors, keys, mode, stamp), tag)
+    return n_accepted, merge_into(wh, feed, target, survivors, keys, stamp, tag)
 
 
 def next_log_id(wh: Warehouse) -> int:
@@ -228,7 +307,7 @@ def next_log_id(wh: Warehouse) -> int:
 
 def audit_row(feed: Feed, log_id: int, started: dt.datetime, ended: dt.datetime, source_count: int,
               destination_count: int, status: str, error: str | None) -> tuple:
-    return (log_id, feed.feed_id, feed.source, feed.destination, feed.stage, feed.file_format, feed.load_mode,
+    return (log_id, feed.feed_id, feed.source_path, feed.destination, feed.stage, feed.file_format, feed.load_mode,
             started, ended, source_count, destination_count, status, error)
 
 
@@ -249,11 +328,12 @@ def append_audit(wh: Warehouse, feed: Feed, started: dt.datetime, ended: dt.date
 
 
 def attempt_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
-                 tag: str) -> tuple[dt.datetime, dt.datetime, int, int, str, str | None]:
+                 tag: str, record_changes: bool = False, staged: Callable[[], Staged] | None = None
+                 ) -> tuple[dt.datetime, dt.datetime, int, int, str, str | None]:
     """Load one feed; returns its start, end, counts, status and error. Failures are caught, never raised."""
     started = dt.datetime.now()
     try:
-        source_count, destination_count = load_feed(spark, wh, landed, feed, as_of, tag)
+        source_count, destination_count = load_feed(spark, wh, landed, feed, as_of, tag, record_changes, staged)
         status, error = "SUCCESS", None
     except LoadFailed as e:
         source_count, destination_count, status, error = e.source_count, 0, "FAILED", str(e)
@@ -274,10 +354,7 @@ def run_feed(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed,
 
 def audit_rows(wh: Warehouse, tags: set[str]) -> DataFrame:
     """The audit rows appended under the given tags."""
-    paths = [s.path for s in wh.snapshots(AUDIT_TABLE) if s.tag in tags]
-    if not paths:
-        return wh.spark.createDataFrame([], AUDIT_SCHEMA)
-    return wh.spark.read.schema(AUDIT_SCHEMA).parquet(*paths)
+    return wh.read_units(AUDIT_TABLE, tags) if wh.exists(AUDIT_TABLE) else wh.spark.createDataFrame([], AUDIT_SCHEMA)
 
 
 def apply_once(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed, as_of: dt.datetime,
@@ -298,8 +375,8 @@ def apply_once(spark: SparkSession, wh: Warehouse, landed: DataFrame, feed: Feed
     return tag, True
 
 
-def ingest_feeds(spark: SparkSession, wh: Warehouse, landed: DataFrame, feeds: list[Feed], as_of: dt.datetime
-                 ) -> DataFrame:
+def ingest_feeds(spark: SparkSession, wh: Warehouse, landed: DataFrame, feeds: list[Feed], as_of: dt.datetime,
+                 after_feed: Callable[[Feed, str], None] | None = None, record_changes: bool = False) -> DataFrame:
     """Run every active feed by its mode, one after another; return this run's audit rows.
 
     Inactive feeds (flag false or NULL) are not selected; an unknown mode is
@@ -307,26 +384,31 @@ def ingest_feeds(spark: SparkSession, wh: Warehouse, landed: DataFrame, feeds: l
     appended together once every feed has been tried, as one snapshot tagged
     with the run. A finished run is not repeated; after a stop, a rerun with
     the same ``as_of`` skips the feeds whose destination already holds this
-    run's snapshot and logs them from their staged rows.
+    run's snapshot and logs them from their staged rows. ``after_feed`` is called
+    with each feed and its status right after its turn.
     """
     run = f"run{as_of:%Y%m%dT%H%M%S%f}"
     if run in wh.tags(AUDIT_TABLE):
         return audit_rows(wh, {run})
     log_id = next_log_id(wh)
-    rows = []
+    running = [f for f in feeds if f.active and f.load_mode in LOAD_MODES]
     for feed in feeds:
-        if not feed.active:
-            continue
-        if feed.load_mode not in LOAD_MODES:
+        if feed.active and feed.load_mode not in LOAD_MODES:
             log.warning("feed %s has unknown load type %s; skipped", feed.feed_id, feed.load_mode)
-            continue
-        tag = run_tag(as_of, feed.feed_id)
-        if wh.exists(feed.table) and tag in wh.tags(feed.table):
-            attempt = published_load(wh, feed, tag)
-        else:
-            attempt = attempt_feed(spark, wh, landed, feed, as_of, tag)
-        rows.append(audit_row(feed, log_id, *attempt))
-        log_id += 1
+    tags = {f.feed_id: run_tag(as_of, f.feed_id) for f in running}
+    published = {f.feed_id for f in running if wh.exists(f.table) and tags[f.feed_id] in wh.tags(f.table)}
+    rows = []
+    with ThreadPoolExecutor(STAGED_AT_ONCE) as pool:
+        staged = stage_ahead(pool, wh, [f for f in running if f.feed_id not in published], landed, tags)
+        for number, feed in enumerate(running):
+            tag = tags[feed.feed_id]
+            if feed.feed_id in published:
+                attempt = published_load(wh, feed, tag)
+            else:
+                attempt = attempt_feed(spark, wh, landed, feed, as_of, tag, record_changes, staged.get(feed.feed_id))
+            if after_feed:
+                after_feed(feed, attempt[4])
+            rows.append(audit_row(feed, log_id + number, *attempt))
     if rows:
         append_audit_rows(wh, rows, run)
     return audit_rows(wh, {run})

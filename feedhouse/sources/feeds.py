@@ -66,10 +66,10 @@ class MappedColumn:
 class Feed:
     feed_id: int
     name: str | None
-    source_path: str
-    destination: str
+    source_path: str | None
+    destination: str | None
     stage: str | None
-    file_format: str
+    file_format: str | None
     load_mode: str
     keys: tuple[str, ...]
     active: bool
@@ -77,22 +77,25 @@ class Feed:
     mapping_error: str | None = None
 
     @property
-    def prefix(self) -> str:
-        """Paths of this feed's files start with ``@<stage>/<source_path>``."""
-        return f"@{self.stage or ''}/{self.source_path}"
+    def prefix(self) -> str | None:
+        """Paths of this feed's files start with ``@<stage>/<source_path>``; a feed without either picks up none."""
+        return None if self.stage is None or self.source_path is None else f"@{self.stage}/{self.source_path}"
 
     @property
     def dialect(self) -> CsvDialect:
-        return dialect(self.file_format)
+        return dialect(self.file_format or "")
 
     @property
-    def table(self) -> str:
-        return destination_table(self.destination)
+    def readable(self) -> bool:
+        """Whether the feed names a known file format."""
+        try:
+            return bool(self.dialect)
+        except ValueError:
+            return False
 
     @property
-    def source(self) -> str:
-        """Where the feed's files are read from, as logged: the stage location."""
-        return self.prefix
+    def table(self) -> str:
+        return destination_table(self.destination or "")
 
 
 def load_feeds(headers: DataFrame, columns: DataFrame) -> list[Feed]:
@@ -106,8 +109,7 @@ def load_feeds(headers: DataFrame, columns: DataFrame) -> list[Feed]:
     for h in normalised_headers(headers).orderBy("feed_id").collect():
         cols, error = _mapped_columns(mapping.get(h.feed_id, []))
         feeds.append(
-            Feed(h.feed_id, h.feed_name, h.source_path or "", h.destination or "", h.stage_name,
-                 h.file_format or "", h.load_mode, tuple(h.key_list), bool(h.runs), cols, error)
+            Feed(h.feed_id, h.feed_name, h.source_path, h.destination, h.stage_name, h.file_format, h.load_mode, tuple(h.key_list), bool(h.runs), cols, error)
         )
     return feeds
 

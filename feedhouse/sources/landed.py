@@ -30,10 +30,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedhouse.sources.dialects import CsvDialect
+from feedhouse.sources.dialects import DIALECTS, CsvDialect
 from feedhouse.sources.feeds import Feed, MappedColumn
 
 FILE_COLUMNS = ("file_id", "path", "landed_at")
+# What Spark's binary-file source gives; a stream has to declare it.
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def quoted_record(delimiter: str) -> str:
@@ -51,6 +53,9 @@ PLAIN_RECORD = r"(?=[\s\S])([^\n]*+)(?:\n|\z)"
 
 _GZIP_MAGIC = bytes([0x1F, 0x8B])
 
+# What bytes that are not UTF-8 read as, and what stands for a genuine such character in a file that has such bytes.
+REPLACEMENT, GENUINE = "\ufffd", "\ufdd0"
+
 
 @F.pandas_udf(T.BinaryType())
 def gunzip(content: pd.Series) -> pd.Series:
@@ -71,12 +76,14 @@ def gunzip(content: pd.Series) -> pd.Series:
 gunzip = gunzip.asNondeterministic()
 
 
-def list_stage_files(spark: SparkSession, uri: str, stage_name: str) -> DataFrame:
+def list_stage_files(spark: SparkSession, uri: str, stage_name: str, stream: bool = False) -> DataFrame:
     """A landed-file listing of every file under ``uri``, shaped like the landed table.
 
-    Paths become ``@<stage_name>/<path below uri>``, so feeds select them by prefix.
+    Paths become ``@<stage_name>/<path below uri>``, so feeds select them by prefix. As a stream, the listing goes on
+    with the files that land later.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(uri)
+    reader = (spark.readStream.schema(BINARY_FILES) if stream else spark.read).format("binaryFile")
+    files = reader.option("recursiveFileLookup", "true").load(uri)
     # Spark reports each file under the folder's qualified name, so strip that form.
     folder = spark._jvm.org.apache.hadoop.fs.Path(uri)
     qualified = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
@@ -94,7 +101,7 @@ def list_stage_files(spark: SparkSession, uri: str, stage_name: str) -> DataFram
 
 def feed_files(landed: DataFrame, feed: Feed) -> DataFrame:
     """The landed files a feed picks up: paths under ``@<stage>/<source_path>``."""
-    if not feed.stage:
+    if feed.prefix is None:
         return landed.where(F.lit(False))
     return landed.where(F.col("path").startswith(feed.prefix))
 
@@ -104,7 +111,8 @@ def decoded(files: DataFrame) -> DataFrame:
 
     A ``.gz`` path is gunzipped; gzip bytes under any other name, or a ``.gz``
     path that does not decompress, reject the file whole. Bytes that are not
-    UTF-8 read as U+FFFD and mark the file ``damaged``.
+    UTF-8 read as U+FFFD and mark the file ``damaged``; :func:`with_damage`
+    then tells which records they are in.
     """
     gz_name = F.lower(F.col("path")).endswith(".gz")
     magic = F.coalesce(F.substring(F.col("content"), 1, 2) == F.lit(_GZIP_MAGIC), F.lit(False))
@@ -112,14 +120,23 @@ def decoded(files: DataFrame) -> DataFrame:
     both = files.withColumn("_unzipped", gunzip(F.when(gz_name, F.col("content")))).withColumn(
         "_bytes", F.when(gz_name, F.col("_unzipped")).when(~magic, F.col("content")))
     text = F.coalesce(F.col("_bytes").cast("string"), F.lit(""))
+    damaged = ~F.is_valid_utf8(text)
     return both.select(
         *keep,
         F.col("_bytes").isNull().alias("file_rejected"),
-        (~F.is_valid_utf8(text)).alias("damaged"),
-        F.make_valid_utf8(text).alias("text"),
+        damaged.alias("damaged"),
+        F.when(damaged, F.make_valid_utf8(F.replace(text, F.lit(REPLACEMENT), F.lit(GENUINE)))).otherwise(text).alias("text"),
     )
 
 
+def with_damage(recs: DataFrame) -> DataFrame:
+    """Turn ``damaged`` from a property of the file into one of the record, and restore the record's own characters."""
+    return recs.withColumns({
+        "damaged": F.coalesce(F.col("damaged") & F.contains("record", F.lit(REPLACEMENT)), F.lit(False)),
+        "record": F.when(F.col("damaged"), F.replace("record", F.lit(GENUINE), F.lit(REPLACEMENT))).otherwise(F.col("record")),
+    })
+
+
 def split_records(text: Column, dialect: CsvDialect) -> Column:
     """The text's records after the header, in order."""
     pattern = quoted_record(dialect.delimiter) if dialect.quoted else PLAIN_RECORD
@@ -132,7 +149,7 @@ def records(files: DataFrame, dialect: CsvDialect) -> DataFrame:
     keep = [c for c in files.columns if c not in ("text", "file_rejected")]
     exploded = files.where(~F.col("file_rejected")).select(
         *keep, F.posexplode(split_records(F.col("text"), dialect)).alias("_pos", "record"))
-    return exploded.select(*keep, (F.col("_pos") + 1).alias("record_no"), "record")
+    return with_damage(exploded.select(*keep, (F.col("_pos") + 1).alias("record_no"), "record"))
 
 
 def fields(record: Column, dialect: CsvDialect) -> tuple[Column, Column]:
@@ -204,11 +221,6 @@ def checked_columns(names: Sequence[str]) -> list[Column | str]:
             F.col("_problem.column_name").alias("column_name"), "_ok"]
 
 
-def unreadable_record() -> Column:
-    """Whether bytes of the record are not UTF-8."""
-    return F.col("damaged") & F.contains("record", F.lit("\ufffd"))
-
-
 def bind(recs: DataFrame, dialect: CsvDialect, columns: Sequence[MappedColumn], check_count: bool = True
          ) -> DataFrame:
     """Records split into fields and checked against the mapping.
@@ -219,16 +231,17 @@ def bind(recs: DataFrame, dialect: CsvDialect, columns: Sequence[MappedColumn],
     vals, well_formed = fields(F.col("record"), dialect)
     staged = recs.withColumns({"_fields": vals, "_well_formed": well_formed})
     count_ok = F.size("_fields") == F.lit(len(columns)) if check_count else F.lit(True)
-    return check_fields(staged, columns, count_ok, unreadable_record())
+    return check_fields(staged, columns, count_ok, F.col("damaged"))
 
 
 def records_by_feed(landed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Every feed's records from one pass over the landed files, each file read and decompressed once.
 
     One row per file, feed that picks it up and record, with ``_problem`` as in :func:`first_problem`. A file without
-    records, or rejected whole, has one row with a NULL ``record_no``.
+    records, or rejected whole, has one row with a NULL ``record_no``. A feed whose file format is unknown reads none of
+    its files: they count as rejected whole for it.
     """
-    feeds = [f for f in feeds if f.stage]
+    feeds = [f for f in feeds if f.prefix is not None]
     if not feeds:
         return landed.sparkSession.createDataFrame(
             [], "file_id bigint, path string, file_rejected boolean, feed_id bigint, record_no bigint, record string, "
@@ -241,23 +254,27 @@ def records_by_feed(landed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             groups.setdefault(setting(f), []).append(f.feed_id)
         return F.coalesce(*[F.when(F.col("feed_id").isin(ids), value(s)) for s, ids in groups.items()])
 
+    unknown = [f.feed_id for f in feeds if not f.readable]
+
     def dialect_of(f: Feed) -> CsvDialect:
-        return f.dialect
+        return f.dialect if f.readable else DIALECTS["S3_CSV_COMMA_WO_DOUBLE_QUOTES_SKIP_HEADER_0"]
 
     takers = F.array_compact(F.array(*[F.when(F.col("path").startswith(f.prefix), F.lit(f.feed_id).cast(T.LongType()))
                                        for f in feeds]))
     taken = landed.withColumn("_takers", takers).where(F.size("_takers") > 0)
     files = decoded(taken).withColumn("feed_id", F.explode("_takers"))
+    if unknown:
+        files = files.withColumn("file_rejected", F.col("file_rejected") | F.col("feed_id").isin(unknown))
     split = by_feed(dialect_of, lambda d: split_records(F.col("text"), d))
     keep = ["file_id", "path", "file_rejected", "damaged", "feed_id"]
     recs = files.select(*keep, F.posexplode_outer(F.when(~F.col("file_rejected"), split)).alias("_pos", "record"))
-    staged = recs.withColumns({
+    staged = with_damage(recs).withColumns({
         "record_no": (F.col("_pos") + 1).cast(T.LongType()),
         "_fields": by_feed(dialect_of, lambda d: fields(F.col("record"), d)[0]),
         "_well_formed": by_feed(dialect_of, lambda d: fields(F.col("record"), d)[1]),
     })
     return staged.withColumn("_problem", F.when(F.col("record").isNotNull(), by_feed(
-        lambda f: f.columns, lambda cols: first_problem(cols, F.size("_fields") == len(cols), unreadable_record()))))
+        lambda f: f.columns, lambda cols: first_problem(cols, F.size("_fields") == len(cols), F.col("damaged")))))
 
 
 def parse_feed(landed: DataFrame, feed: Feed, check_count: bool = True) -> Parsed:

@@ -148,8 +148,10 @@ def test_loads_build_up_one_warehouse(spark, sf0001, tmp_path):
     first = _rows(jobs.load_append(spark, sf0001, warehouse=place))
     assert first
     assert _rows(jobs.load_append(spark, sf0001, warehouse=place)) == first
-    # A later run finds no new file, so it has nothing to append.
-    assert _rows(jobs.load_append(spark, sf0001, as_of=dt.datetime(2030, 1, 1), warehouse=place)) == first
+    # A later run appends every record of every file again.
+    later = dt.datetime(2030, 1, 1)
+    again = _rows(jobs.load_append(spark, sf0001, as_of=later, warehouse=place))
+    assert again - first == Counter({(*row[:10], later, None): n for row, n in first.items()})
     assert _rows(jobs.load_full(spark, sf0001, feed_id=8, warehouse=place))
     log = jobs.new_warehouse(spark, sf0001, "", place).read(ingest.AUDIT_TABLE).collect()
     assert sorted((r.log_id, r.feed_id, r.status) for r in log) == [(1, 16, "SUCCESS"), (2, 16, "SUCCESS"), (3, 8, "SUCCESS")]
