@@ -43,6 +43,27 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[TextSlice
         first = last
 
 
+def long_text_windows(part: TextSlice, size: int, overlap: int) -> Iterator[tuple[TextSlice, int]]:
+    """A slice as it is, or a single long document in windows of ``size`` bytes that each reach ``overlap`` bytes further.
+
+    Also tells where each window starts in its document.
+    """
+    if part.last - part.first > 1 or len(part.data) <= size + overlap:
+        yield part, 0
+        return
+    for at in range(0, len(part.data) - overlap, size):
+        data = part.data[at : at + size + overlap]
+        yield TextSlice(part.first, part.last, data, np.zeros(1, np.int64), np.array([len(data)])), at
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, made longer until no column has it."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the session's shared folder and read it back: a cut lineage that outlives lost executors.
 

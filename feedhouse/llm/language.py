@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedhouse.llm.buffers import text_slices
+from feedhouse.llm.buffers import text_slices, unused
 
 #: Labelled documents and letters per language that the automata are built from.
 SAMPLE_DOCUMENTS = 400
@@ -142,9 +142,10 @@ def language_samples(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, let
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= documents)
         .withColumn("before", F.sum("size").over(Window.partitionBy("lang").orderBy("size", "h")))
         .where((F.col("before") - F.col("size")) < letters)
-        .select("lang", "h")
+        .select("lang", "h", (F.lit(letters) - F.col("before") + F.col("size")).cast("int").alias("room"))
     )
-    rows = picked.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "h").agg(F.first("text").alias("text")).orderBy("lang", "h")
+    # The last text is cut where the sample is full.
+    rows = picked.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "h").agg(F.first(F.left("text", "room")).alias("text")).orderBy("lang", "h")
     samples: dict[str, list[str]] = {}
     for row in rows.toLocalIterator():
         samples.setdefault(row["lang"], []).append(row["text"])
@@ -157,9 +158,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, keep: list[str] | N
     Returns the columns named in ``keep`` (``doc_id`` unless given) with ``lang_pred`` and ``score``. The score is
     one minus the winner's bits per letter over the runner-up's: 0 for a tie, near 1 for a clear case. Ties go to the
     name that sorts first. A null text, or one without a letter, is ``und`` with score 0, as is every text when
-    nothing is labelled. Repeated rows are predicted alike. Other columns of either table are not read.
+    nothing is labelled. Repeated rows are predicted alike. Other columns of either table are not read; columns in
+    ``keep`` that are named like the results are replaced.
     """
-    keep = ["doc_id"] if keep is None else keep
+    keep = ["doc_id"] if keep is None else [name for name in keep if name.lower() not in ("lang_pred", "score")]
     parser = CrossParser(language_samples(labelled))
     shared = docs.sparkSession.sparkContext.broadcast(parser)
 
@@ -184,7 +186,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, keep: list[str] | N
     out = docs.select(*keep).limit(0).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     sent = keep if "text" in keep else [*keep, "text"]
     text_at = sent.index("text")
-    has_letter = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias("_has_letter")
+    has_letter = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias(unused("has_letter", sent))
     return docs.select(*sent, has_letter).mapInArrow(predict, out)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.buffers import written
+from feedhouse.llm.buffers import written, unused
 
 #: Exponent on a source's share of documents: 1 keeps the shares, 0 makes all sources equal.
 TEMPERATURE = 0.5
@@ -53,19 +53,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, temperature:
     ``docs`` and ``copy`` (from 1), which replaces a column of that name. Null ids, texts and sources are values like
     any other; an empty table stays empty.
     """
-    rates = source_rates(docs, weights, temperature, epochs)
-    tables = rates.select(F.struct("source", poisson_table(F.col("rate")).alias("cdf")).alias("_mix"))
     columns = [name for name in docs.columns if name.lower() != "copy"]
+    mix, chance, copies, place = (unused(name, columns) for name in ("mix", "chance", "copies", "place"))
+    rates = source_rates(docs, weights, temperature, epochs)
+    tables = rates.select(F.struct("source", poisson_table(F.col("rate")).alias("cdf")).alias(mix))
     identity = (F.lit(seed), "doc_id", "text")
-    chance = F.shiftrightunsigned(F.xxhash64(*identity), 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("_mix.cdf", lambda p: p <= F.col("_chance")))
+    at = F.shiftrightunsigned(F.xxhash64(*identity), 11) / F.lit(float(1 << 53))
     return (
-        docs.select(*columns, chance.alias("_chance"))
-        .join(tables, F.col("source").eqNullSafe(F.col("_mix.source")))
-        .withColumn("_copies", copies).where("_copies > 0")
-        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
-        .withColumn("_place", F.xxhash64(*identity, "copy"))
-        .repartition("_place").sortWithinPartitions("_place").drop("_place")
+        docs.select(*columns, at.alias(chance))
+        .join(tables, F.col("source").eqNullSafe(F.col(mix)["source"]))
+        .withColumn(copies, F.size(F.filter(F.col(mix)["cdf"], lambda p: p <= F.col(chance)))).where(F.col(copies) > 0)
+        .select(*columns, F.explode(F.sequence(F.lit(1), F.col(copies))).alias("copy"))
+        .withColumn(place, F.xxhash64(*identity, "copy"))
+        .repartition(place).sortWithinPartitions(place).drop(place)
     )
 
 

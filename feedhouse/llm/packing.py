@@ -9,10 +9,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedhouse.llm.buffers import written
+from feedhouse.llm.buffers import text_slices, written
 
 SEQUENCE_TOKENS = 4096
 #: Words whose token ids a process remembers; the first ones it meets are mostly the frequent ones.
@@ -25,14 +26,54 @@ END_OF_TEXT = 1
 MARK = "\x01"
 
 
+#: Words that are tokenized in one call.
+WORDS_A_CALL = 20_000
+#: Bytes of text whose words are looked up together; a longer document is handled alone.
+LOOKED_UP_BYTES = 8 << 20
+#: ASCII punctuation that ends a word. Special tokens such as "<|name|>" hold none of these before their end.
+CLOSING = r"([a-z0-9])([!-&(-/:-@\[-`{}~]+)(\s|$)"
+
+
 def ids_of_words(tokenizer, words: list[str]) -> dict[str, bytes]:
     """Token ids of each word. One call for many words joined by ``MARK`` costs a third of a call for each."""
-    plain = [word for word in words if MARK not in word]
-    joined, mark, *others = (np.array(found.ids, "<u4") for found in tokenizer.encode_batch_fast(
-        [f" {MARK} ".join(plain), MARK, *(word for word in words if MARK in word)], add_special_tokens=False))
-    ends = np.flatnonzero(joined == mark[0])
-    parts = [joined[a:b].tobytes() for a, b in zip([0, *(ends + 1)], [*ends, len(joined)], strict=True)]
-    return dict(zip(plain, parts, strict=False)) | dict(zip((word for word in words if MARK in word), map(np.ndarray.tobytes, others), strict=True))
+    plain, marked = [word for word in words if MARK not in word], [word for word in words if MARK in word]
+    runs = [plain[at : at + WORDS_A_CALL] for at in range(0, len(plain), WORDS_A_CALL)]
+    mark, *found = (np.array(ids.ids, "<u4") for ids in tokenizer.encode_batch_fast([MARK, *marked, *(f" {MARK} ".join(run) for run in runs)], add_special_tokens=False))
+    known = dict(zip(marked, map(np.ndarray.tobytes, found), strict=False))
+    for run, joined in zip(runs, found[len(marked) :], strict=True):
+        ends = np.flatnonzero(joined == mark[0])
+        known.update(zip(run, (joined[a:b].tobytes() for a, b in zip([0, *(ends + 1)], [*ends, len(joined)], strict=True)), strict=True))
+    return known
+
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, with ASCII letters in lower case and punctuation at a word's end as a word of its own.
+
+    That leaves far fewer different words to tokenize. Texts that may hold special tokens keep their words as they are.
+    """
+    texts = pc.fill_null(texts, "")
+    plain = pc.replace_substring_regex(pc.ascii_lower(texts), CLOSING, r"\1 \2\3")
+    return pc.split_pattern(pc.replace_substring(pc.if_else(pc.match_substring(texts, "<|"), texts, plain), "\n", " "), " ")
+
+
+def token_ids(texts: pa.Array, tokenizer, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts, joined, and where each text ends. Words that are new are added to ``known`` while it has room."""
+    words = split_words(texts)
+    coded = words.flatten().dictionary_encode()
+    different = coded.dictionary.to_pylist()
+    new = [word for word in different if word not in known]
+    found = ids_of_words(tokenizer, new) if new else {}
+    ids = [known[word] if word in known else found[word] for word in different]
+    if len(known) < REMEMBERED_WORDS:
+        known.update(found)
+    pool, sizes = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    word = coded.indices.to_numpy(zero_copy_only=False)
+    counts = sizes[word]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    from_pool = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], counts)
+    from_pool += np.arange(ends[-1])
+    offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
+    return pool[from_pool], ends[offsets[1:]]
 
 
 @lru_cache(maxsize=1)
@@ -46,28 +87,23 @@ def remembered(tokenizer_json: str) -> tuple:
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_TEXT, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize whole documents, end each with ``end_id``, and cut those over ``capacity`` tokens into pieces.
 
-    ``tokenizer_json`` is the content of a tokenizer file whose tokens never span white space, so each word is
-    tokenized once and remembered. Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the
-    document before it), ``length`` and ``ids`` (unsigned 32-bit little-endian token ids, joined). A null or empty
-    text is one piece holding only ``end_id``. Repeated rows give repeated pieces. Other columns are not read.
+    ``tokenizer_json`` is the content of a tokenizer file that lower-cases text and whose tokens span neither white space
+    nor the border of a word and its punctuation, so each word is tokenized once and remembered. Returns one row per
+    piece: ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document before it), ``length`` and ``ids`` (unsigned
+    32-bit little-endian token ids, joined). A null or empty text is one piece holding only ``end_id``. Repeated rows give
+    repeated pieces. Other columns are not read.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = remembered(tokenizer_json)
         end, step = np.uint32(end_id).tobytes(), 4 * capacity
         for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                new = [w for w in set(words) if w not in known]
-                found = ids_of_words(tokenizer, new) if new else {}
-                if len(known) < REMEMBERED_WORDS:
-                    known.update(found)
-                ids = b"".join([known[w] if w in known else found[w] for w in words]) + end
-                rows += [(doc_id, at // step, at // 4, min(step, len(ids) - at) // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
-                if len(rows) >= 1000:
-                    yield to_batch(rows)
-                    rows = []
-            if rows:
+            doc_ids = batch.column(0).to_pylist()
+            for part in text_slices(batch.column(1), LOOKED_UP_BYTES):
+                found, ends = token_ids(batch.column(1).slice(part.first, part.last - part.first), tokenizer, known)
+                rows: list[tuple] = []
+                for doc_id, a, b in zip(doc_ids[part.first : part.last], [0, *ends[:-1]], ends, strict=True):
+                    ids = found[a:b].tobytes() + end
+                    rows += [(doc_id, at // step, at // 4, min(step, len(ids) - at) // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
                 yield to_batch(rows)
 
     def to_batch(rows: list[tuple]) -> pa.RecordBatch:

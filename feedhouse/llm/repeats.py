@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.buffers import TextSlice, text_slices, written
+from feedhouse.llm.buffers import TextSlice, long_text_windows, text_slices, unused, written
 from feedhouse.llm.run_index import RunIndex
 from feedhouse.llm.shingles import BYTE_BASE, INVERSE_BASE, mixed, powers
 
 REPEAT_BYTES = 200
+#: Bytes of text whose anchors are found at a time; each takes about 100 bytes of memory.
+ANCHORED_BYTES = 1 << 18
 ANCHOR_BYTES = 32
 #: Bytes of different pieces that share one index, unless a single anchor has more.
 INDEX_BYTES = 1 << 17
@@ -75,10 +77,11 @@ def piece_table(docs: DataFrame, length: int) -> DataFrame:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            for part in text_slices(batch.column(1)):
-                doc, anchor, piece, low, high = anchored_pieces(part, length)
-                columns = [keys[part.first + doc], anchor, piece, low.astype(np.int32), high.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["text_key", "anchor", "piece", "low", "high"])
+            for rows in text_slices(batch.column(1), ANCHORED_BYTES):
+                for part, at in long_text_windows(rows, ANCHORED_BYTES, length - 1):
+                    doc, anchor, piece, low, high = anchored_pieces(part, length)
+                    columns = [keys[part.first + doc], anchor, piece, (at + low).astype(np.int32), (at + high).astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["text_key", "anchor", "piece", "low", "high"])
 
     return docs.select(F.xxhash64("text"), "text").mapInArrow(pieces, "text_key long, anchor long, piece long, low int, high int")
 
@@ -156,13 +159,14 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """
     columns = [name for name in docs.columns if name.lower() not in ("kept", "removed")]
     spans = written(repeated_spans(docs, length), "spans")
-    joined = docs.select(*columns, F.xxhash64("text").alias("_text_key")).join(spans.withColumnRenamed("text_key", "_text_key"), "_text_key", "left")
+    key, found = unused("text_key", columns), unused("spans", columns)
+    joined = docs.select(*columns, F.xxhash64("text").alias(key)).join(spans.select(F.col("text_key").alias(key), F.col("spans").alias(found)), key, "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
-            for text, found in zip(batch.column("text"), batch.column("spans"), strict=True):
-                data, runs = (text.as_py() or "").encode("utf-8", "surrogatepass"), merge(found.as_py() or [])
+            for text, repeated in zip(batch.column("text"), batch.column(len(columns)), strict=True):
+                data, runs = (text.as_py() or "").encode("utf-8", "surrogatepass"), merge(repeated.as_py() or [])
                 ends = [0, *(end for run in runs for end in run), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True)))
                 removed.append([{"low": low, "high": high} for low, high in runs])
@@ -170,7 +174,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(kept, kinds[0]), pa.array(removed, kinds[1])], names=out.names)
 
     out = docs.select(*columns).limit(0).withColumns({"kept": F.lit(b""), "removed": F.expr("array(named_struct('low', 0, 'high', 0))")}).schema
-    return joined.select(*columns, "spans").mapInArrow(cut, out)
+    return joined.select(*columns, found).mapInArrow(cut, out)
 
 
 def merge(spans: list[dict[str, int]]) -> list[tuple[int, int]]:

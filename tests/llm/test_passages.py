@@ -30,6 +30,31 @@ def test_matching_statistics_equal_direct_comparison():
         assert RunIndex.build(texts).matching_statistics().tolist() == list(longest_elsewhere(texts))
 
 
+def test_repeats_in_long_texts_are_found_across_windows(spark, monkeypatch):
+    from feedhouse.llm import repeats
+
+    monkeypatch.setattr(repeats, "ANCHORED_BYTES", 1000)
+    rng = random.Random(21)
+    letters = "".join(rng.choices("abcdefgh ", k=30_000))
+    shared = letters[4_321:9_876]
+    other = "".join(rng.choices("ijklmnop ", k=5_000)) + shared + "".join(rng.choices("ijklmnop ", k=5_000))
+    rows = [(1, letters, "clash", "clash"), (2, other, "clash", "clash")]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, spans string, text_key string")).collect()
+    assert {r["doc_id"]: [tuple(x) for x in r["removed"]] for r in found} == {1: [(4_321, 9_876)], 2: [(5_000, 5_000 + len(shared))]}
+    assert {(r["spans"], r["text_key"]) for r in found} == {("clash", "clash")}
+
+
+def test_the_pipeline_keeps_the_characters_of_a_cut_text(spark):
+    from corpus_pipeline import cut_repeated_passages
+
+    rng = random.Random(22)
+    # The last byte of both letters before the passage is equal, so the cut halves them.
+    passage = "".join(rng.choices("abcdefgh ", k=300))
+    rows = [(i, f"kept \ufffd {i}{letter}{passage}", "aa", "s", 9) for i, letter in enumerate("éũ")]
+    cut = cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"), "")
+    assert {r["text"] for r in cut.collect()} == {"kept \ufffd 0", "kept \ufffd 1"}
+
+
 def test_repeats_are_cut_as_by_direct_search(spark):
     rng = random.Random(2)
 

@@ -9,13 +9,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedhouse.llm.chat import END, ESCAPED_MARK, format_conversations, format_turn, parse, read_back
 from feedhouse.llm.language import identify_languages
 from feedhouse.llm.language_model import LogBilinear, Tree, Unigrams, score_documents, words_of
 from feedhouse.llm.mixing import mix_sources
-from feedhouse.llm.packing import pack_documents, plan_slots, token_pieces
+from feedhouse.llm.packing import pack_documents, plan_slots, token_ids, token_pieces
 from feedhouse.llm.token_counts import SPACE, PieceCounter, count_tokens, ranked_vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, copy string"
@@ -161,6 +162,38 @@ def test_packed_pieces_hold_all_tokens_without_gaps(docs):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_token_ids_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    tokenizer, known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), {"": b""}
+    rng = random.Random(13)
+    parts = ["The", "it's", "don't", "rock'", "ÅÉ", "e\u0301", "ΟΔΟΣ", "42", ".", ",", "?!", "...", "“", "”", "|", ">", "<|endoftext|>", "<|EndOfText|>", " ", "\n", "\t", "\x01", "=", "\u0338", "漢", "😀", "(", ")"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(5000)), *(" ".join(rng.choices(parts, k=9)) for _ in range(2000))]
+    ids, ends = token_ids(pa.array(texts).slice(1), tokenizer, known)
+    for text, a, b in zip(texts[1:], [0, *ends[:-1]], ends, strict=True):
+        assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_plan_equals_best_fit_over_single_documents():
+    rng = random.Random(14)
+    for _ in range(40):
+        lengths = sorted((rng.randint(1, 30) for _ in range(rng.randint(1, 80))), reverse=True)
+        free: list[int] = []
+        for n in lengths:
+            fitting = [space for space in free if space >= n]
+            if fitting:
+                free.remove(min(fitting))
+                free.append(min(fitting) - n)
+            else:
+                free.append(30 - n)
+        plan = plan_slots(Counter(lengths), 30)
+        used = set()
+        for i, (n, rank, first, _) in enumerate(plan.tolist()):
+            end = plan[i + 1][1] if i + 1 < len(plan) and plan[i + 1][0] == n else Counter(lengths)[n]
+            used.update(range(first, first + end - rank))
+        assert len(used) <= len(free) + 1
+
+
 def test_slots_cover_every_rank_once():
     rng = random.Random(7)
     for _ in range(30):
@@ -173,6 +206,13 @@ def test_slots_cover_every_rank_once():
         assert set(used.values()) == {1} and len(used) == sum(n * c for n, c in histogram.items())
 
 
+def test_columns_named_like_results_do_no_harm(spark, docs):
+    clashing = docs.selectExpr("*", "1 score", "2 lang_pred", "3 has_letter", "4 mix", "5 _mix", "6 chance", "7 place")
+    found = identify_languages(clashing, clashing, clashing.columns)
+    assert found.where("lang_pred in ('aa', 'bb') and has_letter = 3").count() > 0
+    assert mix_sources(clashing).where("mix = 4 and chance = 6 and place = 7").count() > 0
+
+
 def test_mixing_reaches_weights_and_repeats_itself(spark):
     rows = [(i, f"text {i}", None, "big" if i % 10 else None, "clash") for i in range(20_000)]
     docs = spark.createDataFrame(rows, SCHEMA)
