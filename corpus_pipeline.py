@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in stages that each work on all that the stage before has kept.
 
 Every stage takes the session, its documents and the folder of the input tables. :func:`run` writes each result as
-Parquet in the session's shared folder and reads it back for the next stage.
+Parquet in the session's shared folder and reads it back for the next stage. Extra columns of the documents stay, unless
+an operator gives its own result that name.
 """
 
 from __future__ import annotations
@@ -35,7 +36,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take out passages that several documents share; a document that held nothing else goes."""
     changed = F.size("removed") > 0
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    # Characters that a cut has halved go; a genuine "\ufffd" steps aside for that moment.
+    mark, aside, text = F.lit("\ufffd"), F.lit("\ufdd0"), F.col("kept").cast("string")
+    left = F.replace(F.replace(F.make_valid_utf8(F.replace(text, mark, aside)), mark, F.lit("")), aside, mark)
     cut = remove_repeats(docs).where(~changed | F.col("kept").cast("string").rlike("\\S"))
     return cut.withColumn("text", F.when(changed, left).otherwise(F.col("text"))).withColumn(
         "n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
