@@ -17,7 +17,7 @@ from feedhouse.llm.buffers import text_slices, written
 
 SEQUENCE_TOKENS = 4096
 #: Words whose token ids a process remembers; the first ones it meets are mostly the frequent ones.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 1
 
@@ -29,7 +29,7 @@ MARK = "\x01"
 #: Words that are tokenized in one call.
 WORDS_A_CALL = 20_000
 #: Bytes of text whose words are looked up together; a longer document is handled alone.
-LOOKED_UP_BYTES = 8 << 20
+LOOKED_UP_BYTES = 1 << 20
 #: ASCII punctuation that ends a word. Special tokens such as "<|name|>" hold none of these before their end.
 CLOSING = r"([a-z0-9])([!-&(-/:-@\[-`{}~]+)(\s|$)"
 
