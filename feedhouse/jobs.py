@@ -21,8 +21,8 @@ from feedhouse.operators import keys as surrogate
 from feedhouse.operators import update
 from feedhouse.operators.merge import upsert
 from feedhouse.operators.repair import repair_versions
-from feedhouse.plans import activity, audit, batches, changes, files, ingest, models, order_star, quality, reconcile, \
-    region_report, schedule
+from feedhouse.plans import activity, audit, batches, changes, file_history, files, ingest, models, order_star, quality, \
+    reconcile, region_report, schedule
 from feedhouse.runtime import new_run_folder
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.streaming import batch_units, file_units, report_units, stage_units
@@ -454,6 +454,12 @@ def reconcile_raw_with_files(spark: SparkSession, root: str, warehouse: str | No
         new_warehouse(spark, root, "reconcile", warehouse), landed, load_feeds(headers, columns))
 
 
+def history_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the history of every keyed table from its landed files alone."""
+    headers, columns, landed = _control(spark, root)
+    return file_history.publish_histories(new_warehouse(spark, root, "file-history"), landed, load_feeds(headers, columns))
+
+
 def audit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Runs, failures, rows loaded and rows rejected per feed and day, from the audit log."""
     return audit.audit_summary(read_table(spark, root, "ingestion_log"))

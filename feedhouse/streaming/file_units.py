@@ -28,6 +28,11 @@ def unit_name(path: str) -> str:
     return "file" + hashlib.sha256(path.encode("utf-8")).hexdigest()
 
 
+def stream_name(wh: Warehouse, feed: Feed) -> str:
+    """The name under which a feed's stream into a warehouse runs; Spark allows it once at a time."""
+    return f"{wh.root} feed {feed.feed_id}"
+
+
 def apply_files(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed: Feed) -> list[str]:
     """Apply every file of a micro-batch that the feed picks up, one at a time, in landing order."""
     files = feed_files(batch, feed).select("path", "landed_at").distinct().orderBy("landed_at", "path").collect()
@@ -45,7 +50,7 @@ def start_file_stream(spark: SparkSession, wh: Warehouse, landed: DataFrame, fee
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the stream of landed files into the feed's destination."""
     writer = landed.writeStream.foreachBatch(lambda df, _epoch: apply_files(spark, wh, df, feed)).option(
-        "checkpointLocation", checkpoint)
+        "checkpointLocation", checkpoint).queryName(stream_name(wh, feed))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "10 minutes")
     return writer.start()

@@ -1,16 +1,21 @@
 """Reports, ids and counts that follow changes, against full rebuilds, plain loops and reference SQL."""
 
+import datetime as dt
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedhouse import jobs
-from feedhouse.plans import activity, audit, batches, order_star, region_report
+from feedhouse.plans import activity, audit, batches, file_history, order_star, region_report
 from feedhouse.plans.batches import CUSTOMER_COLUMNS, replay_batches, replay_into
+from feedhouse.plans.ingest import AUDIT_TABLE
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.tables import raw_seeds, read_table
 from feedhouse.streaming import report_units
+from feedhouse.streaming.failures import FailureLog
+from feedhouse.streaming.file_units import start_file_stream
 from feedhouse.streaming.sources import stream_table
 from tests.helpers import assert_same, duck, rows_of_spark
 
@@ -81,3 +86,44 @@ def test_history_goes_on_across_a_new_column(spark, sf0001, tmp_path):
     again = replay_into(wh, "history", last)
     assert again.where("c_custkey IS NOT NULL").count() == after.where("c_custkey IS NOT NULL").count() 
     assert after.count() > before
+
+
+def test_history_from_made_up_files(spark, sf0001, tmp_path):
+    from tests.test_lasting_warehouse import NOON, _feeds, _landed
+
+    [regions], _ = _feeds(spark, sf0001, 8)
+    at = [NOON + dt.timedelta(minutes=i) for i in range(5)]
+    landed = _landed(spark, ("@RAW_STAGE/regions/a", "h\n1,ONE,x\n2,TWO,\n,NONE,x\n"), ("@RAW_STAGE/regions/b", "h\n1,ONE,x\n1,ONE,w\n"),
+                     ("@RAW_STAGE/regions/c", "h\n1,ONE,x\n2,TWO,\n,NONE,x\n"), ("@RAW_STAGE/regions/d", "h\n2,TWO,y\nbad,X,x\n"), ("@RAW_STAGE/regions/e", "h\n1,UNO,x\n"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    got = sorted(tuple(r) for r in file_history.publish_histories(wh, landed, [regions]).collect())
+    assert got == [
+        (8, ["1"], 1, at[0], at[1], 0, []), (8, ["1"], 2, at[1], at[4], 1, ["r_comment"]), (8, ["1"], 3, at[4], None, 4, ["r_name", "r_comment"]),
+        (8, ["2"], 1, at[0], at[3], 0, []), (8, ["2"], 2, at[3], None, 3, ["r_comment"])]
+    assert wh.read("raw_regions_history").where("current_flag").count() == 2
+    assert wh.read("raw_regions_quarantine").count() == 1
+
+
+def test_a_stream_that_dies_leaves_a_failed_row(spark, sf0001, tmp_path):
+    from tests.test_lasting_warehouse import _feeds
+
+    feeds, _ = _feeds(spark, sf0001, 8, 9)
+    wh = Warehouse(spark, str(tmp_path / "wh"), raw_seeds(sf0001))
+    log = FailureLog(wh, feeds)
+    spark.streams.addListener(log)
+    try:
+        listing = stream_table(spark, f"{sf0001}/landed_files.parquet")
+        broken = listing.withColumn("path", F.concat("path", F.raise_error(F.lit("made-up fault")).cast("string")))
+        with pytest.raises(Exception, match="made-up fault"):
+            start_file_stream(spark, wh, broken, feeds[0], str(tmp_path / "broken")).awaitTermination()
+        start_file_stream(spark, wh, listing, feeds[1], str(tmp_path / "sound")).awaitTermination()
+        for _ in range(100):
+            if not log.running:
+                break
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(log)
+    rows = wh.read(AUDIT_TABLE).collect()
+    failed = [r for r in rows if r.status == "FAILED"]
+    assert [r.feed_id for r in failed] == [8] and "made-up fault" in failed[0].error_message
+    assert {r.feed_id for r in rows if r.status == "SUCCESS"} == {9}
