@@ -37,7 +37,11 @@ class FailureLog(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        feed, started = self.running.pop(str(event.runId), (None, None))
-        tag = f"stopped-{event.runId}"
-        if feed and event.exception and not (self.wh.exists(AUDIT_TABLE) and tag in self.wh.tags(AUDIT_TABLE)):
-            append_audit(self.wh, feed, started, dt.datetime.now(), 0, 0, "FAILED", event.exception[:MESSAGE_LENGTH], tag)
+        run = str(event.runId)
+        feed, started = self.running.get(run, (None, None))
+        tag = f"stopped-{run}"
+        try:
+            if feed and event.exception and not (self.wh.exists(AUDIT_TABLE) and tag in self.wh.tags(AUDIT_TABLE)):
+                append_audit(self.wh, feed, started, dt.datetime.now(), 0, 0, "FAILED", event.exception[:MESSAGE_LENGTH], tag)
+        finally:
+            self.running.pop(run, None)  # only now, so that whoever waits for it finds the row
