@@ -21,8 +21,8 @@ from feedhouse.operators import keys as surrogate
 from feedhouse.operators import update
 from feedhouse.operators.merge import upsert
 from feedhouse.operators.repair import repair_versions
-from feedhouse.plans import activity, audit, batches, changes, file_history, files, ingest, models, order_star, quality, \
-    reconcile, region_report, schedule
+from feedhouse.plans import activity, audit, batches, changes, erasure, file_history, files, ingest, models, order_star, \
+    quality, reconcile, region_report, schedule
 from feedhouse.runtime import new_run_folder
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.streaming import batch_units, file_units, report_units, stage_units
@@ -343,6 +343,7 @@ def _load(spark: SparkSession, root: str, feed_id: int, as_of, label: str, wareh
     feed, landed = _feed(spark, root, feed_id)
     as_of = default_as_of(landed) if as_of is None else as_of
     wh = new_warehouse(spark, root, label, warehouse)
+    landed = wh.read("landed_files")
     published = ingest.run_tag(as_of, feed.feed_id) in wh.tags(feed.table)
     (ingest.apply_once if published else ingest.run_feed)(spark, wh, landed, feed, as_of)
     return wh.read(feed.table) if wh.exists(feed.table) else spark.createDataFrame([], ingest.mapping_schema(feed))
@@ -373,6 +374,7 @@ def ingest_active_feeds(spark: SparkSession, root: str, as_of=None, warehouse: s
     headers, columns, landed = _control(spark, root)
     as_of = default_as_of(landed) if as_of is None else as_of
     wh = new_warehouse(spark, root, "ingest", warehouse)
+    landed = wh.read("landed_files")
     return ingest.ingest_feeds(spark, wh, landed, load_feeds(headers, columns), as_of)
 
 
@@ -380,14 +382,23 @@ def scheduled_ingest(spark: SparkSession, root: str, warehouse: str | None = Non
     """Ingest once for every day on which files landed, each run on top of the last, and report every table after its turn."""
     headers, columns, landed = _control(spark, root)
     wh = new_warehouse(spark, root, "scheduled", warehouse)
+    landed = wh.read("landed_files")
     return schedule.run_schedule(wh, landed, load_feeds(headers, columns), schedule.landing_days(landed))
 
 
+def erase_customers(spark: SparkSession, root: str, customer_keys: Sequence[int] | None = None, warehouse: str | None = None) -> DataFrame:
+    """Erase customers (by default those with closed rows only) from tables and landed files, so that no later load brings them back."""
+    headers, columns, _ = _control(spark, root)
+    erased = None if customer_keys is None else spark.createDataFrame([(k,) for k in customer_keys], "customer bigint")
+    return erasure.erase_customers(new_warehouse(spark, root, "erase-customers", warehouse), load_feeds(headers, columns), erased)
+
+
 def publish_table_changes(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Run the ingestion and publish every table row that it inserted, overwrote or closed."""
     headers, columns, landed = _control(spark, root)
     as_of = default_as_of(landed) if as_of is None else as_of
     wh = new_warehouse(spark, root, "table-changes", warehouse)
+    landed = wh.read("landed_files")
     return changes.ingest_and_publish_changes(wh, landed, load_feeds(headers, columns), as_of)
 
 
@@ -427,6 +438,7 @@ def warehouse_refresh(spark: SparkSession, root: str, as_of=None, warehouse: str
     headers, columns, landed = _control(spark, root)
     as_of = default_as_of(landed) if as_of is None else as_of
     wh = new_warehouse(spark, root, "refresh", warehouse)
+    landed = wh.read("landed_files")
     ingest.ingest_feeds(spark, wh, landed, load_feeds(headers, columns), as_of)
     refresh_models(wh)
     return publish_region_report(wh, [wh.read(t) for t in ("raw_regions", "raw_nations", "raw_customers",

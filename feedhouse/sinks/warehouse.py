@@ -97,6 +97,12 @@ class Warehouse:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def tables(self) -> list[str]:
+        """Names of the tables that have a snapshot here; folders for work in progress start with an underscore."""
+        p, fs = self._fs(self.root)
+        names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+        return sorted(n for n in names if not n.startswith("_") and self.snapshots(n))
+
     def snapshots(self, name: str) -> list[Snapshot]:
         """Committed snapshots of a table, oldest first."""
         p, fs = self._fs(self.location(name))

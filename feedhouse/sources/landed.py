@@ -38,14 +38,19 @@ FILE_COLUMNS = ("file_id", "path", "landed_at")
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def quoted_record(delimiter: str) -> str:
-    """A pattern for whole records whose fields may be quoted.
+def quoted_field(delimiter: str) -> str:
+    """A pattern for one field that may be quoted.
 
     Quotes open only at the start of a field; a quoted field may hold newlines,
     and an unclosed one runs to the end of the text.
     """
     d = re.escape(delimiter)
-    field = rf'(?:"(?:[^"]++|"")*+(?:"|\z)[^{d}\n]*+|(?!")[^{d}\n]*+)'
+    return rf'(?:"(?:[^"]++|"")*+(?:"|\z)[^{d}\n]*+|(?!")[^{d}\n]*+)'
+
+
+def quoted_record(delimiter: str) -> str:
+    """A pattern for whole records whose fields may be quoted."""
+    d, field = re.escape(delimiter), quoted_field(delimiter)
     return rf"(?=[\s\S])({field}(?:{d}{field})*+)(?:\n|\z)"
 
 
@@ -106,22 +111,28 @@ def feed_files(landed: DataFrame, feed: Feed) -> DataFrame:
     return landed.where(F.col("path").startswith(feed.prefix))
 
 
-def decoded(files: DataFrame) -> DataFrame:
-    """Files with ``text`` (decompressed, UTF-8), ``damaged`` and ``file_rejected``.
+def unpacked(files: DataFrame) -> DataFrame:
+    """Files with their decompressed bytes as ``_bytes``, NULL for a file that is rejected whole.
 
-    A ``.gz`` path is gunzipped; gzip bytes under any other name, or a ``.gz``
-    path that does not decompress, reject the file whole. Bytes that are not
-    UTF-8 read as U+FFFD and mark the file ``damaged``; :func:`with_damage`
-    then tells which records they are in.
+    A ``.gz`` path is gunzipped; gzip bytes under any other name, or a ``.gz`` path that does not decompress, reject
+    the file.
     """
     gz_name = F.lower(F.col("path")).endswith(".gz")
     magic = F.coalesce(F.substring(F.col("content"), 1, 2) == F.lit(_GZIP_MAGIC), F.lit(False))
-    keep = [c for c in files.columns if c != "content"]
-    both = files.withColumn("_unzipped", gunzip(F.when(gz_name, F.col("content")))).withColumn(
+    return files.withColumn("_unzipped", gunzip(F.when(gz_name, F.col("content")))).withColumn(
         "_bytes", F.when(gz_name, F.col("_unzipped")).when(~magic, F.col("content")))
+
+
+def decoded(files: DataFrame) -> DataFrame:
+    """Files with ``text`` (decompressed, UTF-8), ``damaged`` and ``file_rejected``.
+
+    Bytes that are not UTF-8 read as U+FFFD and mark the file ``damaged``;
+    :func:`with_damage` then tells which records they are in.
+    """
+    keep = [c for c in files.columns if c != "content"]
     text = F.coalesce(F.col("_bytes").cast("string"), F.lit(""))
     damaged = ~F.is_valid_utf8(text)
-    return both.select(
+    return unpacked(files).select(
         *keep,
         F.col("_bytes").isNull().alias("file_rejected"),
         damaged.alias("damaged"),
@@ -172,6 +183,14 @@ def fields(record: Column, dialect: CsvDialect) -> tuple[Column, Column]:
     return F.transform(pieces, unquote), well_formed
 
 
+def raw_fields(record: Column, dialect: CsvDialect) -> Column:
+    """The record's fields as they stand in the file, quotes included; joined by the delimiter they give the record."""
+    if not dialect.quoted:
+        return F.split(record, re.escape(dialect.delimiter), -1)
+    piece = f"{re.escape(dialect.delimiter)}({quoted_field(dialect.delimiter)})"
+    return F.regexp_extract_all(F.concat(F.lit(dialect.delimiter), record), F.lit(piece), F.lit(1))
+
+
 @dataclass(frozen=True)
 class Parsed:
     """One feed's parsed records, split into accepted and rejected, and per-file counts."""

@@ -28,5 +28,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def raw_seeds(root: str) -> dict[str, str]:
-    """Seed locations of the tracked raw tables, read in place by a warehouse."""
-    return {name: table_path(root, name) for name in RAW_TABLES}
+    """Seed locations of the tracked raw tables and what they are loaded from, read in place by a warehouse."""
+    return {name: table_path(root, name) for name in (*RAW_TABLES, "customer_batches", "landed_files")}
