@@ -23,7 +23,7 @@ from feedhouse.operators.merge import upsert
 from feedhouse.operators.repair import repair_versions
 from feedhouse.plans import activity, audit, batches, changes, erasure, file_history, files, ingest, models, order_star, \
     quality, reconcile, region_report, schedule
-from feedhouse.runtime import new_run_folder
+from feedhouse.runtime import new_run_folder, shared_scratch
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.streaming import batch_units, file_units, report_units, stage_units
 from feedhouse.streaming.sources import stream_table
@@ -52,14 +52,28 @@ def _raw(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 def upsert_into(wh: Warehouse, name: str, rows: DataFrame, keys: Sequence[str], collapse_repeats: bool = True) -> DataFrame:
     """Upsert ``rows`` into a model table on ``keys`` and publish the result.
 
-    A first load into a table that does not exist yet is exactly the rows.
+    A first load into a table that does not exist yet is exactly the rows. A table that has outgrown one part is read
+    and written only in the parts that the rows change.
     """
     if not wh.exists(name):
         wh.publish(name, rows)
         return wh.read(name)
-    target = wh.read(name)
-    merged = rows.select(*target.columns) if target.isEmpty() else upsert(target, rows, keys, collapse_repeats=collapse_repeats)
-    wh.publish(name, merged)
+    rows = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in wh.schema(name).fields])
+    layout = wh.layout(name)
+    if layout is None or layout.keys != tuple(keys):
+        target = wh.read(name)
+        wh.publish(name, rows if target.isEmpty() else upsert(target, rows, keys, collapse_repeats=collapse_repeats), keys=keys)
+        return wh.read(name)
+    shared_scratch(wh.spark)
+    rows = rows.checkpoint()
+    # Rows without a key are inserted every time, and repeated keys may be a conflict even where no value differs.
+    fresh = rows.subtract(wh.read(name)).unionByName(rows.where(layout.part() == layout.parts))
+    touched = fresh.select(layout.part())
+    if not collapse_repeats:
+        touched = touched.union(rows.groupBy(*keys).count().where("count > 1").select(layout.part()))
+    parts = sorted(r[0] for r in touched.distinct().collect())
+    if parts:
+        wh.patch(name, upsert(wh.read(name, parts), rows.where(layout.part().isin(parts)), keys, collapse_repeats=collapse_repeats))
     return wh.read(name)
 
 
@@ -71,10 +85,8 @@ def _region_inputs(spark: SparkSession, root: str) -> list[DataFrame]:
 def publish_region_report(wh: Warehouse, raw: Sequence[DataFrame]) -> DataFrame:
     """Replace the base table with a fresh build and publish the report view over it."""
     wh.publish("region_analytics_base", region_report.region_analytics_base(*raw))
-    wh.register("region_analytics_base")
-    return wh.publish_view(
-        "region_analytics_report", region_report.REPORT_VIEW_SQL.format(base="region_analytics_base")
-    )
+    base = wh.register("region_analytics_base")
+    return wh.publish_view("region_analytics_report", region_report.REPORT_VIEW_SQL.format(base=base))
 
 
 def region_analytics_base(spark: SparkSession, root: str) -> DataFrame:
@@ -403,7 +415,10 @@ def publish_table_changes(spark: SparkSession, root: str, as_of=None, warehouse:
 
 
 def refresh_models(wh: Warehouse) -> dict[str, str]:
-    """Rebuild every dimension and fact from the warehouse's raw tables; returns each model's status."""
+    """Rebuild every dimension and fact from the warehouse's raw tables; returns and logs each model's status.
+
+    A model that fails keeps its last rows and stops no other; ``model_refresh_log`` tells which one and why.
+    """
     raw = {t: wh.read(t) for t in RAW_TABLES}
     steps = {
         "dim_customer": lambda: upsert_into(wh, "dim_customer", models.dim_customer(
@@ -430,6 +445,8 @@ def refresh_models(wh: Warehouse) -> dict[str, str]:
         except Exception as e:  # a failed model does not stop the report
             log.warning("model %s failed: %s", name, e)
             status[name] = f"FAILED: {e}"
+    now = dt.datetime.now()
+    wh.append("model_refresh_log", wh.spark.createDataFrame([(now, *x) for x in status.items()], "refreshed_at timestamp_ntz, model string, status string"))
     return status
 
 
@@ -535,8 +552,7 @@ def keep_region_report_current(spark: SparkSession, root: str, warehouse: str |
     wh = new_warehouse(spark, root, "report-stream", warehouse)
     changes = stream_table(spark, table_path(root, "customer_batches"))
     report_units.start_report_stream(wh, changes, f"{wh.root}/_checkpoints/report").awaitTermination()
-    wh.register(report_units.BASE)
-    wh.publish_view("region_analytics_report", region_report.REPORT_VIEW_SQL.format(base=report_units.BASE))
+    wh.publish_view("region_analytics_report", region_report.REPORT_VIEW_SQL.format(base=wh.register(report_units.BASE)))
     return wh.read(report_units.REPORTS)
 
 

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -295,18 +296,26 @@ class Warehouse:
         return True
 
     # -- views -------------------------------------------------------------
-    def register(self, name: str) -> DataFrame:
-        """Expose the table as a temporary view of the same name, which follows later snapshots."""
+    def view_name(self, name: str) -> str:
+        """What the session calls this warehouse's view; other warehouses open in the session have their own."""
+        return f"{name}_{zlib.crc32(self.root.encode()):08x}"
+
+    def register(self, name: str) -> str:
+        """Expose the table as a temporary view that follows later snapshots; returns the view's name."""
         self._registered.add(name)
-        df = self.read(name)
-        df.createOrReplaceTempView(name)
-        return df
+        self.read(name).createOrReplaceTempView(self.view_name(name))
+        return self.view_name(name)
 
     def _refresh(self, name: str) -> None:
         if name in self._registered:
             self.register(name)
 
     def publish_view(self, name: str, sql: str) -> DataFrame:
-        """Publish a live view; it re-reads the tables it names whenever it is queried."""
-        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
-        return self.spark.table(name)
+        """Publish a live view; it re-reads the views it names whenever it is queried.
+
+        The plain ``name`` leads to the view of the warehouse that published last, :meth:`view_name` always to this one's.
+        """
+        own = self.view_name(name)
+        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {own} AS {sql}")
+        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM {own}")
+        return self.spark.table(own)
