@@ -28,8 +28,11 @@ DIMENSIONS = 24
 END, OTHER = 0, 1
 #: Tokens in a training step, noise for each token, and the size of a step.
 STEP_TOKENS, NOISE, LEARNING_RATE = 8192, 2, 0.15
-#: Each round trains on its own part of the documents, starting from the average of the round before.
-ROUNDS = 2
+#: Tokens that one task follows. The corpus alone decides how many tasks train, never the machines at hand.
+PART_TOKENS = 1 << 22
+#: Each round trains on its own part of the documents, starting from the average of the round before. Larger corpora take
+#: more rounds, so that not all of their growth goes into averages; each round reads the texts once.
+LEAST_ROUNDS, MOST_ROUNDS = 2, 8
 #: Tokens that are handled at a time, and rows of the model's tables that are averaged together.
 BLOCK_TOKENS, BLOCK_ROWS = 16 * STEP_TOKENS, 1024
 #: Terms that stay in a processor's cache.
@@ -280,9 +283,16 @@ def mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield changes_batch(block, rows, weight[rows], total[rows] / weight[rows, None])
 
 
-def train(docs: DataFrame, unigrams: Unigrams, tree: Tree, rounds: int = ROUNDS) -> LogBilinear:
-    """Train on all documents: every task follows its own share, and the tasks' changes are averaged row by row."""
+def train(docs: DataFrame, unigrams: Unigrams, tree: Tree, part_tokens: int = PART_TOKENS) -> LogBilinear:
+    """Train on all documents: every task follows its own share, and the tasks' changes are averaged row by row.
+
+    Shares are dealt by a hash of ``doc_id`` and ``text`` and followed in its order, so the model depends on the
+    documents only.
+    """
     model = LogBilinear.start(tree).packed()
+    shares = max(1, unigrams.tokens / part_tokens)
+    rounds = int(np.clip(np.sqrt(shares), LEAST_ROUNDS, MOST_ROUNDS))
+    dealt = docs.select("text", F.xxhash64("doc_id", "text").alias("key"))
     for number in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast((model, unigrams.words, tree))
 
@@ -315,11 +325,10 @@ def train(docs: DataFrame, unigrams: Unigrams, tree: Tree, rounds: int = ROUNDS)
             for part in np.array_split(order, -(-len(order) // STEP_TOKENS)):
                 trainer.step(u[part], v[part], w[part])
 
-        part = F.pmod(F.xxhash64("text"), F.lit(rounds)) == number
-        # One task a core: each learns from a longer text, and fewer tables of changes are sent.
-        tasks = docs.sparkSession.sparkContext.defaultParallelism
-        changes = docs.where(part).select("text").coalesce(tasks).mapInArrow(fit, CHANGES)
-        for row in changes.repartition("block").mapInArrow(mean_changes, CHANGES).toLocalIterator():
+        part = dealt.where(F.pmod("key", F.lit(rounds)) == number).repartition(int(np.ceil(shares / rounds)), "key")
+        changes = part.sortWithinPartitions("key").select("text").mapInArrow(fit, CHANGES)
+        averages = changes.repartition("block").sortWithinPartitions("block", "rows", "seen", "changes").mapInArrow(mean_changes, CHANGES)
+        for row in averages.toLocalIterator():
             rows, _, values = read_changes(row["rows"], row["seen"], row["changes"])
             ends = np.cumsum([x.shape[1] for x in model])[:-1]
             for table, change in zip(model, np.split(values, ends, axis=1), strict=True):

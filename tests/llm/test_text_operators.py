@@ -14,7 +14,7 @@ import pytest
 
 from feedhouse.llm.chat import END, ESCAPED_MARK, format_conversations, format_turn, parse, read_back
 from feedhouse.llm.language import identify_languages
-from feedhouse.llm.language_model import LogBilinear, Tree, Unigrams, score_documents, words_of
+from feedhouse.llm.language_model import LogBilinear, Tree, Unigrams, count_words, gather_unigrams, score_documents, train, words_of
 from feedhouse.llm.mixing import mix_sources
 from feedhouse.llm.packing import pack_documents, plan_slots, token_ids, token_pieces
 from feedhouse.llm.token_counts import SPACE, PieceCounter, count_tokens, ranked_vocabulary
@@ -254,3 +254,15 @@ def test_conversations_read_back(spark):
         assert row["n_turns"] == len(turns) and row["formatted_chars"] == len(joined)
         assert row["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
         assert (row["loss_chars"], row["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_the_language_model_depends_on_the_documents_only(spark):
+    # The words are drawn at random for the test.
+    rng = np.random.default_rng(4)
+    texts = [(n, " ".join(f"w{i}" for i in rng.zipf(1.5, 300) % 500)) for n in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    unigrams = gather_unigrams(count_words(docs), docs.count())
+    tree = Tree.over(unigrams)
+    one, other = (train(docs.orderBy(order).repartition(n), unigrams, tree, part_tokens=20_000) for n, order in ((1, "doc_id"), (7, "text")))
+    assert all(np.array_equal(a, b) for a, b in zip(one, other, strict=True))
+    assert not np.array_equal(one.target, LogBilinear.start(tree).packed().target)
