@@ -1,15 +1,18 @@
 """Streams survive stops: two runs over a growing input equal the batch replay."""
 
+import dataclasses
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from feedhouse.plans import batches
+from feedhouse.plans import batches, ingest
 from feedhouse.sinks.warehouse import Warehouse
-from feedhouse.sources.tables import read_table
-from feedhouse.streaming import batch_units
+from feedhouse.sources.tables import raw_seeds, read_table
+from feedhouse.streaming import batch_units, file_units
 from feedhouse.streaming.sources import stream_table
+from tests.helpers import rows_of_spark
 
 COLS = ("c_custkey", "c_name", "c_address", "c_nationkey", "c_phone", "c_acctbal", "c_mktsegment", "c_comment",
         "current_flag", "start_date", "end_date")
@@ -109,3 +112,29 @@ def test_file_stream_resumes_and_applies_each_file_once(spark, sf01):
         file_units.apply_files(spark, ref, landed.where(F.col("path") == r.path), feed)
     assert got == _rows(ref.read(feed.table))
     assert len(wh.tags(feed.table)) == len(paths)
+
+
+@pytest.mark.parametrize("mode", ["FULL", "INCREMENTAL", "BULK"])
+@pytest.mark.parametrize("part_bytes", [1 << 30, 500])
+def test_files_of_a_micro_batch_load_together_as_one_after_another(spark, sf0001, tmp_path, mode, part_bytes):
+    from tests.test_lasting_warehouse import _feeds, _landed
+
+    [regions], _ = _feeds(spark, sf0001, 8)
+    feed = dataclasses.replace(regions, load_mode=mode)
+    # Made-up files: repeated, returning, unchanged, keyless and bad records, and files without any.
+    texts = ["1,ONE,x\n7,SEVEN,a\n7,SEVEN,b\n", "1,ONE,x\n7,SEVEN,a\n,NONE,x\n", "", "bad,X,x\n", "7,SEVEN,c\n8,EIGHT,\nbad,X,x\n", "7,SEVEN,a\n8,EIGHT,\n,NONE,x\n2,TWO,y\n"]
+    landed = _landed(spark, *[(f"@RAW_STAGE/regions/{n}", f"h\n{text}") for n, text in enumerate(texts)])
+    together, apart = (Warehouse(spark, str(tmp_path / place), raw_seeds(sf0001), part_bytes=part_bytes) for place in ("together", "apart"))
+    if mode != "APPEND":
+        for wh in (together, apart):  # lays a table of more than one part out by key
+            wh.publish(feed.table, wh.read(feed.table), tag="initial", keys=["r_regionkey"])
+    want = []
+    for file in landed.orderBy("landed_at").collect():
+        attempt = ingest.attempt_feed(spark, apart, landed.where(F.col("path") == file.path), feed, file.landed_at, f"alone{file.file_id}")
+        want.append(attempt[2:])
+    before = len(together.snapshots(feed.table))
+    file_units.apply_files(spark, together, landed, feed)
+    assert rows_of_spark(together.read(feed.table)) == rows_of_spark(apart.read(feed.table))
+    assert [tuple(r)[9:] for r in together.read(ingest.AUDIT_TABLE).orderBy("log_id").collect()] == want
+    assert len(together.snapshots(feed.table)) == before + 1
+    assert file_units.apply_files(spark, together, landed, feed) == []
