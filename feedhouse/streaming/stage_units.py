@@ -2,21 +2,27 @@
 
 The listing of all stages is read as a stream. A file and a feed that takes it are one unit, loaded exactly as a batch
 load of that file would, with ``as_of`` the time it landed. The units of a micro-batch are applied in order of landing,
-path and feed, and then recorded together. A stop leaves each table with whole units, tagged by file and feed, so the
-replayed micro-batch loads only the others and records the same counts.
+path and feed, those of one feed together, and then recorded. A stop leaves each table with whole units, tagged by
+micro-batch and feed, so the replayed micro-batch loads only the others and records the same counts.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from feedhouse.plans.ingest import AUDIT_SCHEMA, AUDIT_TABLE, append_audit_rows, attempt_feed, audit_row, next_log_id, published_load, run_tag
+from feedhouse.plans.file_loads import attempt_feed
+from feedhouse.plans.ingest import AUDIT_SCHEMA, AUDIT_TABLE, append_audit_rows, audit_row, next_log_id
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.feeds import LOAD_MODES, Feed
-from feedhouse.streaming.file_units import unit_name
+
+# Tables that are loaded at the same time; each has one writer.
+TABLES_AT_ONCE = 4
 
 UNITS_TABLE = "landed_units"
 FILE_FIELDS = [T.StructField("path", T.StringType()), T.StructField("file_id", T.LongType()),
@@ -35,17 +41,23 @@ def load_units(wh: Warehouse, listing: DataFrame, feeds: list[Feed], epoch: str)
     if epoch not in wh.tags(UNITS_TABLE):
         takers = [f for f in feeds if f.active and f.load_mode in LOAD_MODES and f.prefix is not None]
         files = new_files(wh, listing).orderBy("landed_at", "path").collect()
-        log_id, rows = next_log_id(wh), []
-        for file in files:
-            for feed in sorted((f for f in takers if file.path.startswith(f.prefix)), key=lambda f: f.feed_id):
-                tag = run_tag(file.landed_at, feed.feed_id, unit_name(file.path))
-                if wh.exists(feed.table) and tag in wh.tags(feed.table):
-                    attempt = published_load(wh, feed, tag)
-                else:
-                    unit = listing.where((F.col("path") == file.path) & (F.col("file_id") == file.file_id)).limit(1)
-                    attempt = attempt_feed(wh.spark, wh, unit, feed, file.landed_at, tag)
-                rows.append((file.path, file.file_id, file.landed_at, file.length, *audit_row(feed, log_id, *attempt)))
-                log_id += 1
+        units = [(feed, file) for file in files for feed in sorted(takers, key=lambda f: f.feed_id) if file.path.startswith(feed.prefix)]
+
+        def load_table(table: str) -> list[tuple]:
+            """Load the units of one table. Feeds that share it take turns, as their files landed."""
+            loads = []
+            for number, (feed_id, turn) in enumerate(groupby((u for u in units if u[0].table == table), key=lambda u: u[0].feed_id)):
+                feed, files = next(f for f in takers if f.feed_id == feed_id), [file for _, file in turn]
+                attempts = attempt_feed(wh, listing, feed, files, f"{epoch}-{number}-feed{feed_id}")
+                loads += [(feed, file, attempt) for file, attempt in zip(files, attempts, strict=True)]
+            return loads
+
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            loads = [load for found in pool.map(load_table, sorted({feed.table for feed, _ in units})) for load in found]
+        loads.sort(key=lambda u: (u[1].landed_at, u[1].path, u[0].feed_id))
+        log_id = next_log_id(wh)
+        rows = [(file.path, file.file_id, file.landed_at, file.length, *audit_row(feed, log_id + n, *attempt))
+                for n, (feed, file, attempt) in enumerate(loads)]
         wh.append(UNITS_TABLE, wh.spark.createDataFrame(rows, UNITS_SCHEMA).coalesce(1), tag=epoch)
     if epoch not in wh.tags(AUDIT_TABLE):
         logged = wh.read_units(UNITS_TABLE, [epoch]).select(*AUDIT_SCHEMA.names).collect()

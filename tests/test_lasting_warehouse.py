@@ -206,3 +206,18 @@ def test_files_that_land_in_a_stage_folder_are_loaded(spark, sf0001, tmp_path):
         stage_units.start_stage_stream(wh, listing, [regions], str(tmp_path / "progress")).awaitTermination()
         assert {r.r_regionkey for r in wh.read(regions.table).collect()} == set(range(1, n + 1))
     assert [r.destination_count for r in stage_units.loaded_units(wh).orderBy("path").collect()] == [1, 2]
+
+
+def test_the_stage_stream_publishes_a_table_once_for_many_files(spark, sf0001, tmp_path):
+    [regions], _ = _feeds(spark, sf0001, 8)
+    other = dataclasses.replace(regions, feed_id=99, source_path="areas/")
+    # Made-up files; those of the second feed land between the others and go to the same table.
+    landed = _landed(spark, ("@RAW_STAGE/regions/a", "h\n1,A,x\n2,A,x\n"), ("@RAW_STAGE/regions/b", "h\n2,B,x\n3,B,x\n"),
+                     ("@RAW_STAGE/areas/c", "h\n3,C,x\n4,C,x\n"), ("@RAW_STAGE/regions/d", "h\n4,D,x\n"))
+    landed.write.parquet(str(tmp_path / "listing"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    stage_units.start_stage_stream(wh, stream_table(spark, str(tmp_path / "listing")), [regions, other], str(tmp_path / "progress")).awaitTermination()
+    assert [(r.feed_id, r.loaded, r.destination_count) for r in stage_units.loaded_units(wh).orderBy("landed_at").collect()] == [
+        (8, 2, 2), (8, 2, 3), (99, 2, 4), (8, 1, 4)]
+    assert {r.r_regionkey: r.r_name for r in wh.read(regions.table).collect()} == {1: "A", 2: "B", 3: "C", 4: "D"}
+    assert len(wh.snapshots(regions.table)) == 3
