@@ -114,7 +114,7 @@ def test_file_stream_resumes_and_applies_each_file_once(spark, sf01):
     assert len(wh.tags(feed.table)) == len(paths)
 
 
-@pytest.mark.parametrize("mode", ["FULL", "INCREMENTAL", "BULK"])
+@pytest.mark.parametrize("mode", ["FULL", "INCREMENTAL", "BULK", "APPEND"])
 @pytest.mark.parametrize("part_bytes", [1 << 30, 500])
 def test_files_of_a_micro_batch_load_together_as_one_after_another(spark, sf0001, tmp_path, mode, part_bytes):
     from tests.test_lasting_warehouse import _feeds, _landed
