@@ -23,19 +23,26 @@ def monthly_parts(raw_orders: DataFrame, raw_customers: DataFrame, raw_nations:
     """One row per area, month and bucket: who ordered (``buyers``) and who did so for the first time there (``starters``)."""
     orders = current_rows(raw_orders).where("o_orderdate IS NOT NULL").select("o_custkey", F.trunc("o_orderdate", "month").alias("month"))
     customers = current_rows(raw_customers).select("c_custkey", "c_nationkey").distinct()
-    nations = current_rows(raw_nations).select("n_nationkey", "n_name", "n_regionkey")
-    regions = current_rows(raw_regions).select("r_regionkey", "r_name")
-    # A customer's many orders of a month become one row before any join.
-    bought = (orders.distinct().join(customers, F.col("o_custkey") == F.col("c_custkey")).join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
-              .join(regions, F.col("n_regionkey") == F.col("r_regionkey")))
+    nations = current_rows(raw_nations).select("n_nationkey", F.col("n_name").alias("nation"), "n_regionkey")
+    regions = current_rows(raw_regions).select("r_regionkey", F.col("r_name").alias("region"))
+    # A customer's many orders of a month become one row before any join. Rows stay as narrow as their keys until they are
+    # bitmaps or one row per customer; only then do they get their areas.
+    bought = orders.distinct().join(customers, F.col("o_custkey") == F.col("c_custkey")).select("c_custkey", "c_nationkey", "month")
     none = F.lit(None).cast("string")
     levels = F.array(*[F.struct(F.lit(level).alias("area_level"), region.alias("region_name"), nation.alias("nation_name"))
-                       for level, region, nation in (("nation", F.col("r_name"), F.col("n_name")), ("region", F.col("r_name"), none), ("all", none, none))])
-    seen = bought.select("c_custkey", "month", F.inline(levels)).distinct()
-    first = seen.groupBy(*AREA, "c_custkey").agg(F.min("month").alias("month"))
-    both = seen.withColumn("starter", F.lit(False)).unionByName(first.withColumn("starter", F.lit(True)))
-    position = F.bitmap_bit_position("c_custkey")
-    return both.groupBy(*AREA, "month", F.bitmap_bucket_number("c_custkey").alias("bucket"), "starter").agg(F.bitmap_construct_agg(position).alias("bits"))
+                       for level, region, nation in (("nation", F.col("region"), F.col("nation")), ("region", F.col("region"), none), ("all", none, none))])
+
+    def by_area(rows: DataFrame) -> DataFrame:
+        """Every row once per area that its nation belongs to."""
+        placed = rows.join(nations, F.col("c_nationkey") == F.col("n_nationkey")).join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
+        return placed.select(*rows.drop("c_nationkey").columns, F.inline(levels))
+
+    bucket = F.bitmap_bucket_number("c_custkey").alias("bucket")
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("c_custkey")).alias("bits")
+    buyers = by_area(bought.groupBy("c_nationkey", "month", bucket).agg(bits)).groupBy(*AREA, "month", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    first = by_area(bought.groupBy("c_nationkey", "c_custkey").agg(F.min("month").alias("month"))).groupBy(*AREA, "c_custkey").agg(F.min("month").alias("month"))
+    starters = first.groupBy(*AREA, "month", bucket).agg(bits)
+    return buyers.withColumn("starter", F.lit(False)).unionByName(starters.withColumn("starter", F.lit(True)))
 
 
 def active_customers(parts: DataFrame) -> DataFrame:

@@ -127,3 +127,10 @@ def test_a_stream_that_dies_leaves_a_failed_row(spark, sf0001, tmp_path):
     failed = [r for r in rows if r.status == "FAILED"]
     assert [r.feed_id for r in failed] == [8] and "made-up fault" in failed[0].error_message
     assert {r.feed_id for r in rows if r.status == "SUCCESS"} == {9}
+
+
+def test_names_join_the_monthly_parts_only_after_the_orders_are_bitmaps(spark, sf0001):
+    raw = [read_table(spark, sf0001, t) for t in ("raw_orders", "raw_customers", "raw_nations", "raw_regions")]
+    plan = activity.monthly_parts(*raw)._jdf.queryExecution().optimizedPlan().toString()
+    built = [line.split("Aggregate [", 1)[1] for line in plan.splitlines() if "bitmap_construct_agg" in line]
+    assert any(line.startswith("c_nationkey") for line in built)
