@@ -134,3 +134,15 @@ def test_names_join_the_monthly_parts_only_after_the_orders_are_bitmaps(spark, s
     plan = activity.monthly_parts(*raw)._jdf.queryExecution().optimizedPlan().toString()
     built = [line.split("Aggregate [", 1)[1] for line in plan.splitlines() if "bitmap_construct_agg" in line]
     assert any(line.startswith("c_nationkey") for line in built)
+
+
+def test_versions_that_change_no_figure_do_not_meet_the_orders(spark, sf0001):
+    from feedhouse.plans import report_history
+
+    raw = read_table(spark, sf0001, "raw_customers").where("current_flag AND c_custkey IS NOT NULL").limit(1)
+    # One customer's made-up versions: only the phone number changes with batches 1 and 2, the name with batch 3.
+    units = spark.createDataFrame([(None, 1, "A"), (1, 2, "A"), (2, 3, "A"), (3, None, "B")], "_from_unit bigint, _to_unit bigint, c_name string")
+    versions = raw.drop("c_name").withColumn("c_nationkey", F.lit(1).cast("bigint")).crossJoin(units)
+    places = report_history.places(*(read_table(spark, sf0001, t) for t in ("raw_nations", "raw_regions"))).where("n_nationkey = 1").limit(1)
+    events = report_history.customer_events(versions, places)
+    assert sorted((r.batch_id, r.customer_name, r.rows) for r in events.collect()) == [(report_history.BEFORE, "A", 1), (3, "A", -1), (3, "B", 1)]
