@@ -86,6 +86,8 @@ def _classified(initial: DataFrame, changes: DataFrame, keys: Sequence[str], val
 
 # The units between which a version was current: NULL for a version held before the first, and for one that still is.
 FROM_UNIT, TO_UNIT = "_from_unit", "_to_unit"
+# The end date that a version had while it was current.
+OPEN_END = "_open_end"
 
 
 def replay_type2(initial: DataFrame, changes: DataFrame, keys: Sequence[str], unit: str, time: str,
@@ -99,7 +101,7 @@ def versions_by_unit(initial: DataFrame, changes: DataFrame, keys: Sequence[str]
     """The tracked table after every unit, each row with the unit that added it and the one that closed it.
 
     The table right after a unit has as current rows those with no or an earlier ``FROM_UNIT`` (or the unit itself), and
-    no or a later ``TO_UNIT``, that were current at the start or added since.
+    no or a later ``TO_UNIT``, that were current at the start or added since (:func:`table_after` gives it whole).
     """
     plain = [c for c in initial.columns if c not in TRACKING_COLUMNS]
     values = [c for c in plain if c not in keys]
@@ -113,6 +115,7 @@ def versions_by_unit(initial: DataFrame, changes: DataFrame, keys: Sequence[str]
         F.col("_next_close._as_of").alias("end_date"),
         F.col(unit).alias(FROM_UNIT),
         F.col("_next_close.unit").alias(TO_UNIT),
+        F.lit(None).cast(T.TimestampNTZType()).alias(OPEN_END),
     )
     inserted_null = nullkey.select(
         *plain,
@@ -121,6 +124,7 @@ def versions_by_unit(initial: DataFrame, changes: DataFrame, keys: Sequence[str]
         F.lit(None).cast(T.TimestampNTZType()).alias("end_date"),
         F.col(unit).alias(FROM_UNIT),
         none.alias(TO_UNIT),
+        F.lit(None).cast(T.TimestampNTZType()).alias(OPEN_END),
     )
 
     # Per key: first survivor, its unit, and the key's next change after the first unit.
@@ -141,10 +145,20 @@ def versions_by_unit(initial: DataFrame, changes: DataFrame, keys: Sequence[str]
         F.coalesce(F.col("_close._as_of"), F.col("end_date")).alias("end_date"),
         none.alias(FROM_UNIT),
         F.col("_close.unit").alias(TO_UNIT),
+        F.col("end_date").alias(OPEN_END),
     )
     return kept_initial.unionByName(added).unionByName(inserted_null)
 
 
+def table_after(versions: DataFrame, unit: int) -> DataFrame:
+    """The tracked table right after one unit, from the rows of :func:`versions_by_unit`."""
+    still_open = F.coalesce(F.col(TO_UNIT) > unit, F.lit(False))
+    return versions.where(F.col(FROM_UNIT).isNull() | (F.col(FROM_UNIT) <= unit)).withColumns({
+        "current_flag": F.col("current_flag") | still_open,
+        "end_date": F.when(still_open, F.col(OPEN_END)).otherwise(F.col("end_date")),
+    }).drop(FROM_UNIT, TO_UNIT, OPEN_END)
+
+
 def change_summary(initial: DataFrame, changes: DataFrame, keys: Sequence[str], unit: str, time: str,
                    order: Sequence[Column]) -> DataFrame:
     """Per unit: rows arrived, kept, NULL keys, new keys, changed, unchanged, and late rows."""

@@ -14,17 +14,14 @@ then rebuilt from its first snapshot and the log, so late rows are never lost.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedhouse.functions.tracking import ts_literal
-from feedhouse.operators.history import unit_survivors
-from feedhouse.operators.merge import merge_scd2
+from feedhouse.operators.history import table_after, versions_by_unit
 from feedhouse.plans.batches import CUSTOMER_KEYS, batch_order, replay_batches
-from feedhouse.plans.models import CUSTOMER_COLUMNS
-from feedhouse.runtime import shared_scratch
 from feedhouse.sinks.warehouse import Warehouse
 
 CHANGES = "customer_changes"
@@ -45,7 +42,7 @@ def apply_ready(wh: Warehouse, history: str, drained: bool) -> list[int]:
         return []
     changes = wh.read(CHANGES)
     units = changes.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(
-        F.max("extracted_at").alias("as_of"), F.count(F.lit(1)).alias("rows")).orderBy("batch_id").collect()
+        F.count(F.lit(1)).alias("rows")).orderBy("batch_id").collect()
     tags = [m for m in (UNIT_TAG.fullmatch(s.tag or "") for s in wh.snapshots(history)) if m]
     last, held = (int(tags[-1][1]), int(tags[-1][2])) if tags else (None, 0)
     old = [u for u in units if last is not None and u.batch_id <= last]
@@ -54,16 +51,16 @@ def apply_ready(wh: Warehouse, history: str, drained: bool) -> list[int]:
         rebuilt = replay_batches(wh.read_first(history), changes.where(F.col("batch_id") <= last))
         wh.publish(history, rebuilt, tag=_unit_tag(last, rows))
     ready = [u for u in units if (last is None or u.batch_id > last) and (drained or u.batch_id < units[-1].batch_id)]
-    if ready:
-        # Choose every ready batch's survivors in one pass, kept in the shared checkpoint folder.
-        shared_scratch(wh.spark)
-        new = changes.where(F.col("batch_id").isin([u.batch_id for u in ready]))
-        survivors = unit_survivors(new, "batch_id", CUSTOMER_KEYS, batch_order()).checkpoint(eager=True)
+    if not ready:
+        return []
+    # One pass finds which batches opened and closed each version; the table after a batch is then a choice of versions.
+    new = changes.where(F.col("batch_id").isin([u.batch_id for u in ready]))
+    folder = f"{wh.root}/_staging/{history}/{_unit_tag(ready[0].batch_id, rows)}-{uuid.uuid4().hex[:8]}"
+    versions_by_unit(wh.read(history), new, CUSTOMER_KEYS, "batch_id", "extracted_at", batch_order()).write.parquet(folder)
+    versions = wh.spark.read.parquet(folder)
     for u in ready:
         rows += u.rows
-        source = survivors.where(F.col("batch_id") == u.batch_id).select(*CUSTOMER_COLUMNS)
-        wh.publish(history, merge_scd2(wh.read(history), source, CUSTOMER_KEYS, ts_literal(u.as_of)),
-                   tag=_unit_tag(u.batch_id, rows))
+        wh.publish(history, table_after(versions, u.batch_id), tag=_unit_tag(u.batch_id, rows))
     return [u.batch_id for u in ready]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedhouse.operators.history import FROM_UNIT, TO_UNIT, versions_by_unit
+from feedhouse.operators.history import FROM_UNIT, OPEN_END, TO_UNIT, versions_by_unit
 from feedhouse.plans.batches import CUSTOMER_KEYS, batch_order
 from feedhouse.plans.region_report import region_analytics_base
 from feedhouse.plans.report_history import order_totals, report_by_batch
@@ -48,7 +48,7 @@ def bring_forward(wh: Warehouse, rows: DataFrame, number: int) -> None:
         wh.publish(TOTALS, order_totals(orders, lineitems))
     through = f"through{batch_ids[-1]}-{epoch}"
     if through not in wh.tags(HISTORY):
-        wh.publish(HISTORY, versions.drop(FROM_UNIT, TO_UNIT), tag=through)
+        wh.publish(HISTORY, versions.drop(FROM_UNIT, TO_UNIT, OPEN_END), tag=through)
     wh.publish(BASE, region_analytics_base(regions, nations, wh.read(HISTORY), orders, lineitems), tag=epoch)
     report = report_by_batch(versions, batch_ids, wh.read(TOTALS), nations, regions)
     if wh.exists(REPORTS) and held is not None:

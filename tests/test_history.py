@@ -3,9 +3,17 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedhouse.functions.tracking import ts_literal
+from feedhouse.operators.dedup import one_row_per_key
+from feedhouse.operators.history import table_after, versions_by_unit
+from feedhouse.operators.merge import merge_scd2
 from feedhouse.plans import batches
+from feedhouse.plans.batches import CUSTOMER_KEYS, batch_order
+from feedhouse.plans.models import CUSTOMER_COLUMNS
 from feedhouse.sources.tables import read_table
+from tests.helpers import rows_of_spark
 
 VALUES = ("c_name", "c_address", "c_nationkey", "c_phone", "c_acctbal", "c_mktsegment", "c_comment")
 
@@ -94,3 +102,21 @@ def test_replay_laws(spark, sf001):
     multi = history.where("current_flag AND c_custkey IS NOT NULL").groupBy("c_custkey").count().where("count > 1")
     before = initial.where("current_flag AND c_custkey IS NOT NULL").groupBy("c_custkey").count().where("count > 1")
     assert multi.join(before, "c_custkey", "left_anti").count() == 0
+
+
+def test_table_after_each_unit_is_chosen_from_the_versions_of_one_pass(spark, sf0001, tmp_path):
+    initial = read_table(spark, sf0001, "raw_customers")
+    # A current row may hold an end date; it keeps it until it is closed.
+    initial = initial.withColumn("end_date", F.coalesce("end_date", F.when(F.col("c_custkey") % 2 == 0, ts_literal("2031-01-01"))))
+    changes = read_table(spark, sf0001, "customer_batches").where("batch_id <= 3")
+    found = versions_by_unit(initial, changes, CUSTOMER_KEYS, "batch_id", "extracted_at", batch_order())
+    found.write.parquet(f"{tmp_path}/versions")
+    versions, table = spark.read.parquet(f"{tmp_path}/versions"), initial
+    for unit in (1, 2, 3):
+        rows = changes.where(F.col("batch_id") == unit)
+        source = one_row_per_key(rows, CUSTOMER_KEYS, batch_order()).select(*CUSTOMER_COLUMNS)
+        table = merge_scd2(table, source, CUSTOMER_KEYS, ts_literal(rows.agg(F.max("extracted_at")).first()[0])).localCheckpoint()
+        after = table_after(versions, unit)
+        assert rows_of_spark(after) == rows_of_spark(table)
+        # Nothing is joined or shuffled again for a unit.
+        assert "Exchange" not in after._jdf.queryExecution().executedPlan().toString()
