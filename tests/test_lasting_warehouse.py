@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedhouse import jobs
-from feedhouse.operators.merge import merge_tracked
+from feedhouse.operators.merge import merge_tracked, split_matchable
 from feedhouse.plans import changes, files, ingest, schedule
 from feedhouse.functions.tracking import ts_literal
 from feedhouse.sinks.warehouse import Warehouse
@@ -221,3 +221,27 @@ def test_the_stage_stream_publishes_a_table_once_for_many_files(spark, sf0001, t
         (8, 2, 2), (8, 2, 3), (99, 2, 4), (8, 1, 4)]
     assert {r.r_regionkey: r.r_name for r in wh.read(regions.table).collect()} == {1: "A", 2: "B", 3: "C", 4: "D"}
     assert len(wh.snapshots(regions.table)) == 3
+
+
+@pytest.mark.parametrize("mode", ["FULL", "INCREMENTAL", "BULK"])
+@pytest.mark.parametrize("part_bytes", [1 << 30, 500])
+def test_a_large_table_is_merged_only_where_the_source_may_have_its_keys(spark, sf0001, tmp_path, monkeypatch, mode, part_bytes):
+    [regions], _ = _feeds(spark, sf0001, 8)
+    feed = dataclasses.replace(regions, load_mode=mode)
+    # Made-up files: a changed, a new and a keyless record.
+    landed = _landed(spark, ("@RAW_STAGE/regions/a.csv", "h\n1,ONE,x\n77,NEW,y\n,NONE,z\n"))
+    found = {}
+    for name, size in (("whole", 1 << 60), ("split", 0)):
+        monkeypatch.setattr(ingest, "SPLIT_BYTES", size)
+        wh = Warehouse(spark, str(tmp_path / name), raw_seeds(sf0001), part_bytes=part_bytes)
+        ingest.load_feed(spark, wh, landed, feed, NOON, "first", record_changes=True)
+        found[name] = _rows(wh.read(feed.table)), _rows(wh.read(ingest.change_table(feed)))
+    assert found["split"] == found["whole"]
+
+    table = wh.read(feed.table)
+    near, far = split_matchable(table, spark.createDataFrame([(77,)], "r_regionkey long").select(F.col("r_regionkey").cast(table.schema["r_regionkey"].dataType)), ["r_regionkey"])
+    assert [r.r_regionkey for r in near.collect()] == [77] and far.count() == table.count() - 1
+    # A load that changes no row writes none.
+    ingest.load_feed(spark, wh, _landed(spark, ("@RAW_STAGE/regions/b.csv", "h\n1,ONE,x\n")), feed, NOON, "second")
+    assert _rows(wh.read(feed.table)) == found["split"][0]
+    assert wh.read_units(feed.table, ["second"]).count() == 0
