@@ -11,6 +11,7 @@ from feedhouse import jobs
 from feedhouse.operators.merge import merge_tracked, split_matchable
 from feedhouse.plans import changes, files, ingest, schedule
 from feedhouse.functions.tracking import ts_literal
+from feedhouse.sinks import warehouse
 from feedhouse.sinks.warehouse import Warehouse
 from feedhouse.sources.feeds import MappedColumn, load_feeds
 from feedhouse.sources.landed import list_stage_files, parse_feed
@@ -245,3 +246,26 @@ def test_a_large_table_is_merged_only_where_the_source_may_have_its_keys(spark,
     ingest.load_feed(spark, wh, _landed(spark, ("@RAW_STAGE/regions/b.csv", "h\n1,ONE,x\n")), feed, NOON, "second")
     assert _rows(wh.read(feed.table)) == found["split"][0]
     assert wh.read_units(feed.table, ["second"]).count() == 0
+
+
+@pytest.mark.parametrize("part_files", [64, 0])
+def test_a_patch_shuffles_only_the_rows_that_the_source_may_match(spark, sf0001, tmp_path, monkeypatch, part_files):
+    [lines], landed = _feeds(spark, sf0001, 3)
+    monkeypatch.setattr(ingest, "SPLIT_BYTES", 0)
+    monkeypatch.setattr(warehouse, "PART_FILES", part_files, raising=False)
+    wh = Warehouse(spark, str(tmp_path / "wh"), raw_seeds(sf0001), part_bytes=40_000)
+    ingest.load_feed(spark, wh, landed, lines, NOON, "first")
+    table, layout = wh.read(lines.table), wh.layout(lines.table)
+    row = table.where("current_flag AND l_orderkey IS NOT NULL").orderBy("l_orderkey", "l_linenumber").first()
+    batch = spark.createDataFrame([row], table.schema).drop("current_flag", "start_date", "end_date")
+    later = ts_literal(NOON + dt.timedelta(days=1))
+    expected = _rows(merge_tracked(table, batch, layout.keys, "BULK", later))
+
+    shuffled, write = [], Warehouse._write
+    monkeypatch.setattr(Warehouse, "_write", staticmethod(lambda df, *rest: shuffled.append(df.count()) or write(df, *rest)))
+    ingest.merge_into(wh, lines, table, batch, list(layout.keys), later, "second")
+    assert _rows(wh.read(lines.table)) == expected
+    same_key = table.where((F.col("l_orderkey") == row.l_orderkey) & (F.col("l_linenumber") == row.l_linenumber)).count()
+    whole_part = wh.read_units(lines.table, ["second"]).count()
+    # A part in too many files is dealt out anew.
+    assert same_key < whole_part and shuffled == [same_key if part_files else whole_part]
